@@ -1,0 +1,38 @@
+"""Counting rows, and ranking or sharing out the counts.
+
+The windows here are meant for grouped counts, where a group has one row per code, grade or season however
+large the data is. To number raw rows, see ``operators.numbering``.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def count_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """The ``count`` of rows per combination of ``keys``. Null is a value, and repeated rows count."""
+    return rows.groupBy(*keys).count()
+
+
+def rank_within(counts: DataFrame, *group: str) -> DataFrame:
+    """Add the ``rank`` of each row in its group by descending ``count``. Ties share a rank and leave gaps."""
+    return counts.withColumn("rank", F.rank().over(Window.partitionBy(*group).orderBy(F.desc("count"))))
+
+
+def top_k_with_ties(ranked: DataFrame, k: int) -> DataFrame:
+    """The rows ranked ``k`` or better; more than ``k`` per group if there is a tie at the cut."""
+    return ranked.where(F.col("rank") <= k)
+
+
+def total_within(value: str | Column, *group: str) -> Column:
+    """The sum of ``value`` over a row's group."""
+    return F.sum(value).over(Window.partitionBy(*group))
+
+
+def share_within(value: str, *group: str, whole: float = 1.0) -> Column:
+    """A row's ``value`` as a part of its group's total, so that a group adds up to ``whole``."""
+    return whole * F.col(value) / total_within(value, *group)
+
+
+def counts_as_map(key: str) -> Column:
+    """Aggregate: a map from each value of ``key`` in a group, such as each year, to its row's ``count``."""
+    return F.map_from_entries(F.collect_list(F.struct(key, "count")))

@@ -1,0 +1,63 @@
+"""Working storage that outlives the loss of any executor.
+
+Everything lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from placard.sources.shared_path import SharedPath
+
+# This process keeps all its working files under one folder of its own making.
+_RUN_FOLDER = f"placard-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="placard-")
+
+
+def _run_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"{(shared or _single_machine_folder()).rstrip('/')}/{_RUN_FOLDER}"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared working folder."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, store them in the shared working folder and read them back.
+
+    This cuts the lineage of loops and spares a result with several readers from being computed again.
+    Unlike a checkpoint, a written table tells Spark its true size, which decides later joins, and lets
+    each reader skip the columns that it doesn't need.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read back by ``spark``, and kept only until the ``with`` block ends."""
+    path = scratch_path(spark, "batch")
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        SharedPath(spark, path).remove_tree()
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the working folder that this process made. Results that still lie there are gone too."""
+    SharedPath(spark, _run_folder(spark)).remove_tree()

@@ -1,0 +1,50 @@
+"""Small metadata operations on the file system that Spark itself is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on HDFS, an object store or a local disk, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The path with its scheme and authority spelled out."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a glob, matches a file or folder."""
+        return bool(self._files.globStatus(self._path))
+
+    def entry_count(self) -> int:
+        """The number of files and folders directly inside; 0 if the folder is absent."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str, draft: "SharedPath") -> None:
+        """Create this file so that it appears complete or not at all. It must not exist yet."""
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self._files.mkdirs(self._path.getParent())
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(f"{self.qualified()} was written by another job")
+
+    def remove_tree(self) -> None:
+        self._files.delete(self._path, True)
