@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.ingest.records import is_good, parse_records
+from placard.operators.partitioning import spread
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import OK, PAGE_KEY, RUN_KEY, Feeds
 from placard.sources.landing import LandingArea, active_page_path
@@ -33,7 +34,7 @@ def page_requests(runs: DataFrame) -> DataFrame:
     block_starts = F.sequence(F.lit(0), last_page, F.lit(_REQUESTS_PER_BLOCK))
     blocks = runs.where(last_page >= 0).withColumn("first_page", F.explode(block_starts))
     block_pages = F.sequence("first_page", F.least(F.col("first_page") + _REQUESTS_PER_BLOCK - 1, last_page))
-    pages = blocks.repartition(*RUN_KEY, "first_page").withColumn("page", F.explode(block_pages))
+    pages = spread(blocks, *RUN_KEY, "first_page").withColumn("page", F.explode(block_pages))
     return pages.select(*RUN_KEY, (F.col("page") * F.col("page_limit")).alias("page_offset"))
 
 

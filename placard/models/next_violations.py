@@ -56,11 +56,13 @@ def predict_next_violations(citations: DataFrame, cutoff: dt.date, length: int =
     record = materialize(record)
     shares = materialize(_overall_shares(record, length))
 
+    suggested = _candidates(record, shares, length).withColumn("suggested", F.lit(1))
     considered = (
-        record.unionByName(_candidates(record, shares, length), allowMissingColumns=True)
+        record.unionByName(suggested, allowMissingColumns=True)
         .fillna(0)
         .groupBy(*key)
-        .agg(F.sum("past").alias("past"), (F.sum("later") > 0).alias("hit"))
+        .agg(F.sum("past").alias("past"), F.sum("suggested").alias("suggested"), (F.sum("later") > 0).alias("hit"))
+        .where(F.col("past") + F.col("suggested") > 0)
     )
     in_family = total_within("past", "camis", "family")
     chance_of_family = in_family + _FAMILY_PRIOR * F.col("family_share")

@@ -1,13 +1,21 @@
-"""Keeping all cores busy on inputs that are small on disk but costly to process."""
+"""Keeping all cores busy where size in bytes says little about the work."""
 
 from pyspark.sql import DataFrame
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows by ``keys`` over all cores, for rows that are small but each stand for much work.
+
+    Spark would otherwise merge them into one partition, because it judges by their size.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan by ``keys`` if it has fewer partitions than there are cores.
+    """``spread`` a scan if it has fewer partitions than there are cores.
 
     Compressed text can grow twentyfold when read, so its size on disk understates the work. A scan that is
     wide enough already, as any large one is, is returned unshuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if is_narrow else scan

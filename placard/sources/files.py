@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placard.operators.partitioning import spread
 from placard.sources.shared_path import SharedPath
 
 # The helpers below travel with their tasks, so executors need no copy of this package.
@@ -76,11 +77,6 @@ def _per_row(rows: DataFrame, root: str, schema: str, work: Callable[..., Iterab
     return rows.mapInArrow(run, schema)
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    """A path is a few bytes but stands for much work, so Spark's size-based partitioning is no guide."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """The ``path`` of each folder directly inside the folders named by the column ``path``."""
 
@@ -96,7 +92,7 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     def descendants(folder: _Folder, path: str) -> Iterator[dict]:
         return ({"path": file} for file in folder.entries(path, fs.FileType.File, recursive=True))
 
-    return _per_row(_spread(folders.select("path")), root, "path string", descendants)
+    return _per_row(spread(folders.select("path"), "path"), root, "path string", descendants)
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -105,7 +101,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     def read(folder: _Folder, path: str) -> Iterator[dict]:
         yield {"path": path, "content": folder.read(path)}
 
-    return _per_row(_spread(files.select("path")), root, "path string, content binary", read)
+    return _per_row(spread(files.select("path"), "path"), root, "path string, content binary", read)
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -125,4 +121,4 @@ def move_files(moves: DataFrame, root: str) -> int:
         folder.move(path, target)
         yield {"path": target}
 
-    return _per_row(_spread(moves.select("path", "target")), root, "path string", move).count()
+    return _per_row(spread(moves.select("path", "target"), "path"), root, "path string", move).count()
