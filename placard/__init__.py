@@ -1,3 +1 @@
 """Spark jobs that load, grade and analyse food-safety inspection records."""
-
-__version__ = "0.1.0"

@@ -5,8 +5,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the source writes a time, as a Spark pattern and as a regular expression.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+# How the source writes a time: yyyy-MM-dd'T'HH:mm:ss.SSS.
 _TIMESTAMP_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
 
 # The inspection date that the source gives a location nobody has visited yet.
@@ -27,12 +26,19 @@ def date_literal(day: dt.date | None) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A real time written exactly as ``TIMESTAMP_FORMAT``; null for any other text, in ANSI mode too."""
+    """A real time written exactly in the source's layout; null for any other text, in ANSI mode too."""
     return F.when(text.rlike(_TIMESTAMP_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
+def format_timestamp(time: Column) -> Column:
+    """A time without a zone in the source's layout. ``date_format`` would pass it through the session's zone."""
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
+    seconds, fraction = (F.split_part(text, F.lit("."), F.lit(part)) for part in (1, 2))
+    return F.concat(seconds, F.lit("."), F.rpad(fraction, 3, "0"))
+
+
 def parse_date(text: Column) -> Column:
-    """The day of a time written as ``TIMESTAMP_FORMAT``, or null."""
+    """The day of a time written in the source's layout, or null."""
     return parse_timestamp(text).cast("date")
 
 

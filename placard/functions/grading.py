@@ -12,10 +12,12 @@ REOPENING = "Reopening Inspection"
 # Grades that put a card in the window; P and Z are "grade pending". N means "not graded".
 POSTED_GRADES = ("A", "B", "C", "P", "Z")
 KNOWN_GRADES = (*POSTED_GRADES, "N")
+PENDING_GRADES = ("P", "Z")
 LOW_GRADES = ("B", "C")
 
-# The most penalty points that still earn an A.
+# The most penalty points that still earn an A, and a B.
 MAX_A_SCORE = 13
+MAX_B_SCORE = 27
 
 
 def is_kind(*kinds: str) -> Column:
@@ -45,6 +47,6 @@ def best_posted_grade() -> Column:
     return F.char(F.min(F.when(is_graded(), F.ascii("grade"))))
 
 
-def code_family() -> Column:
-    """The section of the health code that a row's violation belongs to, such as ``04`` for ``04L``."""
-    return F.substring("violation_code", 1, 2)
+def code_family(code: Column) -> Column:
+    """The section of the health code that a violation belongs to, such as ``04`` for ``04L``."""
+    return F.substring(code, 1, 2)

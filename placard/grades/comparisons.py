@@ -7,7 +7,7 @@ from placard.functions.grading import is_critical
 from placard.grades.latest import location_grades
 from placard.grades.summaries import MIN_CHAIN_LOCATIONS
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by, total_within
+from placard.operators.ranking import count_by, each_and_total, total_within
 from placard.sources.scratch import materialize
 
 
@@ -59,3 +59,33 @@ def peer_score_rank(inspections: DataFrame) -> DataFrame:
         (total_within(F.col("score").cast("double") * F.col("count"), *peers) / peer_count).alias("peer_mean"),
     )
     return join_on(locations, standings, [*peers, "score"])
+
+
+def chain_excess_violations(latest: DataFrame, min_locations: int = MIN_CHAIN_LOCATIONS) -> DataFrame:
+    """For each code that a chain's branches share, how far its rate there is from the rate everywhere else.
+
+    A large chain shares every common code by chance alone. ``z_score`` is that of the test of two
+    proportions, so values above about 3 point to the chain's own practice. It is null if nothing varies.
+    """
+    branches = latest.groupBy("dba", "camis").agg(F.collect_set("violation_code").alias("codes"))
+    listed = branches.withColumn("violation_code", each_and_total("codes"))
+    counts = materialize(count_by(listed, "dba", "violation_code"))
+    everywhere = counts.groupBy("violation_code").agg(F.sum("count").alias("all_cited"))
+
+    is_size = F.isnull("violation_code")
+    cited, size, all_cited, all_size = map(F.col, ("count", "size", "all_cited", "all_size"))
+    shared = (
+        counts.withColumn("size", F.max("count").over(Window.partitionBy("dba")))
+        .where(F.isnotnull("dba") & ~is_size & (cited >= min_locations))
+        .withColumn("all_size", counts.where(is_size).agg(F.sum("count")).scalar())
+    )
+    rate, other_rate, pooled_rate = cited / size, F.try_divide(all_cited - cited, all_size - size), all_cited / all_size
+    variance = pooled_rate * (1 - pooled_rate) * (1 / size + F.try_divide(F.lit(1), all_size - size))
+    return join_on(shared, everywhere, ["violation_code"]).select(
+        "dba",
+        "violation_code",
+        cited.alias("cited_locations"),
+        size.alias("total_locations"),
+        other_rate.alias("rate_elsewhere"),
+        F.try_divide(rate - other_rate, F.sqrt(variance)).alias("z_score"),
+    )

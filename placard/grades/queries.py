@@ -100,3 +100,8 @@ def run_chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_peer_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each location's latest score among those of its cuisine and borough."""
     return comparisons.peer_score_rank(read_inspections(spark, data_dir))
+
+
+def run_chain_excess_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test which of a chain's shared codes it gets more often than other locations do."""
+    return comparisons.chain_excess_violations(read_latest_grade(spark, data_dir))

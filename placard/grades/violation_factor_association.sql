@@ -21,7 +21,8 @@ cells AS (
 )
 SELECT factor, violation_code, code_rows, factor_values,
        CASE WHEN factor_values > 1 AND code_rows < n
-            THEN sum(pow(observed - expected, 2) / expected + pow(observed - expected, 2) / nullif(value_rows - expected, 0))
+            THEN sum(pow(observed - expected, 2) / expected
+                     + pow(observed - expected, 2) / nullif(value_rows - expected, 0))
        END AS chi_square,
        sqrt(chi_square / n) AS cramers_v
 FROM cells

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placard.functions.dates import date_literal
+from placard.functions.grading import PENDING_GRADES, best_posted_grade, is_graded
 from placard.grades.latest import latest_grade, location_grades
 from placard.grades.summaries import TOP_K
 from placard.history.timeline import Timeline
@@ -14,6 +15,7 @@ from placard.operators.ranking import count_by, rank_within, top_k_with_ties
 from placard.sources.scratch import materialize
 from placard.sources.snapshots import read_snapshots, snapshot_dates, snapshot_on, snapshots_after, write_snapshots
 from placard.sources.warehouse import KeyedTable, Warehouse
+from placard.visits.rollup import VISIT_KEY, visit_rows
 
 _RESULT = ("latest_day", "grade", "score", "code_count")
 
@@ -102,3 +104,27 @@ def boro_top_movements(warehouse: Warehouse, timeline: Timeline) -> DataFrame:
     by_date = Window.partitionBy("boro", "violation_code").orderBy("snapshot_date")
     was_among_top = F.lag("snapshot_date").over(by_date) == timeline.previous()
     return top.withColumn("previous_rank", F.when(was_among_top, F.lag("rank").over(by_date)))
+
+
+def pending_grade_outcomes(snapshots: DataFrame) -> DataFrame:
+    """What visits that were published as "grade pending" turned into, how fast, and with what change of score.
+
+    ``final_grade`` is the first letter grade in a later snapshot; null for visits that never showed one.
+    """
+    sighting = F.struct("snapshot_date", "grade", "score")
+    states = visit_rows(snapshots).where(is_graded()).groupBy(*VISIT_KEY, "snapshot_date")
+    is_pending = F.col("grade").isin(*PENDING_GRADES)
+    settles = ~is_pending & (F.col("snapshot_date") > F.col("pending.snapshot_date"))
+    return (
+        states.agg(best_posted_grade().alias("grade"), F.max("score").alias("score"))
+        .withColumn("pending", F.min(F.when(is_pending, sighting)).over(Window.partitionBy(*VISIT_KEY)))
+        .where(F.isnotnull("pending"))
+        .groupBy(*VISIT_KEY, "pending")
+        .agg(F.min(F.when(settles, sighting)).alias("final"))
+        .groupBy(F.col("pending.grade").alias("pending_grade"), F.col("final.grade").alias("final_grade"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.avg(F.datediff("final.snapshot_date", "visit_day")).alias("mean_days_to_settle"),
+            F.avg(F.try_subtract("final.score", "pending.score")).alias("mean_score_change"),
+        )
+    )

@@ -71,3 +71,8 @@ def run_boro_top_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, warehouse = _snapshots(spark, data_dir), Warehouse.temporary(spark)
     grades.boro_top_backfill(snapshots, warehouse)
     return grades.boro_top_movements(warehouse, Timeline.of(snapshots))
+
+
+def run_pending_grade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which letter grades pending grades turn into, and how long that takes."""
+    return grades.pending_grade_outcomes(_snapshots(spark, data_dir))

@@ -1,6 +1,7 @@
 -- uses: landed_records
 WITH paths AS (
-    SELECT feed_id, file_path, regexp_extract(file_path, '(?s)^(.*)/data_(0|[1-9]\d{0,17})\.csv$', ['folder', 'at']) AS part
+    SELECT feed_id, file_path,
+           regexp_extract(file_path, '(?s)^(.*)/data_(0|[1-9]\d{0,17})\.csv$', ['folder', 'at']) AS part
     FROM landing_files
 ),
 edges AS (

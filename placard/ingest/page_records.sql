@@ -1,4 +1,4 @@
--- Every record after the first of each distinct page text, landed or served, split and judged.
+-- Every record after the first of each distinct page text, landed or served, split and checked.
 WITH texts AS (SELECT body FROM landing_files UNION SELECT body FROM source_pages),
 record_lists AS (SELECT sha256(body) AS page, regexp_extract_all(body, '(?:"[^"]*"?|[^"\n])+') AS records FROM texts),
 records AS (

@@ -25,7 +25,7 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_landing_area(spark: SparkSession, data_dir: str) -> LandingArea:
     """A working copy of the landing area, as real folders and files."""
     landing = LandingArea.temporary(spark)
-    landing.store(read_input(spark, data_dir, "landing_files"))
+    landing.store(read_landing_files(spark, data_dir))
     return landing
 
 

@@ -21,7 +21,7 @@ def duplicate_locations(directory: DataFrame, stop_words: DataFrame) -> DataFram
     """
     address = address_key(F.col("building"), F.col("street"), F.col("zipcode"))
     named = with_clean_name(directory, stop_words)
-    tenants = materialize(named.select(address.alias("block"), F.col("clean_name").alias("text"), "camis")).dropna()
+    tenants = materialize(named.select(address.alias("block"), F.col("clean_name").alias("text"), "camis").dropna())
 
     names = count_by(tenants, "block", "text")
     equal_names = names.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))

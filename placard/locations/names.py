@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placard.functions.evaluation import computed_once
 from placard.functions.text import name_words
 from placard.grades.summaries import MIN_CHAIN_LOCATIONS, shared_violations
 from placard.operators.components import with_component
@@ -28,7 +29,8 @@ def with_clean_name(rows: DataFrame, stop_words: DataFrame, max_inline: int = MA
     listed = [row.word for row in stop_words.limit(max_inline + 1).collect()]
     words = name_words(F.col("dba"))
     if len(listed) <= max_inline:
-        return rows.withColumn("clean_name", _as_name(F.filter(words, lambda word: ~word.isin(listed))))
+        kept = F.filter(words, lambda word: ~word.isin(listed))
+        return rows.withColumn("clean_name", computed_once(_as_name(kept)))
 
     names = (
         rows.select("dba")
@@ -63,9 +65,8 @@ def most_used_name() -> Column:
 
 def trade_name_clusters(inspections: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each clean name with the preferred spelling among all names that single typing errors connect it to."""
-    uses = with_clean_name(inspections.select("dba", "camis").distinct(), stop_words)
+    uses = with_clean_name(inspections.select("dba", "camis").distinct(), stop_words).where(F.isnotnull("clean_name"))
     names = materialize(uses.groupBy("clean_name").agg(F.count_distinct("camis").alias("location_count")))
-    names = names.where(F.col("clean_name").isNotNull())
 
     long_names = names.where(F.length("clean_name") >= MIN_TYPO_LENGTH).select(F.col("clean_name").alias("text"))
     clustered = with_component(names, "clean_name", one_edit_links(long_names))

@@ -1,6 +1,6 @@
 """A checklist, per location, of the codes that it is most likely to be cited for next.
 
-A location has too few citations to judge each code by its own record, but its weak spots show in whole
+A location has too few citations to rate each code by its own record, but its weak spots show in whole
 families of codes. So a code's chance is that of its family times that of the code within the family, and
 each of the two is the location's own share blended with the share over all locations.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from placard.functions.dates import date_literal
 from placard.functions.grading import code_family
 from placard.operators.joins import join_on
-from placard.operators.ranking import total_within
+from placard.operators.ranking import as_map, count_by, total_within
 from placard.sources.scratch import materialize
 
 # How many citations of its own a location needs before they weigh as much as the overall shares.
@@ -21,57 +21,62 @@ _FAMILY_PRIOR = 10
 _CODE_PRIOR = 15
 
 
-def _overall_shares(record: DataFrame, length: int) -> DataFrame:
-    """Each code with its family's share of all citations and its own share within the family."""
-    codes = record.groupBy("violation_code").agg(F.sum("past").alias("total")).where(F.col("total") > 0)
+def _overall_shares(records: DataFrame) -> DataFrame:
+    """Each code's past citations, its family's share of all of them, and its own share within the family."""
+    codes = records.select(F.explode("past").alias("violation_code", "count")).groupBy("violation_code")
+    totals = materialize(codes.agg(F.sum("count").alias("total")))
     family_total = total_within("total", "family")
-    in_family = Window.partitionBy("family").orderBy(F.desc("total"), "violation_code")
-    return codes.withColumn("family", code_family()).withColumns(
-        {
-            "family_share": family_total / record.agg(F.sum("past")).scalar(),
-            "share_in_family": F.col("total") / family_total,
-            "leads_family": F.row_number().over(in_family) <= length,
-        }
-    )
+    shares = {
+        "family_share": family_total / totals.agg(F.sum("total")).scalar(),
+        "share_in_family": F.col("total") / family_total,
+    }
+    return materialize(totals.withColumn("family", code_family(F.col("violation_code"))).withColumns(shares))
 
 
-def _candidates(record: DataFrame, shares: DataFrame, length: int) -> DataFrame:
-    """The codes that could be on a location's list although it was never cited for them.
+def _with_candidates(records: DataFrame, shares: DataFrame, length: int) -> DataFrame:
+    """One row per location and ``violation_code`` that could be on its list.
 
-    Among such codes the model keeps the overall order, both within a family and across all families that
-    are new to the location. So only the leading codes of its own families and overall can make the list.
+    Among codes that a location never had, the model keeps the overall order, both within a family and across
+    all families that are new to it. So besides its own codes, only the leading ones of its own families and
+    the leading ones overall can make the list.
     """
-    families = record.where(F.col("past") > 0).select("camis", code_family().alias("family")).distinct()
-    related = join_on(families, shares.where("leads_family"), ["family"]).select("camis", "violation_code")
-    commonest = shares.orderBy(F.desc("total"), "violation_code").limit(length).agg(F.collect_list("violation_code"))
-    general = families.select("camis").distinct().withColumn("commonest", commonest.scalar())
-    return related.union(general.select("camis", F.explode("commonest")))
+    leading = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("total"), "violation_code"))), 1, length)
+    leading = leading["violation_code"].alias("codes")
+    of_family = shares.groupBy("family").agg(leading).agg(as_map("family", "codes"))
+    informed = records.withColumns({"leading_overall": shares.agg(leading).scalar(), "leading_in": of_family.scalar()})
+
+    own = F.map_keys("past")
+    related = F.flatten(F.transform(own, lambda code: F.col("leading_in")[code_family(code)]))
+    candidates = F.array_distinct(F.concat(own, related, "leading_overall"))
+    return informed.select(*records.columns, F.explode(candidates).alias("violation_code"))
 
 
 def predict_next_violations(citations: DataFrame, cutoff: dt.date, length: int = 5) -> DataFrame:
     """For each location cited before ``cutoff``, its ``length`` likeliest codes and whether each ``hit`` later."""
-    is_past = F.col("visit_day") < date_literal(cutoff)
-    key = ["camis", "violation_code"]
-    record = citations.groupBy(*key).agg(F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("later"))
-    record = materialize(record)
-    shares = materialize(_overall_shares(record, length))
-
-    suggested = _candidates(record, shares, length).withColumn("suggested", F.lit(1))
-    considered = (
-        record.unionByName(suggested, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy(*key)
-        .agg(F.sum("past").alias("past"), F.sum("suggested").alias("suggested"), (F.sum("later") > 0).alias("hit"))
-        .where(F.col("past") + F.col("suggested") > 0)
+    is_past, code = F.col("is_past"), F.col("violation_code")
+    counts = count_by(citations, "camis", code, (F.col("visit_day") < date_literal(cutoff)).alias("is_past"))
+    records = counts.groupBy("camis").agg(
+        F.map_from_entries(F.collect_list(F.when(is_past, F.struct(code, "count")))).alias("past"),
+        F.collect_list(F.when(~is_past, code)).alias("later"),
     )
-    in_family = total_within("past", "camis", "family")
+    records = materialize(records.where(F.size("past") > 0))
+    shares = _overall_shares(records)
+    candidates = _with_candidates(records, shares, length).select(
+        "camis",
+        code,
+        F.coalesce(F.try_element_at("past", code), F.lit(0)).alias("cited"),
+        F.array_contains("later", code).alias("hit"),
+    )
+
+    in_family = total_within("cited", "camis", "family")
     chance_of_family = in_family + _FAMILY_PRIOR * F.col("family_share")
-    chance_in_family = (F.col("past") + _CODE_PRIOR * F.col("share_in_family")) / (in_family + _CODE_PRIOR)
-    likeliest_first = Window.partitionBy("camis").orderBy(F.desc("chance"), "violation_code")
+    chance_in_family = (F.col("cited") + _CODE_PRIOR * F.col("share_in_family")) / (in_family + _CODE_PRIOR)
+    likeliest_first = Window.partitionBy("camis").orderBy(F.desc("chance"), code)
     return (
-        join_on(considered, shares, ["violation_code"])
+        join_on(candidates, shares, ["violation_code"])
+        # One shuffle serves both windows, and a location has no more rows than there are codes.
         .repartition("camis")
-        .withColumn("chance", F.round(chance_of_family * chance_in_family, 12))
-        .select("camis", F.row_number().over(likeliest_first).alias("position"), "violation_code", "hit")
+        .withColumn("chance", chance_of_family * chance_in_family)
+        .select("camis", F.row_number().over(likeliest_first).alias("position"), code, "hit")
         .where(F.col("position") <= length)
     )

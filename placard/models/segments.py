@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.grading import code_family
-from placard.operators.ranking import count_by, counts_as_map
+from placard.operators.ranking import as_map, count_by
 from placard.sources.scratch import materialize
 
 
@@ -15,8 +15,8 @@ def violation_profile_segments(citations: DataFrame, segments: int = 6, seed: in
 
     A profile is the share of the location's citations in each family of codes.
     """
-    by_family = count_by(citations, "camis", code_family().alias("family")).groupBy("camis")
-    counted = materialize(by_family.agg(F.sum("count").alias("citations"), counts_as_map("family").alias("counts")))
+    by_family = count_by(citations, "camis", code_family(F.col("violation_code")).alias("family")).groupBy("camis")
+    counted = materialize(by_family.agg(F.sum("count").alias("citations"), as_map("family").alias("counts")))
     # The families are the model's dimensions. The code book bounds their number, not the size of the data.
     families = sorted(family for (family,) in counted.select(F.explode(F.map_keys("counts"))).distinct().collect())
     if not families:

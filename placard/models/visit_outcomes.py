@@ -23,6 +23,7 @@ _CATEGORY_SLOTS = 512
 # As a feature, a score counts for no more than this, so one mistyped number cannot bend a linear model.
 _MAX_FEATURE_SCORE = 150
 _RIDGE = 0.01
+_TRAINING_PASSES = 25
 
 
 def _track_record() -> dict[str, Column]:
@@ -70,7 +71,8 @@ def predict_failed_inspection(visits: DataFrame, cutoff: dt.date) -> DataFrame:
     past, coming = _examples(visits, INITIAL, failed, cutoff)
     probability = F.lit(0.5)
     if not past.isEmpty():
-        coming = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-5).fit(past).transform(coming)
+        model = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_TRAINING_PASSES).fit(past)
+        coming = model.transform(coming)
         probability = vector_to_array(F.col("probability"))[1]
     return coming.select(*VISIT_KEY, failed.alias("failed"), probability.alias("probability"))
 

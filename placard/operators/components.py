@@ -31,7 +31,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(ends.groupBy("node").agg(F.min("lot")["node"].alias("leader")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = join_on(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
     return _without_repeats(edges)
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     passes: list[DataFrame] = []
     while edges.count() > max_task_edges:
         passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = _contract(edges, passes[-1])
+        edges = _merge_into_leaders(edges, passes[-1])
 
     labels = materialize(_finish(edges))
     for leaders in reversed(passes):

@@ -17,16 +17,21 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     subsets. Each basket stays a row of its own: unlike in FP-growth, no task gathers the baskets of an item.
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest"), "count")
+    grown = F.concat("items", F.array("item")).alias("items")
     found = []
     while True:
-        grown = growing.select("*", F.posexplode("rest").alias("place", "item")).select(
-            F.concat("items", F.array("item")).alias("items"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            "count",
-        )
-        totals = grown.groupBy("items").agg(F.sum("count").alias("count"))
-        frequent = materialize(totals.where(F.col("count") >= min_count))
-        found.append(frequent)
-        if frequent.isEmpty():
+        candidates = growing.withColumn("item", F.explode("rest")).groupBy("items", "item")
+        frequent = materialize(candidates.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+        found.append(frequent.select(grown, "count"))
+
+        # A set can take on a further item only if the set that it grew from could take on that item too.
+        extensions = frequent.groupBy("items").agg(F.collect_list("item").alias("viable")).where(F.size("viable") > 1)
+        if extensions.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        growing = materialize(join_on(grown.where(F.size("rest") > 0), frequent, ["items"], "left_semi"))
+        growing = materialize(
+            join_on(growing, extensions, ["items"])
+            .withColumn("rest", F.array_intersect("rest", "viable"))
+            .select("*", F.posexplode("rest").alias("place", "item"))
+            .select(grown, F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), "count")
+            .where(F.size("rest") > 0)
+        )

@@ -16,7 +16,4 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     """
     renamed = {key: f"lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
-    return joined.drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows by ``keys`` over all cores, for rows that are small but each stand for much work.
 
-    Spark would otherwise merge them into one partition, because it judges by their size.
+    Spark would otherwise merge them into one partition, because it goes by their size.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from placard.functions.geo import EARTH_RADIUS_M, cartesian_m, great_circle_m
 from placard.operators.joins import join_on
+from placard.operators.partitioning import spread
 from placard.sources.scratch import materialize
 
 MAX_CUBE_TARGETS = 128
@@ -64,7 +65,7 @@ class _CubeSearch:
         self._side = 2 * self._reach
         around = [_cube(self._side, -self._reach, steps) for steps in product((0, 1), repeat=len(_AXES))]
         self.probes = seekers.withColumns(_in_space(F.col("seeker"))).withColumn("cube", F.explode(F.array(*around)))
-        self._probe_columns = self.probes.columns
+        self._seeker_columns = seekers.columns
         self._targets = targets.withColumns(_in_space(F.col("target"))).withColumn("cube", _cube(self._side))
         self._opened: list[DataFrame] = []
 
@@ -88,9 +89,10 @@ class _CubeSearch:
         gaps = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in _AXES]
         near = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
         far = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
-        parents = self.probes.select(*self._probe_columns).withColumnRenamed("cube", "parent")
+        parents = self.probes.select(*self._seeker_columns, *_AXES, F.col("cube").alias("parent"))
         probes = join_on(parents, boxes, [*self._keys, "parent"]).withColumns({"near": near, "far": far})
-        self.probes = materialize(probes.where(F.col("near") <= self._reach).drop("parent", "low", "high"))
+        in_reach = probes.where(F.col("near") <= self._reach).drop("parent", "low", "high")
+        self.probes = materialize(spread(in_reach, *self._seeker_columns))
         return True
 
     def pairs(self) -> DataFrame:
@@ -101,7 +103,7 @@ class _CubeSearch:
         return met.withColumn("distance_m", distance).where(F.col("distance_m") <= self._radius_m)
 
     def _open(self, targets: DataFrame) -> DataFrame:
-        probes = self.probes.select(*self._probe_columns).drop(*_AXES)
+        probes = self.probes.select(*self._seeker_columns, "cube")
         return join_on(probes, targets.drop("parent", *_AXES), [*self._keys, "cube"]).drop("cube")
 
 

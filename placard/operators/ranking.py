@@ -33,6 +33,14 @@ def share_within(value: str, *group: str, whole: float = 1.0) -> Column:
     return whole * F.col(value) / total_within(value, *group)
 
 
-def counts_as_map(key: str) -> Column:
-    """Aggregate: a map from each value of ``key`` in a group, such as each year, to its row's ``count``."""
-    return F.map_from_entries(F.collect_list(F.struct(key, "count")))
+def as_map(key: str, value: str = "count") -> Column:
+    """Aggregate: a map from ``key`` to ``value`` over a group with one row per year, season or the like."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def each_and_total(codes: str) -> Column:
+    """One row per element of an array of ``codes``, and one more with null.
+
+    Counting by this column gives the rows with each code and, under null, all rows, in a single pass.
+    """
+    return F.explode(F.array_append(codes, F.lit(None).cast("string")))

@@ -1,5 +1,7 @@
 WITH declared AS (SELECT column_name, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE inspections)),
-cells AS (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM inspections) ON COLUMNS(*) INTO NAME column_name VALUE value),
+cells AS (
+    UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM inspections) ON COLUMNS(*) INTO NAME column_name VALUE value
+),
 frequencies AS (SELECT column_name, value, count(*) AS uses FROM cells GROUP BY ALL)
 SELECT column_name,
        (SELECT count(*) FROM inspections) AS row_count,

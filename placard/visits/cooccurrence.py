@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.operators.itemsets import frequent_sets
-from placard.operators.ranking import count_by
+from placard.operators.ranking import count_by, each_and_total
 from placard.sources.scratch import materialize
 
 
@@ -20,11 +20,10 @@ def violation_pairs(visits: DataFrame) -> DataFrame:
     """For each ordered pair of codes that share a visit, how often they do, with confidence and lift."""
     # Null stands for "any visit" and is put into every basket. Its pairs then count each code's own visits,
     # and the confidence of "any visit, therefore code b" is the base rate that lift needs.
-    codes = F.array_append("items", F.lit(None).cast("string"))
     counts = (
         _code_baskets(visits)
-        .withColumn("code_a", F.explode(codes))
-        .withColumn("code_b", F.explode(codes))
+        .withColumn("code_a", each_and_total("items"))
+        .withColumn("code_b", each_and_total("items"))
         .groupBy("code_a", "code_b")
         .agg(F.sum("count").alias("both_visits"))
     )

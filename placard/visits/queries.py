@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placard.sources.inputs import read_inspections
-from placard.visits import cooccurrence, grade_history, sequences, trends
+from placard.visits import audits, cooccurrence, grade_history, sequences, trends
 from placard.visits.rollup import inspection_visits, visits_with_codes
 
 
@@ -65,3 +65,18 @@ def run_violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_frequent_violation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of codes that are often cited together at one visit."""
     return cooccurrence.frequent_violation_sets(read_visits(spark, data_dir))
+
+
+def run_overtaken_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the locations that have missed an A or been closed since their latest grade was posted."""
+    return audits.overtaken_grades(read_inspections(spark, data_dir))
+
+
+def run_grade_cutoff_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the visits that just made a grade with those that just missed it, per borough and year."""
+    return audits.grade_cutoff_bunching(read_visits(spark, data_dir))
+
+
+def run_violation_wording_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each wording of each violation code was in use."""
+    return audits.violation_wording_history(read_inspections(spark, data_dir))

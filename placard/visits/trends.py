@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from placard.functions.dates import season_of
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by, counts_as_map, total_within
+from placard.operators.ranking import as_map, count_by, each_and_total, total_within
 from placard.sources.scratch import materialize
 
 
 def _visit_counts(visits: DataFrame, *keys: str | Column) -> tuple[DataFrame, DataFrame]:
     """The ``count`` of visits per ``keys`` and code, and of all visits per ``keys``, from one pass."""
-    codes_and_total = F.array_append("codes", F.lit(None).cast("string"))
-    listed = visits.withColumn("violation_code", F.explode(codes_and_total))
+    listed = visits.withColumn("violation_code", each_and_total("codes"))
     counts = materialize(count_by(listed, "violation_code", *keys))
     is_total = F.isnull("violation_code")
     return counts.where(~is_total), counts.where(is_total).drop("violation_code")
@@ -28,8 +27,8 @@ def violation_history_trend(visits: DataFrame) -> DataFrame:
     cited, totals = _visit_counts(visits, F.year("visit_day").alias("inspection_year"))
     every_year = (
         cited.groupBy("violation_code")
-        .agg(counts_as_map("inspection_year").alias("cited"))
-        .withColumn("totals", totals.agg(counts_as_map("inspection_year")).scalar())
+        .agg(as_map("inspection_year").alias("cited"))
+        .withColumn("totals", totals.agg(as_map("inspection_year")).scalar())
         .select("*", F.explode("totals").alias("inspection_year", "all_visits"))
     )
     cited_visits = F.coalesce(F.try_element_at("cited", year), F.lit(0))
@@ -48,7 +47,7 @@ def violation_history_trend(visits: DataFrame) -> DataFrame:
 def seasonal_violation_index(visits: DataFrame) -> DataFrame:
     """Each code's citation rate per borough and season, relative to its rate there all year; 1 is no effect."""
     cited, totals = _visit_counts(visits, "boro", season_of(F.month("visit_day")).alias("season"))
-    codes = cited.groupBy("boro", "violation_code").agg(counts_as_map("season").alias("cited"))
+    codes = cited.groupBy("boro", "violation_code").agg(as_map("season").alias("cited"))
     # A borough has four seasons at most, so this join only fills in those in which a code was never cited.
     every_season = join_on(codes, totals, ["boro"]).select(
         "boro",

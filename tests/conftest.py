@@ -13,8 +13,11 @@ from tests.support.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -55,7 +55,8 @@ CITATION_FIELDS = {
     "critical_flag": ["Critical", "Critical", "Not Critical", "critical", None],
 }
 ODD_PATHS = [
-    *["active", "active/", "active/notes", "active/notes/inner.txt", "active/_hidden.csv", "active/.dot/..", "/active/a"],
+    *["active", "active/", "active/notes", "active/notes/inner.txt", "active/_hidden.csv", "active/.dot/.."],
+    *["/active/a", "active/2024/10/1/data_0.csv/inner.csv"],
     *["active/../../escape.csv", "active/a b+c%20d:e*[f]~.csv", "active/ü/𝒳.csv.gz", "active//data_1.csv", ""],
     *["active/active/data_5.csv", "backup/active/data_5.csv", "Active/2024/10/1/data_0.csv", "activeX/data_0.csv"],
     *["backup/2024/09/28/data_0.csv", "backup/2024/2/30/data_0.csv", "backup/2024/9/28/data_007.csv", "data_0.csv"],

@@ -85,5 +85,9 @@ def test_phone_numbers(evaluate):
 
 
 def test_address_parts_do_not_run_together(evaluate):
-    cases = {("1a", "main  st", "01"): "1A MAINST 01", ("1", "a main st", "01"): "1 AMAINST 01", ("1", None, "01"): None}
+    cases = {
+        ("1a", "main  st", "01"): "1A MAINST 01",
+        ("1", "a main st", "01"): "1 AMAINST 01",
+        ("1", None, "01"): None,
+    }
     assert evaluate(address_key, cases) == cases

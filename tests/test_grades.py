@@ -72,7 +72,8 @@ def test_summaries_worked_out_by_hand(latest, name):
 
 
 def test_a_tie_at_the_cut_gives_more_than_five_rows(spark):
-    rows = [inspection(violation_code=code) for code, count in zip("abcdefg", [9, 8, 7, 6, 5, 5, 4]) for _ in range(count)]
+    counts = dict(zip("abcdefg", [9, 8, 7, 6, 5, 5, 4]))
+    rows = [inspection(violation_code=code) for code, count in counts.items() for _ in range(count)]
     top = summaries.top_violations_per_boro(frame(spark, rows))
     assert_rows(top.select("violation_code", "rank"), zip("abcdef", [1, 2, 3, 4, 5, 5]))
 

@@ -56,7 +56,8 @@ def test_operator_groups_agree_with_flood_fill(spark, request, tables):
 
     links = [link for members in sharing.values() for link in pairwise(members)]
     groups = brute_force.components([camis for camis, _, _ in locations], links)
-    assert_rows(run_operator_groups(spark, data_dir), [(camis, min(group), len(group)) for camis, group in groups.items()])
+    expected = [(camis, min(group), len(group)) for camis, group in groups.items()]
+    assert_rows(run_operator_groups(spark, data_dir), expected)
 
 
 def test_name_clusters_agree_with_all_pairs(spark, odd_dir):
@@ -119,7 +120,7 @@ def test_brands_are_recovered_beyond_what_spelling_rules_catch(spark, stop_words
 
 def test_every_location_gets_exactly_one_consistent_brand(spark, odd_dir):
     resolved = run_brand_resolution(spark, odd_dir).collect()
-    assert sorted(row.camis for row in resolved) == sorted(row[0] for row in defined_rows(odd_dir, "location_directory"))
+    assert_rows([row[:1] for row in resolved], [row[:1] for row in defined_rows(odd_dir, "location_directory")])
     for row in resolved:
         members = [other.camis for other in resolved if other.brand_id == row.brand_id]
         assert (row.brand_id, row.brand_locations) == (min(members), len(members))

@@ -39,7 +39,8 @@ def with_other_outcomes(inspections, since):
     """The same visits, but with made-up outcomes from the day ``since`` on."""
     outcomes = {"score": F.col("score") + 20, "action": "Closed", "critical_flag": "Critical", "violation_code": "06C"}
     is_changed = F.col("inspection_date") >= since
-    return inspections.withColumns({name: F.when(is_changed, new).otherwise(F.col(name)) for name, new in outcomes.items()})
+    changed = {name: F.when(is_changed, new).otherwise(F.col(name)) for name, new in outcomes.items()}
+    return inspections.withColumns(changed)
 
 
 def test_failed_inspections_are_ranked_and_calibrated_better_than_by_the_base_rate(spark, sample_dir):

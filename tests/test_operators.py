@@ -15,6 +15,8 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import frame, session_settings
 
+POSITION = "latitude double, longitude double"
+
 
 def test_null_keys_match_each_other(spark):
     rows = frame(spark, [(1, None), (2, "a"), (3, "")], "id int, name string")
@@ -108,7 +110,7 @@ def test_nearest_targets_agree_with_all_pairs(spark, max_cube_targets):
     seekers, targets = scattered_sites(rng, 80)[2:] + [(0.0, 1.0)], scattered_sites(rng, 250) + [(40.7, -73.9)] * 9
 
     def role(name, sites):
-        rows = frame(spark, [(number, *at) for number, at in enumerate(sites)], "id int, latitude double, longitude double")
+        rows = frame(spark, [(number, *at) for number, at in enumerate(sites)], f"id int, {POSITION}")
         return rows.select(F.col("id").alias(f"{name}_id"), site().alias(name))
 
     expected = []
@@ -122,7 +124,7 @@ def test_nearest_targets_agree_with_all_pairs(spark, max_cube_targets):
 def test_neighbourhoods_count_exactly_with_far_fewer_rows_than_pairs(spark):
     rng = random.Random(5)
     weights = {at: rng.randint(1, 3) for at in scattered_sites(rng, 500)}
-    sites = frame(spark, [(*at, weight) for at, weight in weights.items()], "latitude double, longitude double, weight int")
+    sites = frame(spark, [(*at, weight) for at, weight in weights.items()], f"{POSITION}, weight int")
     contacts = neighbourhoods(sites.select(site().alias("site"), "weight"), 200.0, min_bundle=4, max_cube_targets=40)
 
     near = {at: [other for other in weights if brute_force.distance_m(at, other) <= 200] for at in weights}

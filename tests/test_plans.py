@@ -106,8 +106,9 @@ def test_the_restart_rehearsal_describes_the_last_two_snapshots(spark, odd_dir):
     counted = {"latest_grade": "1", "chain_violations": "DistinctCount"}
     expected = []
     for phase, date in [("stopped", "2024-03-31"), ("resumed", "2024-09-27")]:
-        connection.execute(f"CREATE OR REPLACE VIEW inspections AS FROM inspection_snapshots WHERE snapshot_date = '{date}'")
+        that_day = f"FROM inspection_snapshots WHERE snapshot_date = '{date}'"
+        connection.execute(f"CREATE OR REPLACE VIEW inspections AS {that_day}")
         for name in RELEASE_TABLES:
-            figures = connection.sql(f"SELECT count(*), sum({counted.get(name, 'count')}) FROM ({sql_definition(name)})")
-            expected.append((phase, name, day(date), *figures.fetchall()[0]))
+            figures = f"SELECT count(*), sum({counted.get(name, 'count')}) FROM ({sql_definition(name)})"
+            expected.append((phase, name, day(date), *connection.sql(figures).fetchall()[0]))
     assert_rows(run_refresh_restart(spark, odd_dir), expected)

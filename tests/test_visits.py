@@ -30,8 +30,8 @@ def test_a_scored_day_without_the_code_ends_a_streak_and_an_unscored_one_does_no
 
 
 def test_closure_episodes(spark):
-    actions = [(1, "Reopened"), (2, "Closed"), (3, "Closed"), (5, "Reopened"), (7, "Reopened"), (7, "Closed"), (9, "Closed")]
-    rows = [inspection(when=f"2023-01-0{date}", action=action) for date, action in actions]
+    dates = {"Reopened": [1, 5, 7], "Closed": [2, 3, 7, 9]}
+    rows = [inspection(when=f"2023-01-0{date}", action=action) for action in dates for date in dates[action]]
     episodes = closure_episodes(frame(spark, rows)).select("closed_day", "days_closed", "closed_events")
     assert_rows(episodes, [(day("2023-01-02"), 3, 2), (day("2023-01-07"), 0, 1), (day("2023-01-09"), None, 1)])
 
@@ -48,6 +48,10 @@ def test_the_trailing_period_has_ninety_days(spark):
 
 
 def test_a_grade_is_held_until_the_next_one(spark):
-    rows = [inspection("1", "2023-01-02", grade="C"), inspection("1", "2023-01-31"), inspection("2", "2023-04-01", grade="B")]
+    rows = [
+        inspection("1", "2023-01-02", grade="C"),
+        inspection("1", "2023-01-31", grade="A"),
+        inspection("2", "2023-04-01", grade="B"),
+    ]
     held = grades_at_month_end(frame(spark, rows)).select("month_end", "grade", "share")
     assert_rows(held, [(day("2023-01-31"), "A", 1.0), (day("2023-04-30"), "A", 0.5), (day("2023-04-30"), "B", 0.5)])

@@ -77,6 +77,7 @@ def cluster_session(settings):
 
 
 def test_a_cluster_works_in_its_shared_folder_and_nowhere_else():
-    assert scratch_path(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/p")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_path(configured, "x").startswith("hdfs:///shared/placard-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "x")
