@@ -17,6 +17,7 @@ from placard.grades.store import LATEST_GRADE, store_latest_grade, store_summary
 from placard.grades.summaries import SUMMARIES
 from placard.ingest.load import INSPECTIONS
 from placard.ingest.queries import read_feeds
+from placard.ingest.records import CSV_DIALECT
 from placard.plans.daily import daily_refresh
 from placard.plans.refresh import analysis_refresh
 from placard.session import build_session
@@ -33,6 +34,13 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _feed(text: str) -> tuple[int, str]:
+    feed_id, url = _assignment(text)
+    if not feed_id.isdecimal():
+        raise argparse.ArgumentTypeError(f"a feed's id is a number, not {feed_id!r}")
+    return int(feed_id), url
+
+
 def _call(function: Callable[..., DataFrame], fixed: Sequence[object], settings: list[tuple[str, str]]) -> DataFrame:
     """Call ``function`` with the ``--set`` options, as numbers where it asks for numbers."""
     signature = inspect.signature(function)
@@ -49,7 +57,7 @@ def _call(function: Callable[..., DataFrame], fixed: Sequence[object], settings:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        result.write.format(options.format).options(header=True, escape='"').save(options.output)
+        result.write.format(options.format).options(header=True, **CSV_DIALECT).save(options.output)
     else:
         result.show(options.rows, truncate=60)
 
@@ -57,15 +65,16 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     if options.recorded:
         return read_feeds(spark, options.recorded)
-    endpoints = [(int(feed_id), url) for feed_id, url in options.feed]
     token = options.token_file.read_text().strip() if options.token_file else None
-    return LiveFeeds(spark.createDataFrame(endpoints, "feed_id bigint, url string"), app_token=token)
+    return LiveFeeds(spark.createDataFrame(options.feed, "feed_id bigint, url string"), app_token=token)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     landing, warehouse = LandingArea(spark, options.landing), Warehouse(spark, options.warehouse)
     report = daily_refresh(_feeds(spark, options), landing, warehouse, options.date.isoformat())
     print(json.dumps(asdict(report)))
+    if report.skipped_feeds or report.skipped_pages:
+        raise SystemExit("Part of the source could not be fetched; the tables were rebuilt from the rest.")
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -106,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--landing", required=True, help="folder for the downloaded pages")
     refresh.add_argument("--token-file", type=Path, help="file that holds the API's application token")
     source = refresh.add_mutually_exclusive_group(required=True)
-    source.add_argument("--feed", type=_assignment, action="append", metavar="ID=URL", help="a live feed")
+    source.add_argument("--feed", type=_feed, action="append", metavar="ID=URL", help="a live feed")
     source.add_argument("--recorded", metavar="FOLDER", help="replay source_counts and source_pages from here")
 
     analyse = commands.add_parser("analyse", parents=[stored], help="rebuild the latest grades and summaries")
@@ -137,5 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             options.action(spark, options)
+        except FileNotFoundError as missing:
+            raise SystemExit(str(missing)) from missing
         finally:
             release_scratch(spark)

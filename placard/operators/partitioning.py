@@ -1,6 +1,13 @@
 """Keeping all cores busy where size in bytes says little about the work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster may still be adding executors, so its settings count too."""
+    context = spark.sparkContext
+    planned = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, planned)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -8,7 +15,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark would otherwise merge them into one partition, because it goes by their size.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(_task_slots(rows.sparkSession), *keys)
 
 
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:

@@ -25,9 +25,10 @@ def test_every_query_is_listed_on_one_line(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_a_refresh_fills_the_tables_that_views_read(placard, odd_dir, tmp_path, capsys):
+def test_a_refresh_with_gaps_says_so_and_still_fills_the_tables(placard, odd_dir, tmp_path, capsys):
     stored = ["--warehouse", tmp_path / "warehouse"]
-    placard("refresh", "--date", "2024-10-04", "--recorded", odd_dir, "--landing", tmp_path / "landing", *stored)
+    with pytest.raises(SystemExit, match="could not be fetched"):
+        placard("refresh", "--date", "2024-10-04", "--recorded", odd_dir, "--landing", tmp_path / "landing", *stored)
     assert json.loads(capsys.readouterr().out)["loaded_rows"] == len(defined_rows(odd_dir, "daily_ingest"))
     placard("view", "violation_year_trend", "--set", "code=10F", *stored)
     assert "10F" in capsys.readouterr().out
