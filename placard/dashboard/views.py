@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placard.functions.display import grade_color, marker_tooltip, percent_label
 from placard.functions.geo import coordinate
 from placard.grades.summaries import TOP_K
+from placard.operators.partitioning import one_row
 from placard.operators.ranking import share_within, top_k_with_ties
 
 ALL = "All"
@@ -111,5 +112,5 @@ def dashboard_choices(
         "description_code": filter_has_violation(latest).select("violation_code"),
     }
     values = [column.select(F.lit(control), "*", F.lit(False)) for control, column in controls.items()]
-    all_entry = latest.sparkSession.range(0, 1, numPartitions=1).select(F.lit("rank_cuisine"), F.lit(ALL), F.lit(True))
+    all_entry = one_row(latest.sparkSession, control="rank_cuisine", choice=ALL, is_all=True)
     return reduce(DataFrame.union, [*values, all_entry]).toDF("control", "choice", "is_all").distinct()

@@ -30,13 +30,6 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
-def format_timestamp(time: Column) -> Column:
-    """A time without a zone in the source's layout. ``date_format`` would pass it through the session's zone."""
-    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
-    seconds, fraction = (F.split_part(text, F.lit("."), F.lit(part)) for part in (1, 2))
-    return F.concat(seconds, F.lit("."), F.rpad(fraction, 3, "0"))
-
-
 def parse_date(text: Column) -> Column:
     """The day of a time written in the source's layout, or null."""
     return parse_timestamp(text).cast("date")

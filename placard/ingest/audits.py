@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.functions.dates import parse_date, season_of
-from placard.ingest.records import is_good, parse_records, text_records
+from placard.ingest.records import is_complete, is_good, parse_records, text_records
 from placard.schema import INSPECTION_COLUMNS
 
 _PAGE_PATH = r"(?s)\A(.*)/data_(0|[1-9]\d{0,17})\.csv\z"
@@ -78,7 +78,7 @@ def page_edge_repeats(files: DataFrame) -> DataFrame:
 
 def text_date_calendar(files: DataFrame) -> DataFrame:
     """Complete records counted by the month of their inspection date, or as ``missing`` or ``junk``."""
-    texts = text_records(files.select("body")).where("is_complete").groupBy("inspection_date").count()
+    texts = text_records(files.select("body")).where(is_complete()).groupBy("inspection_date").count()
     text = F.col("inspection_date")
     day = parse_date(text)
     return texts.groupBy(

@@ -20,9 +20,10 @@ def source_runs(feeds: Feeds) -> DataFrame:
     A usable answer reads like ``[{"count":"652"}]``. With any other, the count is null and the run
     requests nothing.
     """
-    stated = F.to_json(F.try_variant_get(F.try_parse_json("body"), "$[0].count", "variant"))
+    # The parser stops after the first value, so the answer is wrapped in another to expose trailing text.
+    answer = F.try_parse_json(F.concat(F.lit('{"answer":'), "body", F.lit("}")))
+    stated = F.to_json(F.try_variant_get(answer, "$.answer[0].count", "variant"))
     count = F.regexp_extract(stated, r'\A"(\d{1,9})"\z', 1).try_cast("bigint")
-    # The JSON parser stops at the end of the array and would overlook any text after it.
     is_usable = (F.col("http_status") == OK) & (F.col("page_limit") > 0) & F.col("body").rlike(r"\]\s*\z")
     runs = feeds.count_answers().select(*RUN_KEY, "page_limit", F.when(is_usable, count).alias("source_count"))
     return runs.withColumn("pages_requested", F.coalesce(F.ceil(F.try_divide("source_count", "page_limit")), F.lit(0)))

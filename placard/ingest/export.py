@@ -1,14 +1,17 @@
 """Publishing the inspection table as CSV pages whose edges neither repeat nor lose a row."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placard.ingest.records import CSV_HEADER, csv_record
+from placard.ingest.records import CSV_DIALECT
 from placard.operators.numbering import number_rows
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import PAGE_SIZE
-from placard.sources.files import write_files
+from placard.sources.files import list_files, list_folders, move_files
 from placard.sources.landing import page_file_name
+from placard.sources.shared_path import SharedPath
 
 
 def in_total_order(inspections: DataFrame) -> DataFrame:
@@ -22,17 +25,26 @@ def ordered_page(ordered: DataFrame, offset: int, limit: int = PAGE_SIZE) -> Dat
     return ordered.where(F.col("row_offset").between(offset, offset + limit - 1)).orderBy("row_offset")
 
 
+def _write_pages(paged: DataFrame, folder: str) -> None:
+    """Spark's writer streams each page into a folder of its own, from where it is moved to its final name."""
+    spark, drafts = paged.sparkSession, f"_pages-{uuid.uuid4().hex}"
+    in_order = paged.repartition("page_offset").sortWithinPartitions("page_offset", "row_offset").drop("row_offset")
+    writer = in_order.write.partitionBy("page_offset").options(header=True, maxRecordsPerFile=0, **CSV_DIALECT)
+    writer.csv(f"{folder}/{drafts}")
+
+    parts = list_files(list_folders(spark, folder, drafts), folder).where(F.col("path").endswith(".csv"))
+    page_offset = F.regexp_extract("path", r"page_offset=(\d+)/", 1).cast("bigint")
+    move_files(parts.withColumn("target", page_file_name(page_offset)), folder)
+
+
 def paged_export(inspections: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write each page as ``data_OFFSET.csv`` with a header, and return every row with its two offsets."""
-    page_offset = F.col("row_offset") - F.col("row_offset") % page_size
-    paged = in_total_order(inspections).select("row_offset", page_offset.alias("page_offset"), *INSPECTION_COLUMNS)
-
-    # Each group is one page, so it never holds more than page_size records.
-    records = F.sort_array(F.collect_list(F.struct("row_offset", "text")))["text"]
-    pages = (
-        paged.select("page_offset", "row_offset", csv_record().alias("text"))
-        .groupBy(page_file_name(F.col("page_offset")).alias("path"))
-        .agg(F.concat_ws("\n", F.lit(CSV_HEADER), records, F.lit("")).alias("content"))
-    )
-    write_files(pages, folder)
+    """Write each page as ``data_OFFSET.csv`` with a header, and return every row with its two offsets.
+
+    ``folder`` must be new or empty, because pages left from a longer export would pass for part of this one.
+    """
+    if SharedPath(inspections.sparkSession, folder).entry_count():
+        raise FileExistsError(f"{folder} is not empty")
+    page_offset = (F.col("row_offset") - F.col("row_offset") % page_size).alias("page_offset")
+    paged = in_total_order(inspections).select("row_offset", page_offset, *INSPECTION_COLUMNS)
+    _write_pages(paged, folder)
     return paged

@@ -1,6 +1,7 @@
-"""Keeping all cores busy where size in bytes says little about the work."""
+"""Choosing the number of tasks where size in bytes says little about the work."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _task_slots(spark: SparkSession) -> int:
@@ -26,3 +27,8 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """
     is_narrow = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
     return spread(scan, *keys) if is_narrow else scan
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of constants. Unlike ``createDataFrame``, it takes one task and no Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])

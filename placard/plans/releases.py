@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from placard.functions.dates import date_literal
 from placard.grades.store import LATEST_GRADE, store_latest_grade, store_summary
 from placard.grades.summaries import SUMMARIES
+from placard.operators.partitioning import one_row
 from placard.plans.steps import run_side_by_side
 from placard.sources.snapshots import snapshot_on
 from placard.sources.warehouse import Warehouse
@@ -74,8 +75,7 @@ class Releases:
         """Build the release of the snapshot of ``day``, or the rest of it, and then publish it."""
         number = self._published.version() + 1
         release = self.build(snapshots, day)
-        pointer = snapshots.sparkSession.range(number, number + 1, numPartitions=1).toDF("number")
-        self._published.replace(pointer.withColumn("snapshot_date", date_literal(day)))
+        self._published.replace(one_row(snapshots.sparkSession, number=number, snapshot_date=date_literal(day)))
         return release
 
     def _release(self, number: int, day: dt.date) -> Release:

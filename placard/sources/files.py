@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placard.operators.partitioning import spread
+from placard.operators.partitioning import one_row, spread
+from placard.sources.scratch import materialize
 from placard.sources.shared_path import SharedPath
 
 # The helpers below travel with their tasks, so executors need no copy of this package.
@@ -77,13 +78,13 @@ def _per_row(rows: DataFrame, root: str, schema: str, work: Callable[..., Iterab
     return rows.mapInArrow(run, schema)
 
 
-def list_folders(folders: DataFrame, root: str) -> DataFrame:
-    """The ``path`` of each folder directly inside the folders named by the column ``path``."""
+def list_folders(spark: SparkSession, root: str, parent: str = "") -> DataFrame:
+    """The ``path`` of each folder directly inside ``parent``."""
 
     def children(folder: _Folder, path: str) -> Iterator[dict]:
         return ({"path": child} for child in folder.entries(path, fs.FileType.Directory, recursive=False))
 
-    return _per_row(folders.select("path"), root, "path string", children)
+    return _per_row(one_row(spark, path=parent), root, "path string", children)
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
@@ -114,11 +115,14 @@ def write_files(files: DataFrame, root: str) -> int:
     return _per_row(files.select("path", F.col("content").cast("binary")), root, "path string", write).count()
 
 
-def move_files(moves: DataFrame, root: str) -> int:
-    """Move each file from its ``path`` to its ``target``, and return the number of files."""
+def move_files(moves: DataFrame, root: str) -> DataFrame:
+    """Move each file from its ``path`` to its ``target``, and return the moves."""
 
     def move(folder: _Folder, path: str, target: str) -> Iterator[dict]:
         folder.move(path, target)
         yield {"path": target}
 
-    return _per_row(spread(moves.select("path", "target"), "path"), root, "path string", move).count()
+    # The list is stored first, because a task that listed the files again would miss those moved already.
+    moves = materialize(moves.select("path", "target"))
+    _per_row(spread(moves, "path"), root, "path string", move).count()
+    return moves

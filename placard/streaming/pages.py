@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placard.ingest.load import write_records
+from placard.operators.partitioning import fill_cores
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.warehouse import Table, Warehouse
 from placard.streaming.runner import awaits_batch, start_stream
@@ -42,10 +43,13 @@ def _describe_files(files: DataFrame, good: DataFrame, bad: DataFrame) -> DataFr
 
 
 def stream_page_ingest(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append the good records of each arriving file to ``page_records`` and set its bad records aside."""
+    """Append the good records of each arriving file to ``page_records`` and set its bad records aside.
+
+    ``files`` is a stream of ``feed_id``, ``file_path`` and ``body``, such as ``LandingArea.arriving_pages``.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select(*_FILE, "body")
+        pages = fill_cores(batch.select(*_FILE, "body"), *_FILE)
         good, bad = write_records(pages, warehouse, [*_FILE, *INSPECTION_COLUMNS])
         additions = [
             (warehouse.table(PAGE_RECORDS), good),

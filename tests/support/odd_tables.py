@@ -66,6 +66,7 @@ ODD_PATHS = [
 ODD_COUNTS = [
     *[None, "", "[]", "{}", "<html>", '{"count":"5"}', '[{"count":5}]', '[{"count":"-5"}]', '[{"count":" 5"}]'],
     *['[{"count":"5\\n"}]', '[{"count":"1234567890"}]', '[{"Count":"5"}]', '[{"count":"5"}] x', '[{"count":"5"}'],
+    *['[{"count":"5"}]]', '[{"count":"5"}]}', '[{"count":"5"}][]', '[["count", "5"]]', "[{'count':'5'}]"],
     *['[{"count":"0"}]', '[{"count":"007"}]', ' [ {"other": 1, "count": "6"}, 3 ]\n', '[{"count":null}]'],
 ]
 

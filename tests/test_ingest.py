@@ -9,7 +9,7 @@ from placard.ingest.download import page_requests, paged_download, paged_scan, s
 from placard.ingest.export import in_total_order, ordered_page, paged_export
 from placard.ingest.load import BAD_RECORDS, INSPECTIONS, LoadReport, csv_load
 from placard.ingest.reconcile import feed_load_status, strict_reload
-from placard.ingest.records import parse_records, text_records
+from placard.ingest.records import is_complete, parse_records, text_records
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import NO_ANSWER, LiveFeeds, http_get
 from placard.sources.files import move_files
@@ -34,7 +34,7 @@ def test_records_agree_with_a_character_by_character_reader(spark):
     rng = random.Random(0)
 
     def field():
-        text = "".join(rng.choices(['"', ",", "\n", "\\", " ", "\t", "#", "'", "a", "é", "𝒳"], k=rng.randint(0, 4)))
+        text = "".join(rng.choices("\"\",,\n\n\\ \t#'aé𝒳\0\x85\u2028\ufeff\uffff", k=rng.randint(0, 4)))
         needs_quotes = set(text) & set('",\n') or rng.random() < 0.5
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
@@ -55,7 +55,7 @@ def test_records_agree_with_a_character_by_character_reader(spark):
         [(path, number, len(fields)) for path, number, fields in expected],
     )
     assert_rows(
-        text_records(files).where("is_complete").select("file_path", "record_number", *INSPECTION_COLUMNS),
+        text_records(files).where(is_complete()).select("file_path", "record_number", *INSPECTION_COLUMNS),
         [(path, number, *fields) for path, number, fields in expected if len(fields) == 27],
     )
 
@@ -202,6 +202,8 @@ def test_exported_pages_hold_every_row_once_and_in_order(spark, odd_dir, tmp_pat
     for offset in offsets:
         expected = "\n".join([HEADER, *map(csv_line, ordered[offset : offset + 500])])
         assert split_csv((tmp_path / f"data_{offset}.csv").read_text()) == split_csv(expected)
+    with pytest.raises(FileExistsError):
+        paged_export(frame(spark, []), tmp_path)
 
 
 @pytest.mark.parametrize(("offset", "expected"), [(0, [None, "1", "1"]), (3, ["10", "2"]), (5, [])])

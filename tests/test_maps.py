@@ -8,6 +8,8 @@ from tests.support import brute_force
 from tests.support.compare import ask, assert_rows
 from tests.support.rows import frame
 
+PLACES = "camis string, latitude double, longitude double, grade string"
+
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_hotspots_agree_with_all_pairs(spark, request, tables):
@@ -28,5 +30,10 @@ def test_hotspots_of_a_dense_block_a_long_street_and_scattered_places(spark):
     points = {str(number): position for number, position in enumerate(positions)}
 
     rows = [(camis, *position, "B") for camis, position in points.items()] + [("good", 40.7, -73.9, "A")]
-    places = frame(spark, rows, "camis string, latitude double, longitude double, grade string")
-    assert_rows(low_grade_hotspots(places), brute_force.dbscan(points, 200, 4))
+    assert_rows(low_grade_hotspots(frame(spark, rows, PLACES)), brute_force.dbscan(points, 200, 4))
+
+
+def test_zero_and_minus_zero_are_one_position(spark):
+    points = {str(number): (latitude, 1.0) for number, latitude in enumerate([0.0, -0.0, 0.0, -0.0])}
+    places = frame(spark, [(camis, *position, "C") for camis, position in points.items()], PLACES)
+    assert_rows(low_grade_hotspots(places), [(camis, 4, True, "0") for camis in points])

@@ -82,4 +82,4 @@ def test_summaries_stay_in_the_jvm_and_combine_before_the_shuffle(spark, odd_dir
 
 def test_a_filter_on_parsed_records_does_not_parse_them_again(spark, odd_dir):
     good = parse_records(read_input(spark, odd_dir, "landing_files")).where(is_good())
-    assert executed_plan(good).count("from_csv(") == 1
+    assert executed_plan(good).count("regexp_extract_all(") == 2, "once for records and once for fields"

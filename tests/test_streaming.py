@@ -12,7 +12,7 @@ from placard.sources.shared_path import SharedPath
 from placard.streaming import citations, followups, grades, pages
 from tests.support.compare import ask, assert_rows, defined_rows
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import arrow_table, day, inspection, write_tables
+from tests.support.rows import arrow_table, day, files_frame, inspection, page, write_tables
 
 STREAMS = [
     (pages.stream_page_ingest, "landing_files", pages.page_log),
@@ -103,3 +103,12 @@ def test_a_new_grade_takes_back_the_old_violations(warehouse, tmp_path):
     inbox.deliver([inspection(when="2023-06-01", violation_code="02B"), inspection(when="2022-01-01")])
     inbox.catch_up()
     assert_rows(grades.live_boro_top(warehouse).read(), [("02B", None, 2, 1)])
+
+
+def test_pages_are_loaded_from_the_landing_folders_as_they_arrive(spark, landing, warehouse):
+    paths = [f"active/2024/10/{date}/data_0.csv" for date in (1, 2)]
+    for path in paths:
+        landing.archive()
+        landing.store(files_frame(spark, {path: page(inspection())}))
+        pages.stream_page_ingest(landing.arriving_pages(), warehouse).awaitTermination()
+    assert_rows(warehouse.read(pages.PAGE_RECORDS).select("file_path"), zip(paths))
