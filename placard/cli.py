@@ -138,7 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:30} {inspect.getdoc(query)}")
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
 
     logging.basicConfig()

@@ -11,52 +11,52 @@ from placard.sources.scratch import materialize
 def run_map_markers(
     spark: SparkSession, data_dir: str, boro: str = "Brindlemere", cuisine: str = "Coffee House"
 ) -> DataFrame:
-    """Give map markers, coloured by grade, for one borough and cuisine."""
+    """List the pins of the diners' map for one borough and cuisine: position, colour and hover text."""
     return views.map_markers(read_latest_grade(spark, data_dir), boro, cuisine)
 
 
 def run_cuisine_top_violations(spark: SparkSession, data_dir: str, cuisine: str = views.ALL) -> DataFrame:
-    """Show the five most frequent violation codes of one cuisine, or of each."""
+    """Cut the cuisine ranking down to its top five, for one cuisine or for each."""
     ranks = summaries.cuisine_violation_rank(read_latest_grade(spark, data_dir))
     return views.cuisine_top_violations(ranks, cuisine)
 
 
 def run_violation_year_trend(spark: SparkSession, data_dir: str, code: str = "04L") -> DataFrame:
-    """Show one violation code's counts by year."""
+    """Give the bars of one code's chart by year, numbered from left to right."""
     return views.violation_year_trend(summaries.violations_per_year(read_latest_grade(spark, data_dir)), code)
 
 
 def run_violation_season_trend(spark: SparkSession, data_dir: str, code: str = "02B") -> DataFrame:
-    """Show one violation code's counts by season."""
+    """Give the points of one code's chart by season, numbered from left to right."""
     seasonal_counts = summaries.violations_per_season(read_latest_grade(spark, data_dir))
     return views.violation_season_trend(seasonal_counts, code)
 
 
 def run_boro_violation_share(spark: SparkSession, data_dir: str, boro: str | None = None) -> DataFrame:
-    """Give the top violation codes of one borough, or of each, as labelled pie slices."""
+    """Divide a pie among the leading codes of one borough, or of each, with a label per slice."""
     boro_top = summaries.top_violations_per_boro(read_latest_grade(spark, data_dir))
     return views.boro_violation_share(boro_top, boro)
 
 
 def run_chain_profile(spark: SparkSession, data_dir: str, dba: str = "QUILLOBY'S COFFEE") -> DataFrame:
-    """Show one chain's size and the violation codes that several of its locations share."""
+    """Look up one chain: its number of graded branches and the codes that they have in common."""
     # Spark cannot move a filter below grouping sets, so the other chains are dropped here.
     branches = views.filter_equals(read_latest_grade(spark, data_dir), dba=dba)
     return views.chain_profile(summaries.chain_violations(branches), dba)
 
 
 def run_violation_description(spark: SparkSession, data_dir: str, code: str | None = None) -> DataFrame:
-    """Give the description to show for one violation code, or for each."""
+    """Pick the single wording that explains a code to the dashboard's readers, for one code or for each."""
     return views.violation_description(read_latest_grade(spark, data_dir), code)
 
 
 def run_violation_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every wording in use for each violation code."""
+    """Pair each code with all the wordings that the latest grades give it."""
     return views.violation_dictionary(read_latest_grade(spark, data_dir))
 
 
 def run_dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the choices of every drop-down."""
+    """Fill the dashboard's drop-downs, each from the table that its panel reads."""
     used = ["camis", "dba", "boro", "cuisine_description", "violation_code", "inspection_year", "latitude", "longitude"]
     latest = materialize(read_latest_grade(spark, data_dir).select(*used))
     return views.dashboard_choices(

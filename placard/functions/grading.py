@@ -20,10 +20,14 @@ MAX_A_SCORE = 13
 MAX_B_SCORE = 27
 
 
+def inspection_types(*kinds: str) -> tuple[str, ...]:
+    """The full names of ``kinds`` in the programmes that award grades."""
+    return tuple(f"{programme} / {kind}" for programme in GRADED_PROGRAMMES for kind in kinds)
+
+
 def is_kind(*kinds: str) -> Column:
     """Whether ``inspection_type`` is exactly one of ``kinds`` in a programme that awards grades."""
-    types = [f"{programme} / {kind}" for programme in GRADED_PROGRAMMES for kind in kinds]
-    return F.col("inspection_type").isin(types)
+    return F.col("inspection_type").isin(*inspection_types(*kinds))
 
 
 def is_gradable(max_initial_score: int = MAX_A_SCORE) -> Column:

@@ -2,28 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placard.functions.grading import INITIAL, MAX_A_SCORE, POSTED_GRADES, REINSPECTION, REOPENING, inspection_types
 from placard.grades import breakdowns, comparisons
 from placard.grades.latest import latest_grade
 from placard.grades.store import store_latest_grade, store_summary
 from placard.sources.inputs import query_by_name, read_input, read_inspections
 from placard.sources.warehouse import Warehouse
 
-LATEST_GRADED_DAY_QUESTION = """
-WITH graded_days AS (
-    SELECT DISTINCT camis, CAST(inspection_date AS DATE) AS day
-    FROM inspections
-    WHERE camis IS NOT NULL
-      AND inspection_date IS NOT NULL
-      AND grade IN ('A', 'B', 'C', 'P', 'Z')
-      AND substring_index(inspection_type, ' / ', 1) IN ('Cycle Inspection', 'Pre-permit (Operational)')
-      AND CASE substr(inspection_type, instr(inspection_type, ' / ') + 3)
-              WHEN 'Initial Inspection' THEN score <= 13
-              WHEN 'Re-inspection' THEN true
-              WHEN 'Reopening Inspection' THEN true
-          END
-)
-SELECT camis, max(day) AS latest_day, count(*) AS graded_days
-FROM graded_days
+LATEST_GRADED_DAY_QUESTION = f"""
+SELECT camis, max(date(inspection_date)) AS latest_day, count(DISTINCT date(inspection_date)) AS graded_days
+FROM inspections
+WHERE camis IS NOT NULL
+  AND inspection_date IS NOT NULL
+  AND grade IN {POSTED_GRADES}
+  AND inspection_type IN {inspection_types(INITIAL, REINSPECTION, REOPENING)}
+  AND (score <= {MAX_A_SCORE} OR inspection_type NOT IN {inspection_types(INITIAL)})
 GROUP BY camis
 """
 
@@ -40,65 +33,86 @@ def _stored_summary(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_latest_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all gradable rows of each location's most recent graded inspection day."""
+    """Build and store the table of how each location stands now: the rows behind its last posted grade.
+
+    Every summary and dashboard panel starts from this table.
+    """
     return store_latest_grade(read_inspections(spark, data_dir), Warehouse.temporary(spark)).read()
 
 
 def run_cuisine_violation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank every violation code within each cuisine."""
+    """Store each cuisine's full ranking of violation codes among the latest grades.
+
+    It shows which lapses are typical of which kind of kitchen.
+    """
     return _stored_summary(spark, data_dir, "cuisine_violation_rank")
 
 
 def run_violations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each violation code per year."""
+    """Store how many of the latest-grade rows each code has in each year."""
     return _stored_summary(spark, data_dir, "violations_per_year")
 
 
 def run_violations_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each violation code per season."""
+    """Store how many of the latest-grade rows each code has in each season, whatever the year."""
     return _stored_summary(spark, data_dir, "violations_per_season")
 
 
 def run_top_violations_per_boro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five most frequent violation codes of each borough."""
+    """Store the five leading codes of each borough among the latest grades; a tie can make it more."""
     return _stored_summary(spark, data_dir, "top_violations_per_boro")
 
 
 def run_chain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the violation codes cited at several locations of one chain."""
+    """Store the codes that two or more branches of a chain have among their latest grades.
+
+    A lapse that repeats across branches points to the chain rather than to one kitchen.
+    """
     return _stored_summary(spark, data_dir, "chain_violations")
 
 
 def run_latest_graded_date_sql(
     spark: SparkSession, data_dir: str, table: str = "inspections", question: str = LATEST_GRADED_DAY_QUESTION
 ) -> DataFrame:
-    """Answer a SQL question about the inspection table; by default, each location's latest graded day."""
+    """Run an analyst's SQL against the inspection table under a name of their choice.
+
+    The default question gives each location's last graded day and its number of graded days.
+    """
     return query_by_name(read_inspections(spark, data_dir), table, question)
 
 
 def run_cuisine_remap_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank violation codes per cuisine, with narrow and misspelled labels folded into their cuisine."""
+    """Redo the cuisine ranking with the hand-kept aliases applied, so that Pizza counts as Italian."""
     aliases = read_input(spark, data_dir, "cuisine_aliases")
     return breakdowns.cuisine_remap_rank(read_latest_grade(spark, data_dir), aliases)
 
 
 def run_violation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations and locations for every mix of borough, cuisine, season and code."""
+    """Precompute every subtotal of the latest violations over borough, cuisine, season and code.
+
+    Distinct locations cannot be added up afterwards, so a drill-down needs each level ready.
+    """
     return breakdowns.violation_cube(read_latest_grade(spark, data_dir))
 
 
 def run_violation_factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test how strongly each violation code depends on cuisine, borough and season."""
+    """Score each code's tie to cuisine, borough and season with a chi-square test.
+
+    It tells real differences between groups from those that small counts produce by chance.
+    """
     return breakdowns.violation_factor_association(read_latest_grade(spark, data_dir))
 
 
 def run_chain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare chains by their branches' latest grades and scores."""
+    """Give each chain one line on how its branches stand now, and name the one that scores worst."""
     return comparisons.chain_scorecard(read_latest_grade(spark, data_dir))
 
 
 def run_peer_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each location's latest score among those of its cuisine and borough."""
+    """Place each location's latest score among those of the same cuisine and borough.
+
+    A raw score means little to an owner without knowing what similar kitchens get.
+    """
     return comparisons.peer_score_rank(read_inspections(spark, data_dir))
 
 

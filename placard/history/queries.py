@@ -16,7 +16,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every snapshot, store the newest again as a repeated run would, and describe the archive."""
+    """File the snapshots by date, repeat the newest day, and describe what the archive then holds.
+
+    The repeat shows that running a day again neither doubles it nor touches another.
+    """
     snapshots, root = _snapshots(spark, data_dir), scratch_path(spark, "snapshots")
     write_snapshots(snapshots, root)
     write_snapshots(snapshot_scan(snapshots, ACTIVE), root)
@@ -24,50 +27,68 @@ def run_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_active_snapshot_scan(spark: SparkSession, data_dir: str, zone: str = ACTIVE) -> DataFrame:
-    """Read the current snapshot, or with zone ``backup`` all older ones."""
+    """Return the rows of the newest snapshot, or with zone ``backup`` those of all others."""
     return snapshot_scan(_snapshots(spark, data_dir), zone)
 
 
 def run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the citations added, removed or corrected from each snapshot to the next."""
+    """Work out which citations appeared, vanished or were corrected between consecutive snapshots.
+
+    The source never announces changes, so comparing its copies is the only way to learn of them.
+    """
     return citations.snapshot_diff(_snapshots(spark, data_dir))
 
 
 def run_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the citation history from the older snapshots, then merge the current one into it."""
+    """Fill the citation history from the older snapshots, then merge the newest as a daily run would.
+
+    The source forgets old and withdrawn citations; the history doesn't.
+    """
     snapshots, warehouse = _snapshots(spark, data_dir), Warehouse.temporary(spark)
     citations.history_merge(snapshot_scan(snapshots, BACKUP), warehouse)
     return citations.history_merge(snapshot_scan(snapshots, ACTIVE), warehouse).read()
 
 
 def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long visits take to appear in the source."""
+    """Report, per snapshot, how many days after the fact its new visits were published.
+
+    Counts for more recent days than that are still provisional.
+    """
     return citations.late_arrivals(_snapshots(spark, data_dir))
 
 
 def run_location_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dated versions of each location's name, phone, cuisine and borough."""
+    """Store each location's successive names, phones, cuisines and boroughs, with the dates they held."""
     versions = locations.location_versions(_snapshots(spark, data_dir))
     return Warehouse.temporary(spark).table("location_versions").replace(versions).read()
 
 
 def run_location_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the locations that enter, leave or come back to the source."""
+    """Report each location's arrivals in the source and departures from it.
+
+    The source lists only open businesses, so these stand in for openings and closings.
+    """
     return locations.location_churn(_snapshots(spark, data_dir))
 
 
 def run_latest_grade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each location's stored latest grade current from snapshot to snapshot."""
+    """Carry a stored table of current grades through the snapshots, writing only what each changes.
+
+    Each row says since which snapshot it has stood unchanged.
+    """
     return grades.latest_grade_upsert(_snapshots(spark, data_dir), Warehouse.temporary(spark)).read()
 
 
 def run_yearly_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each snapshot revises the yearly violation counts."""
+    """List by how much each snapshot moved the count of each code and year.
+
+    A new grade replaces an older one, so even past years' published counts keep shifting.
+    """
     return grades.yearly_count_deltas(_snapshots(spark, data_dir))
 
 
 def run_boro_top_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the borough top five for every snapshot, with each code's rank in the snapshot before."""
+    """Store each borough's top five as of every snapshot, with each code's rank the time before."""
     snapshots, warehouse = _snapshots(spark, data_dir), Warehouse.temporary(spark)
     grades.boro_top_backfill(snapshots, warehouse)
     return grades.boro_top_movements(warehouse, Timeline.of(snapshots))

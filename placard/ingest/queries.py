@@ -30,17 +30,26 @@ def restore_landing_area(spark: SparkSession, data_dir: str) -> LandingArea:
 
 
 def run_paged_download(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every page of every run, store it under its date and offset, and report on each request."""
+    """Land the pages of every run as files, and say for each request whether and where it landed.
+
+    A feed serves only so many rows per request, so its announced count decides how many are sent.
+    """
     return download.paged_download(read_feeds(spark, data_dir), LandingArea.temporary(spark)).requests
 
 
 def run_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feeds page by page as one typed table, without landing any file."""
+    """Treat the feeds as one typed table, without landing any file.
+
+    It suits a quick look at what the source served, run by run.
+    """
     return download.paged_scan(read_feeds(spark, data_dir))
 
 
 def run_landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move all active files to the backup zone, and list every file with its size and checksum."""
+    """Clear the active zone into the backup zone, then list all files with their size and checksum.
+
+    A load takes every active file, so the last download has to be out of the way first.
+    """
     landing = restore_landing_area(spark, data_dir)
     moved = landing.archive().withColumn("moved", F.lit(True))
     key = ["feed_id", "file_path"]
@@ -51,49 +60,73 @@ def run_landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all active CSV pages into the typed inspection table."""
+    """Rebuild the typed inspection table from the files in the active zone.
+
+    Records that don't fit the schema go to a table of their own instead of stopping the load.
+    """
     warehouse = Warehouse.temporary(spark)
     load.csv_load(restore_landing_area(spark, data_dir), warehouse)
     return warehouse.read(load.INSPECTIONS)
 
 
 def run_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every landed record that breaks the schema, with its place and the reason."""
+    """Collect the malformed records of all landed files, each with its place and what is wrong with it.
+
+    This is the evidence to send back to the source's publisher.
+    """
     return load.csv_quarantine(read_landing_files(spark, data_dir), Warehouse.temporary(spark)).read()
 
 
 def run_row_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each run's announced row count with what its pages delivered."""
+    """Set each run's announced count against the pages and records that arrived, and give it a status.
+
+    The daily load carries on past a failed page, so a short day would otherwise look like a good one.
+    """
     return reconcile.row_count_reconcile(read_feeds(spark, data_dir))
 
 
 def run_strict_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload each feed all or nothing, and report where each stands."""
+    """Load only flawless runs, and report the date and size of what each feed is left with.
+
+    It is for readers who would rather have yesterday's complete data than today's partial data.
+    """
     warehouse = Warehouse.temporary(spark)
     reconcile.strict_reload(read_feeds(spark, data_dir), warehouse)
     return reconcile.feed_load_status(warehouse)
 
 
 def run_page_edge_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that were served on two neighbouring pages."""
+    """Count what each landed page has in common with the page before it.
+
+    The source's order is ambiguous within a location, so rows at a page's edge can come twice.
+    """
     return audits.page_edge_repeats(read_landing_files(spark, data_dir))
 
 
 def run_text_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count landed records by inspection month, and those whose date is missing or junk."""
+    """Tally landed records by the month and season of their inspection date, with unreadable dates apart.
+
+    A change in the source's date format shows here as a jump in junk.
+    """
     return audits.text_date_calendar(read_landing_files(spark, data_dir))
 
 
 def run_backup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the landed CSV pages into typed, dated Parquet snapshots."""
+    """Convert landed pages into one Parquet snapshot per scrape date, and describe each date.
+
+    Parquet is a fraction of the size of the CSV and can be queried without parsing it again.
+    """
     return compaction.backup_compaction(read_landing_files(spark, data_dir), Warehouse.temporary(spark))
 
 
 def run_paged_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Cut the inspection table into CSV pages of 50,000 rows, in a total order."""
+    """Publish the inspection table as CSV files of 50,000 rows, and return each row with its place.
+
+    All columns take part in the order, so a reader who pages through gets every row exactly once.
+    """
     return export.paged_export(read_inspections(spark, data_dir), folder or scratch_path(spark, "export"))
 
 
 def run_ordered_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
-    """Serve one page of the inspection table, by offset and limit, in the order of the export."""
+    """Fetch a single page of the export's order by offset and limit."""
     return export.ordered_page(export.in_total_order(read_inspections(spark, data_dir)), offset, limit)

@@ -17,47 +17,59 @@ def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_location_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the inspection table to one best record per location."""
+    """List each location once, with its newest known details and a usable position."""
     return location_directory(read_inspections(spark, data_dir))
 
 
 def run_overdue_locations(
     spark: SparkSession, data_dir: str, today: str = "2024-10-01", max_days: int = 365
 ) -> DataFrame:
-    """Queue, by borough, the locations that have waited too long for a visit."""
+    """Draw up each borough's work list of locations never visited, or not for ``max_days``."""
     return overdue_locations(read_inspections(spark, data_dir), dt.date.fromisoformat(today), max_days)
 
 
 def run_trade_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip case, punctuation, branch numbers and stop words from every trade name."""
+    """Map each trade name as written to a plain form that its other spellings share."""
     return names.trade_name_cleanup(read_inspections(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def run_clean_chain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes cited at several locations of a chain, whatever the spelling of its name."""
+    """Redo the chain summary on clean names, so that a chain isn't split by how its name was typed."""
     return names.clean_chain_violations(read_latest_grade(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def run_trade_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge mistyped trade names into clusters, each with one preferred spelling."""
+    """Group clean names that single typing errors connect, and elect the most used spelling of each group."""
     return names.trade_name_clusters(read_inspections(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def run_chain_cuisine_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the branches filed under another cuisine than most of their chain."""
+    """Flag the branches whose cuisine is missing or differs from that of their chain's majority.
+
+    They are most likely filing errors, which distort the cuisine rankings.
+    """
     return chains.chain_cuisine_mismatch(run_location_directory(spark, data_dir))
 
 
 def run_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the locations that are connected through shared trade names or phone numbers."""
+    """Tie locations together through any path of equal trade names and phone numbers.
+
+    One owner often runs several brands, which the chain summaries cannot see.
+    """
     return chains.operator_groups(run_location_directory(spark, data_dir))
 
 
 def run_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the businesses that are registered under two location ids."""
+    """Pair up location ids that have one address and nearly one name.
+
+    Such a pair is probably one business, counted twice in its chain.
+    """
     return duplicate_locations(run_location_directory(spark, data_dir), _stop_words(spark, data_dir))
 
 
 def run_brand_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which locations belong to one brand from names, phones, cuisines and addresses together."""
+    """Assign each location to a brand, with match weights learned from the data itself.
+
+    Shared phones, addresses and cuisines decide whether two similar names are one brand.
+    """
     return brand_resolution(run_location_directory(spark, data_dir), _stop_words(spark, data_dir))

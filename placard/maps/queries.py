@@ -8,15 +8,21 @@ from placard.sources.inputs import read_inspections
 
 
 def run_map_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the latest grades on map grids of three sizes."""
+    """Bin the graded locations into squares of 1, 0.1 and 0.01 degrees, by marker colour.
+
+    A zoomed-out map draws these instead of one pin per location.
+    """
     return map_grid_cells(graded_places(read_inspections(spark, data_dir)))
 
 
 def run_nearest_a_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer, for each poorly graded restaurant, the three nearest A-graded ones with the same cuisine."""
+    """Suggest up to three A-graded alternatives of the same cuisine within a kilometre of each B or C."""
     return nearest_a_grade(graded_places(read_inspections(spark, data_dir)))
 
 
 def run_low_grade_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dense patches of restaurants graded B or C."""
+    """Cluster the locations graded B or C that crowd within 200 metres of each other.
+
+    A cluster hints at a cause beyond one kitchen, such as pests in a block.
+    """
     return low_grade_hotspots(graded_places(read_inspections(spark, data_dir)))

@@ -22,32 +22,41 @@ def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_predict_failed_inspection(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict which initial inspections will miss an A."""
+    """Give each initial inspection from the cut-off on a probability of scoring more than 13 points.
+
+    Inspectors can then start with the riskiest locations.
+    """
     return predict_failed_inspection(read_visits(spark, data_dir), dt.date.fromisoformat(cutoff))
 
 
 def run_predict_reinspection_score(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict the score of each coming re-inspection."""
+    """Give each re-inspection from the cut-off on an expected score, and so a likely grade."""
     return predict_reinspection_score(read_visits(spark, data_dir), dt.date.fromisoformat(cutoff))
 
 
 def run_predict_next_violations(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Give each location the five codes that it is most likely to be cited for next."""
+    """Rank five codes for each location to check before its next visit, and mark those that came true."""
     return predict_next_violations(_citations(spark, data_dir), dt.date.fromisoformat(cutoff))
 
 
 def run_cuisine_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each location's cuisine from its trade name."""
+    """Guess each location's cuisine from the words of its name.
+
+    The guess fills a missing label, and casts doubt on one that it contradicts.
+    """
     return cuisine_from_name(location_directory(read_inspections(spark, data_dir)))
 
 
 def run_violation_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment the locations by the kinds of violations that they collect."""
+    """Sort the locations into six groups with similar mixes of violations.
+
+    Each group can then be offered the training that fits it.
+    """
     return violation_profile_segments(_citations(spark, data_dir))
 
 
 def run_monthly_violation_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, months: int = 9
 ) -> DataFrame:
-    """Forecast each code's monthly citations from its yearly and seasonal pattern."""
+    """Project each code's citations for the months from the cut-off on, beside the true counts."""
     return monthly_violation_forecast(_citations(spark, data_dir), dt.date.fromisoformat(cutoff), months)

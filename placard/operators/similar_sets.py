@@ -1,43 +1,56 @@
 """Finding, for each of very many sets, another one that is nearly the most similar."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placard.operators.partitioning import spread
+from placard.sources.scratch import materialize
+
+MAX_TASK_SETS = 200_000
+
 
 def _jaccard(items: Column, others: Column) -> Column:
     shared = F.array_size(F.array_intersect(items, others))
     return shared / (F.array_size(items) + F.array_size(others) - shared)
 
 
-def similar_sets(sets: DataFrame, orderings: int = 32, signature_length: int = 10) -> DataFrame:
+def _signature(length: int) -> Column:
+    """The smallest hash of a row's ``items`` under each of ``length`` hash functions of its ``ordering``."""
+
+    def min_hash(place: Column) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.hash("ordering", place, item)))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(length)), min_hash)
+
+
+def similar_sets(
+    sets: DataFrame, orderings: int = 32, signature_length: int = 10, max_task_sets: int = MAX_TASK_SETS
+) -> DataFrame:
     """For each ``name``, a ``similar`` one and the exact Jaccard ``similarity`` of their non-empty ``items``.
 
     Sorting by a MinHash signature puts sets next to each other with a chance that rises steeply with their
     similarity (Bawa, Condie and Ganesan, "LSH Forest", 2005). Each set is compared with its neighbours in
     several such ``orderings`` and keeps the best. There are no buckets that could overflow and no threshold
-    to tune: the denser the data, the longer the part of the signature that neighbours share.
+    to tune: the denser the data, the longer the part of the signature that neighbours share. An ordering of
+    more than ``max_task_sets`` sets is cut into ranges of about that size.
     """
-
-    def min_hash(place: Column) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.hash("ordering", place, item)))
-
-    signature = F.transform(F.sequence(F.lit(1), F.lit(signature_length)), min_hash)
+    sets = materialize(sets.select("name", "items"))
     signed = (
-        sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("signature", signature)
-        .repartitionByRange("ordering", "signature", "name")
-        .withColumn("range_id", F.spark_partition_id())
+        spread(sets, "name")
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .withColumns({"signature": _signature(signature_length), "range_id": F.lit(0)})
     )
+    ranges = math.ceil(sets.count() / max_task_sets)
+    if ranges > 1:
+        signed = signed.repartitionByRange(ranges * orderings, "ordering", "signature", "name")
+        signed = signed.withColumn("range_id", F.spark_partition_id())
+
     in_order = Window.partitionBy("ordering", "range_id").orderBy("signature", "name")
     this = F.struct("name", "items")
-    compared = (
-        signed.select("name", "items", F.array(F.lag(this).over(in_order), F.lead(this).over(in_order)).alias("near"))
-        .select("name", "items", F.explode("near").alias("other"))
-        .select(
-            "name",
-            _jaccard(F.col("items"), F.col("other.items")).alias("similarity"),
-            F.col("other.name").alias("similar"),
-        )
-    )
-    best = compared.groupBy("name").agg(F.max(F.struct("similarity", "similar")).alias("best"))
-    return best.select("name", "best.similar", "best.similarity")
+    neighbours = F.array(F.lag(this).over(in_order), F.lead(this).over(in_order))
+    compared = signed.withColumn("neighbours", neighbours).withColumn("other", F.explode("neighbours"))
+    similarity = _jaccard(F.col("items"), F.col("other.items"))
+    best = F.max(F.struct(similarity.alias("similarity"), F.col("other.name").alias("similar")))
+    return compared.groupBy("name").agg(best.alias("best")).select("name", "best.similar", "best.similarity")

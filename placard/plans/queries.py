@@ -23,28 +23,40 @@ def _last_run_date(feeds: RecordedFeeds) -> str:
 
 
 def run_daily_ingest(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """Archive, download and load one day, by default the last on record, and return the new table."""
+    """Bring in one day of the source and return the inspection table that results.
+
+    The source has no change feed, so each day is a full reload. The default day is the last on record.
+    """
     feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
     daily_ingest(feeds, restore_landing_area(spark, data_dir), warehouse, run_date or _last_run_date(feeds))
     return warehouse.read(INSPECTIONS)
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """Run the whole job for one day, by default the last on record, and return the five summaries."""
+    """Take one day from download to dashboard tables, and return the five summaries stacked.
+
+    This is the job that a scheduler starts. The default day is the last on record.
+    """
     feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
     daily_refresh(feeds, restore_landing_area(spark, data_dir), warehouse, run_date or _last_run_date(feeds))
     return stacked_summaries(warehouse)
 
 
 def run_analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the latest-grade table, rebuild the five summaries from it and return their rows."""
+    """Rebuild all six dashboard tables from the loaded inspections, and return the five summaries stacked.
+
+    The costly latest-grade step runs once for all of them.
+    """
     warehouse = Warehouse.temporary(spark)
     analysis_refresh(read_inspections(spark, data_dir), warehouse)
     return stacked_summaries(warehouse)
 
 
 def run_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: show what readers see after a refresh stopped halfway, and after it resumed."""
+    """Rehearse a recovery, reporting the tables that readers get after a stop and after the restart.
+
+    Readers must get the previous snapshot's tables until every table of the newest is finished.
+    """
     snapshots = read_input(spark, data_dir, "inspection_snapshots")
     last_two = snapshot_dates(snapshots)[-2:]
     if not last_two:

@@ -10,12 +10,15 @@ from placard.sources.warehouse import Warehouse
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile all columns of the inspection table."""
+    """Describe each column of the inspection table: gaps, distinct values, longest and commonest text."""
     return column_profile(fill_cores(read_inspections(spark, data_dir), "camis", "inspection_date"))
 
 
 def run_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split clean rows from suspect ones, and count each combination of faults."""
+    """Sort the inspection rows into a clean and a suspect table, and count each mix of faults.
+
+    The analyses pass over such rows without a word, so this shows how much they are missing.
+    """
     # The files' own schema is read here, because imposing the declared one would hide a mismatch.
     inspections = spark.read.parquet(input_path(data_dir, "inspections"))
     return row_validation(inspections, Warehouse.temporary(spark))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.operators.ranking import count_by
+from placard.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_BUCKETS_PER_FREQUENT_PAIR = 16
 
 
 def approx_score_quantiles(visits: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -22,15 +24,16 @@ def approx_score_quantiles(visits: DataFrame, rank_error: float = 0.0005) -> Dat
 def approx_frequent_chain_codes(inspections: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs of trade name and code that hold at least one in ``one_in`` of all rows with both.
 
-    Counting every pair would shuffle about as many rows as the table has. A first pass keeps only
-    ``2 * one_in`` counters per task (Misra and Gries, 1982), which cannot miss such a pair. A second pass
-    counts just those candidates, so the counts come out exact.
+    Counting every pair would shuffle about as many rows as the table has. A first pass counts only a fixed
+    number of hash buckets (Fang and others, "Computing iceberg queries efficiently", 1998). A frequent pair
+    makes its bucket frequent, so the second pass can skip all other buckets, and its counts are exact.
     """
     pair = ["dba", "violation_code"]
-    rows = inspections.select(*pair).dropna().withColumn("pair_hash", F.xxhash64(*pair))
-    counters = rows.freqItems(["pair_hash"], support=1 / (2 * one_in))
-    candidates = counters.select(F.explode("pair_hash_freqItems").alias("pair_hash"))
-    # There are no more candidates than counters, so the broadcast does not grow with the table.
-    counts = count_by(rows.join(F.broadcast(candidates), "pair_hash", "left_semi"), *pair)
-    total = rows.agg(F.count("*")).scalar()
-    return counts.where(F.col("count") * one_in >= total).withColumnRenamed("count", "approx_count")
+    bucket = F.pmod(F.xxhash64(*pair), F.lit(one_in * _BUCKETS_PER_FREQUENT_PAIR))
+    rows = inspections.select(*pair).dropna().withColumn("bucket", bucket)
+    buckets = materialize(count_by(rows, "bucket"))
+    is_frequent = F.col("count") * one_in >= buckets.agg(F.sum("count")).scalar()
+
+    # No more than one_in buckets can be frequent, so the broadcast does not grow with the table.
+    candidates = rows.join(F.broadcast(buckets.where(is_frequent)), "bucket", "left_semi")
+    return count_by(candidates, *pair).where(is_frequent).withColumnRenamed("count", "approx_count")

@@ -10,26 +10,32 @@ from placard.visits.queries import read_visits
 
 
 def run_approx_chain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate at how many of a chain's locations each code was ever cited."""
+    """Gauge how far each code has spread through each chain over all years, using sketches."""
     return distinct_locations.approx_chain_violations(read_inspections(spark, data_dir))
 
 
 def run_approx_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches per code, and estimate its locations per month, year and overall from them."""
+    """Store a sketch of locations per code and month, and merge them into yearly and overall estimates.
+
+    Any later question about a span of months needs only the sketches.
+    """
     stored = distinct_locations.store_monthly_sketches(read_inspections(spark, data_dir), Warehouse.temporary(spark))
     return distinct_locations.approx_location_rollup(stored.read())
 
 
 def run_approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper-tail inspection scores per cuisine and year."""
+    """Gauge the 50th, 90th and 99th percentile of visit scores for each cuisine and year."""
     return distributions.approx_score_quantiles(read_visits(spark, data_dir))
 
 
 def run_approx_frequent_chain_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of trade name and violation code that dominate the whole history."""
+    """Single out the combinations of trade name and code that make up a thousandth or more of all rows."""
     return distributions.approx_frequent_chain_codes(read_inspections(spark, data_dir))
 
 
 def run_approx_similar_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each chain, another whose locations share nearly the same violations."""
+    """Match each chain with one whose recurring codes overlap the most, or nearly so.
+
+    What helped the one may help the other.
+    """
     return approx_similar_chains(read_inspections(spark, data_dir))

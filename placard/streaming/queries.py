@@ -19,40 +19,40 @@ def _catch_up(
 
 
 def run_stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV pages as they land, each exactly once, and report what each file held."""
+    """Append each landed file's records to the tables once, as it arrives, and report what it held."""
     return pages.page_log(_catch_up(spark, data_dir, "landing_files", pages.stream_page_ingest)).read()
 
 
 def run_stream_latest_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each location's latest grade current as inspection rows stream in."""
+    """Maintain a table of current grades from rows that arrive in any order."""
     return grades.live_grades(_catch_up(spark, data_dir, "inspections", grades.stream_latest_grade)).read()
 
 
 def run_stream_boro_top_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the borough top five current as inspection rows stream in."""
+    """Maintain each borough's top five from arriving rows, where a new grade cancels the old one's counts."""
     warehouse = _catch_up(spark, data_dir, "inspections", grades.stream_boro_top_violations)
     return grades.live_boro_top(warehouse).read()
 
 
 def run_stream_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a stream of full snapshots, pass on only the citations and corrections not seen before."""
+    """Boil a stream of full copies down to the first sighting of each citation, score and grade."""
     warehouse = _catch_up(spark, data_dir, "inspection_snapshots", citations.stream_history_dedup)
     return citations.citation_versions(warehouse).read()
 
 
 def run_stream_four_week_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep four-week violation counts per borough and code, moving weekly."""
+    """Maintain violation counts per borough and code for the 28 days from every Monday."""
     warehouse = _catch_up(spark, data_dir, "inspections", citations.stream_four_week_violations)
     return citations.moving_counts(warehouse).read()
 
 
 def run_stream_inspection_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each location's visits into inspection rounds as they stream in."""
+    """Maintain each location's inspection rounds: its visits that lie at most 90 days apart."""
     warehouse = _catch_up(spark, data_dir, "inspections", followups.stream_inspection_rounds)
     return followups.inspection_rounds(warehouse).read()
 
 
 def run_stream_reinspection_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a violation is cited again at a re-inspection within 90 days."""
+    """Log an alert, once, whenever a re-inspection repeats a code from an initial one of the last 90 days."""
     warehouse = _catch_up(spark, data_dir, "inspections", followups.stream_reinspection_match)
     return followups.repeat_alerts(warehouse).read()

@@ -13,57 +13,66 @@ def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_inspection_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the violation rows up to one row per visit."""
+    """List each visit once, with its score, grade and numbers of codes.
+
+    Averages over the raw rows would weigh each visit by its number of violations.
+    """
     return inspection_visits(read_inspections(spark, data_dir))
 
 
 def run_violation_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each code's yearly citation rate over all visits."""
+    """Give each code's share of all visits year by year, with its growth."""
     return trends.violation_history_trend(read_visits(spark, data_dir))
 
 
 def run_seasonal_violation_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which codes are seasonal in each borough, allowing for the number of visits per season."""
+    """Index each code's rate per borough and season against its rate there all year.
+
+    Plain counts would make every code look seasonal, because the number of visits is.
+    """
     return trends.seasonal_violation_index(read_visits(spark, data_dir))
 
 
 def run_rolling_critical_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each chain's share of visits with a critical violation over the trailing 90 days."""
+    """Chart, per chain, the part of the last 90 days' visits that found something critical."""
     return trends.rolling_critical_rate(read_visits(spark, data_dir))
 
 
 def run_grades_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the locations of each borough that held each grade at the end of every month."""
+    """Replay which grades hung in each borough's windows at the close of every month."""
     return grade_history.grades_at_month_end(read_inspections(spark, data_dir))
 
 
 def run_grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often, and how fast, locations move from each grade to each other."""
+    """Tabulate which grade follows which at a location, and after how long on average."""
     return grade_history.grade_transitions(read_inspections(spark, data_dir))
 
 
 def run_reinspection_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each failed initial inspection with its re-inspection."""
+    """Follow up every initial inspection that missed an A: the wait, the new score and the codes left."""
     return sequences.reinspection_outcomes(read_inspections(spark, data_dir))
 
 
 def run_repeat_violation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the locations cited for the same violation at several scored inspections in a row."""
+    """List the unbroken runs of scored visits at which a location had the same code.
+
+    A long run is a problem that citations alone don't fix.
+    """
     return sequences.repeat_violation_streaks(read_inspections(spark, data_dir))
 
 
 def run_closure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each closed location stayed shut."""
+    """List each forced closure with its reopening, if any, and its length in days."""
     return sequences.closure_episodes(read_inspections(spark, data_dir))
 
 
 def run_violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which codes are cited together, and how much more often than by chance."""
+    """Measure, for each two codes, how much one at a visit makes the other likelier."""
     return cooccurrence.violation_pairs(read_visits(spark, data_dir))
 
 
 def run_frequent_violation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of codes that are often cited together at one visit."""
+    """Mine the combinations of codes, of any size, that turn up at one visit in a thousand or more."""
     return cooccurrence.frequent_violation_sets(read_visits(spark, data_dir))
 
 

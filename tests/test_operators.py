@@ -11,6 +11,7 @@ from placard.operators.itemsets import frequent_sets
 from placard.operators.joins import join_on
 from placard.operators.numbering import number_rows
 from placard.operators.proximity import nearest_targets, neighbourhoods, site
+from placard.operators.similar_sets import similar_sets
 from tests.support import brute_force
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import frame, session_settings
@@ -131,3 +132,12 @@ def test_neighbourhoods_count_exactly_with_far_fewer_rows_than_pairs(spark):
     totals = contacts.groupBy("seeker.latitude", "seeker.longitude").sum("weight")
     assert_rows(totals, [(*at, sum(map(weights.get, others))) for at, others in near.items()])
     assert contacts.count() < sum(map(len, near.values())) / 2
+
+
+@pytest.mark.parametrize("max_task_sets", [50, 10_000])
+def test_similar_sets_find_planted_twins(spark, max_task_sets):
+    rng = random.Random(6)
+    originals = [rng.sample(range(100), 12) for _ in range(150)]
+    sets = [(2 * number + twin, items[twin:]) for number, items in enumerate(originals) for twin in (0, 1)]
+    found = similar_sets(frame(spark, sets, "name int, items array<int>"), orderings=12, max_task_sets=max_task_sets)
+    assert_rows(found, [(name, name ^ 1, 11 / 12) for name, _ in sets])
