@@ -15,7 +15,7 @@ from placard.catalog import all_queries
 from placard.dashboard.stored import Dashboard
 from placard.grades.store import LATEST_GRADE, store_latest_grade, store_summary
 from placard.grades.summaries import SUMMARIES
-from placard.ingest.load import INSPECTIONS
+from placard.ingest.load import BAD_RECORDS, INSPECTIONS
 from placard.ingest.queries import read_feeds
 from placard.ingest.records import CSV_DIALECT
 from placard.plans.daily import daily_refresh
@@ -92,6 +92,14 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(_call(panel, [], options.set), options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in map(warehouse.table, (INSPECTIONS, BAD_RECORDS, LATEST_GRADE, *SUMMARIES)):
+        if table.exists():
+            table.read().createOrReplaceTempView(table.name)
+    _deliver(spark.sql(options.question, args=dict(options.set)), options)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(_call(all_queries()[options.query], [spark, options.tables], options.set), options)
 
@@ -127,6 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     view.set_defaults(action=_view)
     view.add_argument("panel", choices=[name for name in vars(Dashboard) if not name.startswith("_")])
 
+    sql = commands.add_parser("sql", parents=[stored, result], help="query the tables of the daily job by name")
+    sql.set_defaults(action=_sql)
+    sql.add_argument("question", help="Spark SQL, in which :NAME stands for a value given with --set")
+
     run = commands.add_parser("run", parents=[result], help="run a ready-made query")
     run.set_defaults(action=_run)
     run.add_argument("query", choices=all_queries(), metavar="QUERY")

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.text import address_key, phone_number
-from placard.locations.names import most_used_name, with_clean_name
+from placard.locations.names import most_used, with_clean_name
 from placard.operators.components import with_component
-from placard.operators.edit_distance import with_deletions
+from placard.operators.edit_distance import short_form, with_deletions
 from placard.operators.joins import join_on
 from placard.operators.ranking import count_by
 from placard.sources.scratch import materialize
@@ -59,32 +59,46 @@ def _copy_rates(shares: DataFrame) -> Column:
     return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit(rates))[F.col("field")]
 
 
-def _candidates(names: DataFrame, shares: DataFrame) -> DataFrame:
-    """Pairs of a ``variant`` and a ``main`` name, with the kind of their ``resemblance``.
+def _block_members(names: DataFrame, shares: DataFrame) -> DataFrame:
+    """The blocks, as ``field`` and ``key``, in which each name meets others.
 
-    Names meet in blocks: by spelling less one letter, by their rarest word, by phone and by address. Each
-    is paired only with the most used name of its block, so a block costs no more than its size.
+    There are blocks by spelling less one letter, by a name's rarest word, by phone and by address.
     """
-    words = names.withColumn("word", F.explode(F.array_distinct(F.split("clean_name", " "))))
-    words = join_on(words, count_by(words, "word"), ["word"])
-    by_word = words.groupBy(*names.columns).agg(F.lit("word"), F.min(F.struct("count", "word"))["word"])
-    letters = names.withColumn("letters", F.replace("clean_name", F.lit(" ")))
-    by_spelling = with_deletions(letters, "letters").select(*names.columns, F.lit("spelling").alias("field"), "key")
+    member = ["name_id", "location_count"]
+    letters = names.select(*member, F.replace("clean_name", F.lit(" ")).alias("letters"))
+    by_spelling = with_deletions(letters, "letters").select(*member, F.lit("spelling").alias("field"), "key")
+
+    words = names.select(*member, F.explode(F.array_distinct(F.split("clean_name", " "))).alias("word"))
+    rarest = F.min(F.struct("count", "word"))["word"]
+    by_word = join_on(words, count_by(words, "word"), ["word"]).groupBy(*member).agg(F.lit("word"), rarest)
+
     contacts = shares.where(F.col("field") != "cuisine")
-    by_contact = join_on(contacts, names, ["clean_name"]).select(*names.columns, "field", "value")
-    members = materialize(by_spelling.union(by_word).union(by_contact))
+    by_contact = join_on(contacts, names, ["clean_name"]).select(*member, "field", "value")
+    return materialize(by_spelling.union(by_word).union(by_contact))
+
 
-    blocks = members.groupBy("field", "key").agg(most_used_name().alias("main"), F.count("*").alias("size"))
+def _candidates(names: DataFrame, shares: DataFrame) -> DataFrame:
+    """Pairs of a ``variant`` and a ``main`` name, with the kind of their ``resemblance``.
+
+    A variant is by definition the lesser spelling, so each name is held against the most used one of each of
+    its blocks. A block therefore costs no more than its size.
+    """
+    names = names.withColumn("name_id", short_form(F.col("clean_name")))
+    members = _block_members(names, shares)
+    blocks = members.groupBy("field", "key").agg(most_used("name_id").alias("main_id"), F.count("*").alias("size"))
     pairs = (
         join_on(members, blocks.where(F.col("size") > 1), ["field", "key"])
-        .where(F.col("clean_name") != F.col("main"))
-        .groupBy(F.col("clean_name").alias("variant"), "main")
+        .where(F.col("name_id") != F.col("main_id"))
+        .groupBy(F.col("name_id").alias("variant_id"), "main_id")
         .agg(F.bool_or(F.col("field") == "word").alias("shares_word"))
     )
+    for role in ("variant", "main"):
+        pairs = join_on(pairs, names.select("name_id", "clean_name").toDF(f"{role}_id", role), [f"{role}_id"])
+
     edits = F.levenshtein("variant", "main", _MAX_EDITS)
     is_respelling = (edits > 0) & (edits * _LETTERS_PER_EDIT <= F.length("main"))
     resemblance = F.when(is_respelling, F.format_string("%d edits", edits)).when(F.col("shares_word"), "word")
-    return pairs.select("variant", "main", resemblance.alias("resemblance")).dropna()
+    return materialize(pairs.select("variant", "main", resemblance.alias("resemblance")).dropna())
 
 
 def _with_evidence(candidates: DataFrame, shares: DataFrame) -> DataFrame:
@@ -140,8 +154,7 @@ def brand_resolution(directory: DataFrame, stop_words: DataFrame, min_probabilit
     named = locations.where(F.isnotnull("clean_name")).groupBy("clean_name")
     names = materialize(named.agg(F.count("*").alias("location_count"), F.min("camis").alias("first_camis")))
     shares = _value_shares(locations)
-    candidates = materialize(_candidates(names.drop("first_camis"), shares))
-    candidates = materialize(_with_evidence(candidates, shares))
+    candidates = materialize(_with_evidence(_candidates(names, shares), shares))
 
     likeliest = F.max(F.struct(_match_probability(candidates).alias("match_probability"), F.col("main").alias("b")))
     links = candidates.groupBy(F.col("variant").alias("a")).agg(likeliest.alias("link")).select("a", "link.*")
@@ -150,7 +163,7 @@ def brand_resolution(directory: DataFrame, stop_words: DataFrame, min_probabilit
     spellings = with_component(names, "clean_name", links)
     brands = spellings.groupBy("component").agg(
         F.min("first_camis").alias("brand_id"),
-        most_used_name().alias("brand_name"),
+        most_used("clean_name").alias("brand_name"),
         F.sum("location_count").alias("brand_locations"),
     )
     branded = join_on(spellings, brands, ["component"]).join(links, F.col("clean_name") == F.col("a"), "left")

@@ -7,7 +7,7 @@ from placard.functions.evaluation import computed_once
 from placard.functions.text import name_words
 from placard.grades.summaries import MIN_CHAIN_LOCATIONS, shared_violations
 from placard.operators.components import with_component
-from placard.operators.edit_distance import one_edit_links
+from placard.operators.edit_distance import one_edit_links, short_form
 from placard.operators.joins import join_on
 from placard.sources.scratch import materialize
 
@@ -58,9 +58,9 @@ def clean_chain_violations(
     return shared_violations(citations, "clean_name", min_locations, total_locations="camis", spellings="dba")
 
 
-def most_used_name() -> Column:
-    """Aggregate: the ``clean_name`` with the greatest ``location_count``; of several, the smallest."""
-    return F.min(F.struct(-F.col("location_count"), "clean_name"))["clean_name"]
+def most_used(name: str) -> Column:
+    """Aggregate: the value of the column ``name`` with the greatest ``location_count``; of several, the smallest."""
+    return F.min(F.struct(-F.col("location_count"), name))[name]
 
 
 def trade_name_clusters(inspections: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -68,9 +68,10 @@ def trade_name_clusters(inspections: DataFrame, stop_words: DataFrame) -> DataFr
     uses = with_clean_name(inspections.select("dba", "camis").distinct(), stop_words).where(F.isnotnull("clean_name"))
     names = materialize(uses.groupBy("clean_name").agg(F.count_distinct("camis").alias("location_count")))
 
-    long_names = names.where(F.length("clean_name") >= MIN_TYPO_LENGTH).select(F.col("clean_name").alias("text"))
-    clustered = with_component(names, "clean_name", one_edit_links(long_names))
+    long_names = names.where(F.length("clean_name") >= MIN_TYPO_LENGTH)
+    links = one_edit_links(long_names.withColumnRenamed("clean_name", "text"))
+    clustered = with_component(names.withColumn("node", short_form(F.col("clean_name"))), "node", links)
     clusters = clustered.groupBy("component").agg(
-        most_used_name().alias("canonical_name"), F.count("*").alias("cluster_size")
+        most_used("clean_name").alias("canonical_name"), F.count("*").alias("cluster_size")
     )
-    return join_on(clustered, clusters, ["component"]).drop("component")
+    return join_on(clustered, clusters, ["component"]).drop("node", "component")

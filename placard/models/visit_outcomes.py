@@ -5,6 +5,7 @@ from that day on is then predicted.
 """
 
 import datetime as dt
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -18,31 +19,43 @@ from placard.functions.grading import INITIAL, MAX_A_SCORE, REINSPECTION, is_kin
 from placard.sources.scratch import materialize
 from placard.visits.rollup import VISIT_KEY
 
-_CATEGORIES = ["inspection_type", "cuisine_description", "boro", "month"]
+_CATEGORIES = ["inspection_type", "cuisine_description", "boro"]
 _CATEGORY_SLOTS = 512
-# As a feature, a score counts for no more than this, so one mistyped number cannot bend a linear model.
-_MAX_FEATURE_SCORE = 150
-_RIDGE = 0.01
+# A score counts for no more than this, so that one mistyped number cannot bend a linear model.
+_MAX_SCORE = 150
+# Scores are modelled in this unit, which gives all features about the same spread.
+_POINTS_PER_UNIT = 10
+# The ridge penalty is worth this many examples, so it reins in rare cuisines but fades as the data grows.
+_PRIOR_EXAMPLES = 30
 _TRAINING_PASSES = 25
 
 
-def _track_record() -> dict[str, Column]:
-    """Features from a location's scored visits on strictly earlier days; each is 0 if there are none."""
+def _excess() -> Column:
+    """How far a visit's score lies above the most that earns an A, in units; null if it has none."""
+    score = F.when(F.col("score") > _MAX_SCORE, _MAX_SCORE).when(F.col("score") < 0, 0).otherwise(F.col("score"))
+    return (score - MAX_A_SCORE) / _POINTS_PER_UNIT
+
+
+def _features() -> dict[str, Column]:
+    """The time of year, and a location's record on strictly earlier days, which is all 0 if it has none."""
     earlier = Window.partitionBy("camis").orderBy(F.unix_date("visit_day")).rangeBetween(Window.unboundedPreceding, -1)
-    is_scored = F.isnotnull("score")
-    excess = F.when(is_scored, F.greatest(F.least("score", F.lit(_MAX_FEATURE_SCORE)), F.lit(0)) - MAX_A_SCORE)
 
     def cautious_mean(value: Column) -> Column:
         """A mean with one extra observation of 0, so that a single visit says less than many."""
         return F.sum(value).over(earlier) / (F.count(value).over(earlier) + 1)
 
-    last = F.max(F.when(is_scored, F.struct("visit_day", excess.alias("excess"), "critical_count"))).over(earlier)
+    excess = _excess()
+    outcome = F.struct("visit_day", excess.alias("excess"), "critical_count")
+    last = F.max(F.when(F.isnotnull("score"), outcome)).over(earlier)
+    time_of_year = F.month("visit_day") * math.tau / 12
     features = {
+        "spring_lean": F.sin(time_of_year),
+        "winter_lean": F.cos(time_of_year),
         "is_first_visit": F.isnull(last),
         "earlier_visits": F.log1p(F.count("score").over(earlier)),
         "mean_excess": cautious_mean(excess),
         "mean_initial_excess": cautious_mean(F.when(is_kind(INITIAL), excess)),
-        "failure_lean": cautious_mean((excess > 0).cast("int") - 0.5),
+        "failure_lean": cautious_mean(2 * (excess > 0).cast("int") - 1),
         "was_closed": F.bool_or("closed").over(earlier),
         "last_excess": last["excess"],
         "last_critical_count": last["critical_count"],
@@ -53,35 +66,43 @@ def _track_record() -> dict[str, Column]:
 
 def _examples(visits: DataFrame, kind: str, label: Column, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     """The scored visits of one kind, with ``features`` and ``label``: those before ``cutoff``, and the rest."""
-    track_record = _track_record()
-    described = visits.withColumns({**track_record, "month": F.month("visit_day").cast("string")})
-    chosen = described.where(is_kind(kind) & F.isnotnull("score"))
-    examples = materialize(chosen.select("camis", "visit_day", "score", *_CATEGORIES, *track_record))
+    features = _features()
+    chosen = visits.withColumns(features).where(is_kind(kind) & F.isnotnull("score"))
+    examples = materialize(chosen.select("camis", "visit_day", "score", *_CATEGORIES, *features))
 
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*track_record, "categories"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*features, "categories"], outputCol="features")
     examples = assembler.transform(hasher.transform(examples)).withColumn("label", label.cast("double"))
     is_past = F.col("visit_day") < date_literal(cutoff)
     return examples.where(is_past), examples.where(~is_past)
 
 
+def _ridge(examples: int) -> dict:
+    return {"regParam": _PRIOR_EXAMPLES / examples, "standardization": False}
+
+
 def predict_failed_inspection(visits: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each initial inspection from ``cutoff`` on, with the predicted ``probability`` that it misses an A."""
+    """Each initial inspection from ``cutoff`` on, with the predicted ``probability`` that it misses an A.
+
+    With no earlier example to learn from, the probability is one half.
+    """
     failed = F.col("score") > MAX_A_SCORE
     past, coming = _examples(visits, INITIAL, failed, cutoff)
     probability = F.lit(0.5)
-    if not past.isEmpty():
-        model = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_TRAINING_PASSES).fit(past)
-        coming = model.transform(coming)
-        probability = vector_to_array(F.col("probability"))[1]
+    if examples := past.count():
+        model = LogisticRegression(family="binomial", maxIter=_TRAINING_PASSES, **_ridge(examples)).fit(past)
+        coming, probability = model.transform(coming), vector_to_array(F.col("probability"))[1]
     return coming.select(*VISIT_KEY, failed.alias("failed"), probability.alias("probability"))
 
 
 def predict_reinspection_score(visits: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each re-inspection from ``cutoff`` on, with its true and its predicted score."""
-    past, coming = _examples(visits, REINSPECTION, F.col("score"), cutoff)
+    """Each re-inspection from ``cutoff`` on, with its true and its predicted score.
+
+    With no earlier example to learn from, the prediction is 0.
+    """
+    past, coming = _examples(visits, REINSPECTION, _excess(), cutoff)
     predicted = F.lit(0.0)
-    if not past.isEmpty():
-        coming = LinearRegression(solver="normal", regParam=_RIDGE).fit(past).transform(coming)
-        predicted = F.col("prediction")
+    if examples := past.count():
+        model = LinearRegression(solver="normal", **_ridge(examples)).fit(past)
+        coming, predicted = model.transform(coming), MAX_A_SCORE + _POINTS_PER_UNIT * F.col("prediction")
     return coming.select(*VISIT_KEY, "score", predicted.alias("predicted_score"))

@@ -18,30 +18,34 @@ _MIN_SEGMENTS, _MAX_SEGMENTS = 3, 16
 _GROWTH_AND_SHIFT = [[0, -1], [0, 0], [0, 1], [1, 0], [1, 1], [2, 1]]
 
 
-def _short_key(text: Column) -> Column:
-    """The text itself, or its SHA-256 if that is shorter, so that a very long text has keys of bounded size."""
+def short_form(text: Column) -> Column:
+    """The text itself, or its SHA-256 if that is shorter."""
     return F.when(F.length(text) < _SHA256_HEX_LENGTH, text).otherwise(F.sha2(text, 256))
 
 
 def with_deletions(rows: DataFrame, text: str) -> DataFrame:
-    """One row per ``gap`` in ``text``, with the ``key`` of what is left. Gap 0 leaves the text whole."""
+    """One row per ``gap`` in ``text``, with the ``key`` of what is left. Gap 0 leaves the text whole.
+
+    Keys are short forms and the text is dropped, so a long text doesn't cost the square of its length in bytes.
+    """
     gap = F.col("gap")
-    rest = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    return rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumn("key", _short_key(rest))
+    gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return gaps.withColumn("key", short_form(F.concat(F.left(text, gap - 1), F.substr(text, gap + 1)))).drop(text)
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that connect every two distinct values of the column ``text`` one edit apart.
+    """Edges ``a``, ``b`` between the short forms of distinct values of ``text``, connecting all one edit apart.
 
     Texts that are equal but for one place are all one replacement apart, so each is linked to the smallest
     of them only. A text that is what another leaves after a deletion is linked to that smallest one too.
     """
-    deletions = with_deletions(texts, "text").where(F.col("gap") > 0)
-    groups = deletions.groupBy("key", "gap").agg(F.min("text").alias("b"), F.count("*").alias("size"))
+    whole = texts.select("text", short_form(F.col("text")).alias("a"))
+    deletions = with_deletions(whole, "text").where(F.col("gap") > 0)
+    groups = deletions.groupBy("key", "gap").agg(F.min("a").alias("b"), F.count("*").alias("size"))
     # Spark would size the groups by the texts that they are expanded from, and might broadcast them.
     replaced = join_on(deletions, groups.where(F.col("size") > 1).hint("merge"), ["key", "gap"])
-    shortened = groups.join(texts.withColumn("key", _short_key(F.col("text"))), "key")
-    return replaced.select(F.col("text").alias("a"), "b").union(shortened.select("text", "b"))
+    shortened = groups.withColumnRenamed("key", "a").join(whole, "a", "left_semi")
+    return replaced.select("a", "b").union(shortened.select("a", "b"))
 
 
 def _segment_keys(texts: DataFrame, growth: Column, shift: Column) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placard.operators.partitioning import fill_cores
 from placard.quality.profile import column_profile
 from placard.quality.validation import row_validation
 from placard.sources.inputs import input_path, read_inspections
@@ -11,7 +10,7 @@ from placard.sources.warehouse import Warehouse
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the inspection table: gaps, distinct values, longest and commonest text."""
-    return column_profile(fill_cores(read_inspections(spark, data_dir), "camis", "inspection_date"))
+    return column_profile(read_inspections(spark, data_dir))
 
 
 def run_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ def test_a_refresh_with_gaps_says_so_and_still_fills_the_tables(placard, odd_dir
     assert json.loads(capsys.readouterr().out)["loaded_rows"] == len(defined_rows(odd_dir, "daily_ingest"))
     placard("view", "violation_year_trend", "--set", "code=10F", *stored)
     assert "10F" in capsys.readouterr().out
+    placard("sql", "SELECT lower(boro) FROM latest_grade WHERE boro = :boro", "--set", "boro=Corvathe", *stored)
+    assert "corvathe" in capsys.readouterr().out
 
 
 def test_each_analysis_can_run_alone(placard, odd_dir, warehouse):

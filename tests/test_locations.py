@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from placard.locations.brands import brand_resolution
 from placard.locations.directory import location_directory
-from placard.locations.names import with_clean_name
+from placard.locations.duplicates import duplicate_locations
+from placard.locations.names import trade_name_clusters, with_clean_name
 from placard.locations.queries import run_brand_resolution, run_operator_groups, run_trade_name_clusters
 from tests.support import brute_force
 from tests.support.compare import ask, assert_rows, defined_rows, tuples
@@ -125,3 +127,14 @@ def test_every_location_gets_exactly_one_consistent_brand(spark, odd_dir):
         members = [other.camis for other in resolved if other.brand_id == row.brand_id]
         assert (row.brand_id, row.brand_locations) == (min(members), len(members))
         assert row.match_probability is None or 0.5 < row.match_probability <= 1
+
+
+def test_very_long_names_are_compared_in_full(spark, stop_words):
+    stem = "".join(random.Random(0).choices("ABCDEFGH ", k=5000))
+    place = {"building": "1", "street": "MAIN ST", "zipcode": "00101"}
+    endings = {"1": "XGRILL", "2": "XGRILLS", "3": "XSHACK"}
+    rows = frame(spark, [inspection(camis, dba=stem + ending, **place) for camis, ending in endings.items()])
+
+    clusters = trade_name_clusters(rows, stop_words).select(F.right("clean_name", F.lit(2)), "cluster_size")
+    assert_rows(clusters, [("LL", 2), ("LS", 2), ("CK", 1)])
+    assert_rows(duplicate_locations(location_directory(rows), stop_words).drop("name_a", "name_b"), [("1", "2", 1)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placard.operators.components import connected_components
-from placard.operators.edit_distance import one_edit_links, two_edit_pairs
+from placard.operators.edit_distance import one_edit_links, short_form, two_edit_pairs
 from placard.operators.itemsets import frequent_sets
 from placard.operators.joins import join_on
 from placard.operators.numbering import number_rows
@@ -67,7 +67,9 @@ def mistyped_texts(rng, count):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     texts = mistyped_texts(random.Random(1), 240)[::2]
     true_links = [pair for pair in combinations(texts, 2) if brute_force.edit_distance(*pair) == 1]
-    links = tuples(one_edit_links(frame(spark, zip(texts), "text string")))
+    rows = frame(spark, zip(texts), "text string")
+    in_full = dict(tuples(rows.select(short_form(F.col("text")), "text")))
+    links = [(in_full[a], in_full[b]) for a, b in tuples(one_edit_links(rows))]
     assert all(brute_force.edit_distance(*link) <= 1 for link in links)
     assert brute_force.components(texts, links) == brute_force.components(texts, true_links)
 
