@@ -1,6 +1,7 @@
 """Reading the input tables from a folder that holds each as ``NAME.parquet``, a file or a directory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from placard.schema import TABLE_SCHEMAS
 
@@ -20,9 +21,14 @@ def read_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "inspections")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files of any age. By default Spark skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """An input table as a stream of its Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a glob, which lets the stream take a single file as well as a directory.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 

@@ -1,5 +1,6 @@
 """However rows are ordered, batched or interrupted, each stream must end up with its SQL definition's rows."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -34,8 +35,9 @@ class Inbox:
         self._files.mkdir()
 
     def deliver(self, rows):
-        name = f"part-{len(list(self._files.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[self._table]), self._files / name)
+        path = self._files / f"part-{len(list(self._files.iterdir()))}.parquet"
+        pq.write_table(arrow_table(rows, TABLE_SCHEMAS[self._table]), path)
+        return path
 
     def start(self, **options):
         stream = stream_input(self._warehouse.spark, str(self._folder), self._table, files_per_batch=1)
@@ -112,3 +114,12 @@ def test_pages_are_loaded_from_the_landing_folders_as_they_arrive(spark, landing
         landing.store(files_frame(spark, {path: page(inspection())}))
         pages.stream_page_ingest(landing.arriving_pages(), warehouse).awaitTermination()
     assert_rows(warehouse.read(pages.PAGE_RECORDS).select("file_path"), zip(paths))
+
+
+def test_a_file_written_long_ago_is_not_dropped(warehouse, tmp_path):
+    inbox = Inbox(warehouse, tmp_path, "inspections", grades.stream_latest_grade)
+    inbox.deliver([inspection("1")])
+    inbox.catch_up()
+    os.utime(inbox.deliver([inspection("2")]), (1e9, 1e9))
+    inbox.catch_up()
+    assert_rows(grades.live_grades(warehouse).read().select("camis"), [("1",), ("2",)])
