@@ -20,10 +20,10 @@ from placard.ingest.queries import read_feeds
 from placard.ingest.records import CSV_DIALECT
 from placard.plans.daily import daily_refresh
 from placard.plans.refresh import analysis_refresh
-from placard.session import build_session
+from placard.runtime.scratch import release_scratch
+from placard.runtime.session import build_session
 from placard.sources.feeds import Feeds, LiveFeeds
 from placard.sources.landing import LandingArea
-from placard.sources.scratch import release_scratch
 from placard.sources.warehouse import Warehouse
 
 
@@ -149,8 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        lines = [f"{name:30} {inspect.getdoc(query).splitlines()[0]}\n" for name, query in all_queries().items()]
+        print("".join(lines), end="")
         return
 
     logging.basicConfig()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placard.dashboard import views
 from placard.grades import summaries
 from placard.grades.queries import read_latest_grade
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def run_map_markers(

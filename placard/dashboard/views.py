@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from placard.functions.display import grade_color, marker_tooltip, percent_label
 from placard.functions.geo import coordinate
 from placard.grades.summaries import TOP_K
+from placard.operators.counts import share_within, top_k_with_ties
 from placard.operators.partitioning import one_row
-from placard.operators.ranking import share_within, top_k_with_ties
 
 ALL = "All"
 

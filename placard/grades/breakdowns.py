@@ -4,21 +4,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.grades.summaries import with_season
-from placard.operators.ranking import count_by, rank_within, total_within
+from placard.operators.counts import count_by, rank_within, total_within
 
-CUBE_DIMENSIONS = ("boro", "cuisine_description", "season", "violation_code")
+_SETTING = ("boro", "cuisine_description", "season")
+CUBE_DIMENSIONS = (*_SETTING, "violation_code")
+
+
+def _finest_cells(latest: DataFrame) -> DataFrame:
+    """Counts per combination of all four dimensions, from which every subtotal can be added up.
+
+    Nearly all locations have one borough, cuisine and season, so they lie in one cell per code and can be
+    counted here: under each of their codes, and once more under their first code alone. Only a location
+    whose rows disagree keeps its id, as ``divided``, to be counted distinctly later.
+    """
+    in_order = Window.partitionBy("camis").orderBy(*CUBE_DIMENSIONS)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    setting = F.struct(*_SETTING)
+    tallies = count_by(with_season(latest), "camis", *CUBE_DIMENSIONS).withColumns(
+        {
+            "is_first": F.row_number().over(in_order) == 1,
+            "divided": F.when(F.first(setting).over(throughout) != F.last(setting).over(throughout), F.col("camis")),
+        }
+    )
+    return tallies.groupBy("divided", *CUBE_DIMENSIONS).agg(
+        F.sum("count").alias("count"),
+        F.count_if(F.isnull("divided")).alias("with_this_code"),
+        F.count_if(F.isnull("divided") & F.col("is_first")).alias("with_any_code"),
+    )
 
 
 def violation_cube(latest: DataFrame) -> DataFrame:
     """Rows and distinct locations for every mix of borough, cuisine, season and code, with all subtotals.
 
     ``rolled_up`` tells a subtotal's nulls from real ones. It adds 8 for the borough, 4 for the cuisine,
-    2 for the season and 1 for the code when that column is summed over.
+    2 for the season and 1 for the code when that column is summed over. A distinct count straight over the
+    cube would shuffle every row sixteen times.
     """
-    cells = with_season(latest).cube(*CUBE_DIMENSIONS).agg(
+    over_all_codes = F.grouping("violation_code") == 1
+    undivided = F.when(over_all_codes, F.sum("with_any_code")).otherwise(F.sum("with_this_code"))
+    subtotals = _finest_cells(latest).cube(*CUBE_DIMENSIONS)
+    cells = subtotals.agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("count"),
-        F.count_distinct("camis").alias("location_count"),
+        F.sum("count").alias("count"),
+        (undivided + F.count_distinct("divided")).alias("location_count"),
     )
     return cells.select("rolled_up", *CUBE_DIMENSIONS, "count", "location_count")
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from placard.functions.grading import is_critical
 from placard.grades.latest import location_grades
 from placard.grades.summaries import MIN_CHAIN_LOCATIONS
+from placard.operators.counts import count_by, each_and_total, total_within
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by, each_and_total, total_within
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def chain_scorecard(latest: DataFrame, min_locations: int = MIN_CHAIN_LOCATIONS) -> DataFrame:
@@ -25,6 +25,7 @@ def chain_scorecard(latest: DataFrame, min_locations: int = MIN_CHAIN_LOCATIONS)
             F.bool_or(is_critical()).alias("has_critical"),
         )
     )
+    # Flipping the bits reverses the order of the scores, as a minus would, but cannot overflow.
     worst_first = F.when(F.col("score").isNotNull(), F.struct(F.bitwise_not("score"), "camis"))
     chains = branches.groupBy("dba").agg(
         F.count("*").alias("locations"),

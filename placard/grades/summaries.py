@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.functions.dates import season_of
-from placard.operators.ranking import count_by, rank_within, top_k_with_ties
+from placard.operators.counts import count_by, rank_within, top_k_with_ties
 
 TOP_K = 5
 MIN_CHAIN_LOCATIONS = 2

@@ -11,8 +11,8 @@ from placard.functions.grading import PENDING_GRADES, best_posted_grade, is_grad
 from placard.grades.latest import latest_grade, location_grades
 from placard.grades.summaries import TOP_K
 from placard.history.timeline import Timeline
-from placard.operators.ranking import count_by, rank_within, top_k_with_ties
-from placard.sources.scratch import materialize
+from placard.operators.counts import count_by, rank_within, top_k_with_ties
+from placard.runtime.scratch import materialize
 from placard.sources.snapshots import read_snapshots, snapshot_dates, snapshot_on, snapshots_after, write_snapshots
 from placard.sources.warehouse import KeyedTable, Warehouse
 from placard.visits.rollup import VISIT_KEY, visit_rows

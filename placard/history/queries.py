@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from placard.history import citations, grades, locations
 from placard.history.archive import describe_snapshots
 from placard.history.timeline import Timeline
+from placard.runtime.scratch import scratch_path
 from placard.sources.inputs import read_input
-from placard.sources.scratch import scratch_path
 from placard.sources.snapshots import ACTIVE, BACKUP, read_snapshots, snapshot_scan, write_snapshots
 from placard.sources.warehouse import Warehouse
 

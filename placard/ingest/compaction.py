@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.ingest.records import QUARANTINE_COLUMNS, is_good, parse_records
+from placard.runtime.scratch import materialize
 from placard.schema import SNAPSHOT_SCHEMA
-from placard.sources.scratch import materialize
 from placard.sources.snapshots import ACTIVE, BACKUP, read_snapshots, write_snapshots
 from placard.sources.warehouse import Warehouse
 
@@ -42,7 +42,8 @@ def backup_compaction(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     bad = records.where(~is_good()).select("snapshot_date", *QUARANTINE_COLUMNS)
     set_aside = warehouse.table(SNAPSHOT_BAD_RECORDS).replace(bad).read()
 
-    stored = read_snapshots(warehouse.spark, warehouse.path(SNAPSHOTS)).groupBy("snapshot_date").agg(
+    snapshots = read_snapshots(warehouse.spark, warehouse.path(SNAPSHOTS))
+    stored = snapshots.groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("camis").alias("location_count"),
         F.max("inspection_date").alias("last_inspection"),

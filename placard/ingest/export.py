@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from placard.ingest.records import CSV_DIALECT
 from placard.operators.numbering import number_rows
+from placard.runtime.shared_path import SharedPath
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import PAGE_SIZE
 from placard.sources.files import list_files, list_folders, move_files
 from placard.sources.landing import page_file_name
-from placard.sources.shared_path import SharedPath
 
 
 def in_total_order(inspections: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from placard.ingest import audits, compaction, download, export, load, reconcile
 from placard.operators.partitioning import fill_cores
+from placard.runtime.scratch import scratch_path
 from placard.sources.feeds import PAGE_SIZE, RecordedFeeds
 from placard.sources.inputs import read_input, read_inspections
 from placard.sources.landing import LandingArea
-from placard.sources.scratch import scratch_path
 from placard.sources.warehouse import Warehouse
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from placard.ingest.download import page_requests, served_pages, source_runs
 from placard.ingest.records import is_good, parse_records
 from placard.operators.joins import join_on
+from placard.runtime.scratch import materialize
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import RUN_KEY, Feeds
-from placard.sources.scratch import materialize
 from placard.sources.warehouse import KeyedTable, Warehouse
 
 FEED_INSPECTIONS = "feed_inspections"
@@ -79,11 +79,12 @@ def strict_reload(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
 
 def feed_load_status(warehouse: Warehouse) -> DataFrame:
     """Where each feed stands after ``strict_reload``: the date and size of its load, and its failed runs."""
-    runs = _run_log(warehouse).read().groupBy("feed_id").agg(
+    outcomes, rows = _run_log(warehouse).read(), warehouse.read(FEED_INSPECTIONS)
+    runs = outcomes.groupBy("feed_id").agg(
         F.max(F.when(F.col("failure").isNull(), F.col("scrape_date"))).alias("loaded_date"),
         F.count("failure").alias("failed_runs"),
     )
-    loads = warehouse.read(FEED_INSPECTIONS).groupBy("feed_id").agg(
+    loads = rows.groupBy("feed_id").agg(
         F.count("*").alias("row_count"), F.count_distinct("camis").alias("location_count")
     )
     status = runs.join(loads, "feed_id", "left").fillna(0, ["row_count", "location_count"])

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from placard.functions.text import address_key, phone_number
 from placard.locations.names import most_used, with_clean_name
 from placard.operators.components import with_component
+from placard.operators.counts import count_by
 from placard.operators.edit_distance import short_form, with_deletions
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 _FIELDS = ("cuisine", "phone", "address")
 _MAX_EDITS = 3

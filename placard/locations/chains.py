@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placard.functions.text import phone_number
 from placard.operators.components import with_component
+from placard.operators.counts import count_by
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def chain_cuisine_mismatch(directory: DataFrame) -> DataFrame:

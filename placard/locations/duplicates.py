@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from placard.functions.text import address_key
 from placard.locations.names import with_clean_name
+from placard.operators.counts import count_by
 from placard.operators.edit_distance import two_edit_pairs
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 _SALTS = 32
 

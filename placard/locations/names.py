@@ -9,7 +9,7 @@ from placard.grades.summaries import MIN_CHAIN_LOCATIONS, shared_violations
 from placard.operators.components import with_component
 from placard.operators.edit_distance import one_edit_links, short_form
 from placard.operators.joins import join_on
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 MAX_INLINE_STOP_WORDS = 1_000
 # In a shorter name, one different letter makes another name more often than a typing error.

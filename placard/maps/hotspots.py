@@ -7,7 +7,7 @@ from placard.functions.grading import LOW_GRADES
 from placard.operators.components import with_component
 from placard.operators.joins import join_on
 from placard.operators.proximity import neighbourhoods, patch_of, site
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def low_grade_hotspots(places: DataFrame, radius_m: float = 200.0, min_points: int = 4) -> DataFrame:

@@ -10,7 +10,7 @@ from placard.functions.grading import LOW_GRADES
 from placard.grades.latest import location_grades
 from placard.locations.directory import location_directory
 from placard.operators.proximity import nearest_targets, site
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def graded_places(inspections: DataFrame) -> DataFrame:

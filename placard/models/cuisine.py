@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.functions.text import name_words
+from placard.operators.counts import count_by, total_within
 from placard.operators.joins import join_on
-from placard.operators.ranking import count_by, total_within
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 # Every name is given this word too, so a name without any known word gets the commonest cuisine.
 _ANY_NAME = ""

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.dates import date_literal
-from placard.operators.ranking import count_by
-from placard.sources.scratch import materialize
+from placard.operators.counts import count_by
+from placard.runtime.scratch import materialize
 
 _YEAR = 12
 # How many citations a code needs before its own growth, or its own seasons, weigh as much as the overall ones.

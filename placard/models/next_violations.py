@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from placard.functions.dates import date_literal
 from placard.functions.grading import code_family
+from placard.operators.counts import as_map, count_by, total_within
 from placard.operators.joins import join_on
-from placard.operators.ranking import as_map, count_by, total_within
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 # How many citations of its own a location needs before they weigh as much as the overall shares.
 _FAMILY_PRIOR = 10

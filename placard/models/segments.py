@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.grading import code_family
-from placard.operators.ranking import as_map, count_by
-from placard.sources.scratch import materialize
+from placard.operators.counts import as_map, count_by
+from placard.runtime.scratch import materialize
 
 
 def violation_profile_segments(citations: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:

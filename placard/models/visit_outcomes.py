@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placard.functions.dates import date_literal
 from placard.functions.grading import INITIAL, MAX_A_SCORE, REINSPECTION, is_kind
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 from placard.visits.rollup import VISIT_KEY
 
 _CATEGORIES = ["inspection_type", "cuisine_description", "boro"]

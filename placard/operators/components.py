@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.operators.joins import join_on
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 MAX_TASK_EDGES = 100_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.operators.joins import join_on
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placard.functions.geo import EARTH_RADIUS_M, cartesian_m, great_circle_m
 from placard.operators.joins import join_on
 from placard.operators.partitioning import spread
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 MAX_CUBE_TARGETS = 128
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.operators.partitioning import spread
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 MAX_TASK_SETS = 200_000
 

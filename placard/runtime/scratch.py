@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placard.sources.shared_path import SharedPath
+from placard.runtime.shared_path import SharedPath
 
 # This process keeps all its working files under one folder of its own making.
 _RUN_FOLDER = f"placard-{uuid.uuid4().hex}"

@@ -1,6 +1,6 @@
 """The Spark settings that the jobs are tuned for.
 
-Results never depend on these settings, and no job changes the session that it is given.
+Results never depend on these settings, and no job changes those of the session that it is given.
 """
 
 from collections.abc import Mapping
@@ -28,6 +28,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
+    """Start a session with the recommended settings and then ``settings``. ``master`` defaults to Spark's."""
     builder = SparkSession.builder.appName("placard").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

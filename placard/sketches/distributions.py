@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placard.operators.ranking import count_by
-from placard.sources.scratch import materialize
+from placard.operators.counts import count_by
+from placard.runtime.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _BUCKETS_PER_FREQUENT_PAIR = 16

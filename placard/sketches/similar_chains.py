@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placard.operators.joins import join_on
 from placard.operators.similar_sets import similar_sets
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def chain_patterns(inspections: DataFrame, min_codes: int = 5) -> DataFrame:

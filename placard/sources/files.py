@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placard.operators.partitioning import one_row, spread
-from placard.sources.scratch import materialize
-from placard.sources.shared_path import SharedPath
+from placard.runtime.scratch import materialize
+from placard.runtime.shared_path import SharedPath
 
 # The helpers below travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placard.operators.joins import join_on
-from placard.sources.scratch import scratch_path
-from placard.sources.shared_path import SharedPath
+from placard.runtime.scratch import scratch_path
+from placard.runtime.shared_path import SharedPath
 
 Progress = int | str | None
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placard.functions.grading import INITIAL, REINSPECTION
-from placard.sources.scratch import staged
+from placard.runtime.scratch import staged
 from placard.sources.warehouse import KeyedTable, Table, Warehouse
 from placard.streaming.runner import awaits_batch, start_stream
 from placard.visits.rollup import visit_rows

@@ -8,8 +8,8 @@ from placard.functions.dates import inspection_day
 from placard.functions.grading import is_graded
 from placard.grades.latest import filter_gradable, gradable_days, newest_graded_day
 from placard.grades.summaries import TOP_K
-from placard.operators.ranking import rank_within, top_k_with_ties
-from placard.sources.scratch import staged
+from placard.operators.counts import rank_within, top_k_with_ties
+from placard.runtime.scratch import staged
 from placard.sources.warehouse import KeyedTable, Table, Warehouse
 from placard.streaming.runner import awaits_batch, start_stream
 

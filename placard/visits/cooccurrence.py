@@ -6,9 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placard.operators.counts import count_by, each_and_total
 from placard.operators.itemsets import frequent_sets
-from placard.operators.ranking import count_by, each_and_total
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def _code_baskets(visits: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.grades.latest import filter_graded, gradable_days
-from placard.operators.ranking import count_by, share_within
-from placard.sources.scratch import materialize
+from placard.operators.counts import count_by, share_within
+from placard.runtime.scratch import materialize
 
 
 def _graded_days(inspections: DataFrame) -> DataFrame:

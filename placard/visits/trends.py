@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.functions.dates import season_of
+from placard.operators.counts import as_map, count_by, each_and_total, total_within
 from placard.operators.joins import join_on
-from placard.operators.ranking import as_map, count_by, each_and_total, total_within
-from placard.sources.scratch import materialize
+from placard.runtime.scratch import materialize
 
 
 def _visit_counts(visits: DataFrame, *keys: str | Column) -> tuple[DataFrame, DataFrame]:

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from placard.session import build_session
+from placard.runtime.scratch import release_scratch
+from placard.runtime.session import build_session
 from placard.sources.landing import LandingArea
-from placard.sources.scratch import release_scratch
 from placard.sources.warehouse import Warehouse
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placard.runtime.shared_path import SharedPath
 from placard.schema import TABLE_SCHEMAS
 from placard.sources.inputs import stream_input
-from placard.sources.shared_path import SharedPath
 from placard.streaming import citations, followups, grades, pages
 from tests.support.compare import ask, assert_rows, defined_rows
 from tests.support.odd_tables import odd_tables

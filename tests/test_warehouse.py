@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from placard.sources.scratch import materialize, scratch_path, staged
+from placard.runtime.scratch import materialize, scratch_path, staged
 from placard.sources.warehouse import KeyedTable, Warehouse
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
