@@ -13,7 +13,8 @@ from placard.runtime.scratch import materialize
 def violation_profile_segments(citations: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each cited location's k-means ``segment``, and the ``distance`` of its profile from the segment's mean.
 
-    A profile is the share of the location's citations in each family of codes.
+    A profile is the share of the location's citations in each family of codes. K-means starts from a sample,
+    so the segments can come out differently when the same data is partitioned differently.
     """
     by_family = count_by(citations, "camis", code_family(F.col("violation_code")).alias("family")).groupBy("camis")
     counted = materialize(by_family.agg(F.sum("count").alias("citations"), as_map("family").alias("counts")))

@@ -35,15 +35,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` now, store them in the shared working folder and read them back.
 
     This cuts the lineage of loops and spares a result with several readers from being computed again.
     Unlike a checkpoint, a written table tells Spark its true size, which decides later joins, and lets
-    each reader skip the columns that it doesn't need.
+    each reader skip the columns that it doesn't need. For rows of many megabytes, set ``rows_per_file``:
+    Parquet is written and read hundreds of rows at a time, whatever their size.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

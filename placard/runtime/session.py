@@ -1,6 +1,6 @@
 """The Spark settings that the jobs are tuned for.
 
-Results never depend on these settings, and no job changes those of the session that it is given.
+No job needs these settings to be correct, and none changes those of the session that it is given.
 """
 
 from collections.abc import Mapping

@@ -14,7 +14,7 @@ BACKUP = "backup"
 
 
 def write_snapshots(rows: DataFrame, root: str) -> None:
-    """Store rows under their ``snapshot_date``. Those dates are replaced; all others stay untouched."""
+    """Store rows under their ``snapshot_date``. The dates that have rows are replaced, and no other is touched."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(str(root))
 

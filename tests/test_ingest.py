@@ -210,3 +210,10 @@ def test_exported_pages_hold_every_row_once_and_in_order(spark, odd_dir, tmp_pat
 def test_a_single_page_by_offset_and_limit(spark, offset, expected):
     ordered = in_total_order(frame(spark, [inspection(camis) for camis in ["2", "1", None, "10", "1"]]))
     assert tuples(ordered_page(ordered, offset, limit=3).select("camis")) == [(camis,) for camis in expected]
+
+
+def test_exported_pages_load_back_as_the_same_table(spark, sample_dir, landing, warehouse):
+    inspections = read_inspections(spark, sample_dir)
+    paged_export(inspections, f"{landing.root}/feed_1/active/2024/10/1", page_size=10_000)
+    assert csv_load(landing, warehouse).bad_records == 0
+    assert_rows(warehouse.read(INSPECTIONS), inspections.replace("", None))
