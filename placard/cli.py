@@ -161,4 +161,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except FileNotFoundError as missing:
             raise SystemExit(str(missing)) from missing
         finally:
-            release_scratch(spark)
+            release_scratch()

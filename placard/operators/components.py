@@ -6,16 +6,11 @@ a constant share of the nodes on average, so even a long path takes a logarithmi
 graph only ever shrinks. A hub's edges meet in a partial aggregate and in joins that can be split.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.operators.joins import join_on
-from placard.runtime.scratch import materialize
-
-MAX_TASK_EDGES = 100_000
+from placard.runtime.scratch import discard, materialize
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -24,11 +19,13 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
-    return materialize(ends.groupBy("node").agg(F.min("lot")["node"].alias("leader")))
+    lot_a, lot_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(lot_a < lot_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
+        F.least(lot_a, lot_b).alias("lot"),
+    )
+    return materialize(ends.groupBy("node").agg(F.min_by("winner", "lot").alias("leader")))
 
 
 def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -37,44 +34,26 @@ def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _without_repeats(edges)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph whose edges have been counted and found few, by union-find in one task."""
-
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                smaller, larger = sorted((root(a), root(b)))
-                parent[larger] = smaller
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, component string")
-
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """The ``component`` of each ``node`` that has a neighbour, given edges as the text columns ``a`` and ``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that has a neighbour, given edges as the columns ``a`` and ``b``.
 
-    A component is named after one of its nodes. The graph is contracted until at most ``max_task_edges``
-    edges are left, because further passes over so few would be all overhead.
+    A component is named after one of its nodes. The graph is contracted until no edge is left, and the names
+    are then handed back through the passes, from the smallest graph to the largest.
     """
     edges = _without_repeats(edges)
     passes: list[DataFrame] = []
-    while edges.count() > max_task_edges:
+    while not passes or not edges.isEmpty():
         passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = _merge_into_leaders(edges, passes[-1])
+        contracted = _merge_into_leaders(edges, passes[-1])
+        discard(edges)
+        edges = contracted
 
-    labels = materialize(_finish(edges))
-    for leaders in reversed(passes):
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
         joined = join_on(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(joined.select("node", F.coalesce("component", "leader").alias("component")))
+        labels = joined.select("node", F.coalesce("component", "leader"))
+    labels = materialize(labels.toDF("node", "component"))
+    discard(edges, *passes)
     return labels
 
 

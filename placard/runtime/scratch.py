@@ -1,38 +1,61 @@
 """Working storage that outlives the loss of any executor.
 
-Everything lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything lies in the shared folder that the cluster names in ``spark.checkpoint.dir``. Where that is unset, the
+session's warehouse folder serves, which is shared too. A session on one machine can name another folder in the
+environment variable ``PLACARD_LOCAL_SCRATCH``.
 """
 
-import tempfile
+import atexit
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache
+from contextlib import contextmanager, suppress
+from threading import Lock
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from placard.runtime.shared_path import SharedPath
 
+LOCAL_SCRATCH_VARIABLE = "PLACARD_LOCAL_SCRATCH"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # This process keeps all its working files under one folder of its own making.
 _RUN_FOLDER = f"placard-{uuid.uuid4().hex}"
+_run_folders: dict[str, SharedPath] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleanup_lock = Lock()
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="placard-")
-
-
-def _run_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder under which the session's working files go."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return f"{(shared or _single_machine_folder()).rstrip('/')}/{_RUN_FOLDER}"
+    local = os.environ.get(LOCAL_SCRATCH_VARIABLE) if context.master.partition("[")[0] == "local" else None
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or local
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared working folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared working folder. What is put there is removed when the process ends."""
+    folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    if folder not in _run_folders:
+        _run_folders[folder] = SharedPath(spark, folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    with _cleanup_lock:
+        was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _cleanup_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
@@ -43,9 +66,19 @@ def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     each reader skip the columns that it doesn't need. For rows of many megabytes, set ``rows_per_file``:
     Parquet is written and read hundreds of rows at a time, whatever their size.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    with _shuffle_files_released(spark):
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        SharedPath(table.sparkSession, _table_paths.pop(table)).remove_tree()
 
 
 @contextmanager
@@ -59,6 +92,13 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         SharedPath(spark, path).remove_tree()
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the working folder that this process made. Results that still lie there are gone too."""
-    SharedPath(spark, _run_folder(spark)).remove_tree()
+def release_scratch() -> None:
+    """Remove the working folders that this process made. Results that still lie there are gone too."""
+    while _run_folders:
+        _run_folders.popitem()[1].remove_tree()
+
+
+@atexit.register
+def _release_unless_spark_is_gone() -> None:
+    with suppress(Py4JError, ConnectionError):
+        release_scratch()

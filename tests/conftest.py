@@ -12,8 +12,10 @@ from tests.support.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
@@ -21,7 +23,7 @@ def spark():
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    release_scratch(session)
+    release_scratch()
 
 
 @pytest.fixture
@@ -36,6 +38,8 @@ def landing(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -40,15 +40,14 @@ def test_numbering_runs_on_across_ranges_and_through_equal_rows(spark):
     assert_rows(numbered, expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 40, 10_000])
-def test_components_agree_with_flood_fill(spark, max_task_edges):
+def test_components_agree_with_flood_fill(spark):
     rng = random.Random(0)
     path = [(f"p{step}", f"p{step + 1}") for step in range(60)]
     hub = [("hub", f"h{spoke}") for spoke in range(60)]
     scattered = [(f"s{rng.randrange(90)}", f"s{rng.randrange(90)}") for _ in range(50)]
     edges = path + hub + scattered + [("", "𝒳"), ("𝒳", ""), ("loop", "loop")]
 
-    labels = dict(tuples(connected_components(frame(spark, edges, "a string, b string"), max_task_edges)))
+    labels = dict(tuples(connected_components(frame(spark, edges, "a string, b string"))))
     found = {node: {other for other in labels if labels[other] == labels[node]} for node in labels}
     assert found == brute_force.components({node for a, b in edges if a != b for node in (a, b)}, edges)
     assert all(labels[node] in found[node] for node in labels)

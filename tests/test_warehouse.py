@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from placard.runtime.scratch import materialize, scratch_path, staged
+from placard.runtime.scratch import LOCAL_SCRATCH_VARIABLE, discard, materialize, shared_folder, staged
 from placard.sources.warehouse import KeyedTable, Warehouse
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
@@ -76,8 +76,19 @@ def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
-def test_a_cluster_works_in_its_shared_folder_and_nowhere_else():
-    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_path(configured, "x").startswith("hdfs:///shared/placard-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster_session({}), "x")
+def test_a_cluster_works_in_its_shared_folders_and_nowhere_else(monkeypatch):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local/disk")
+    defaults = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_folder(cluster_session(defaults | {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(cluster_session(defaults)) == "hdfs:///warehouse"
+
+
+def test_only_materialized_tables_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(2))
+    files = [Path(uri.removeprefix("file://")) for uri in stored.inputFiles()]
+    discard(stored)
+    assert files and not any(file.exists() for file in files)
+
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(tmp_path / "given")))
