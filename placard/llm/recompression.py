@@ -6,7 +6,8 @@ equal text alike without exchanging a dictionary between rounds.
 
 Near its ends, a substring is parsed differently in different surroundings. So each symbol carries the range of
 words that decided it. A symbol whose range lies inside a window is interior: it arises at the same place in every
-copy of that window. A window's anchor is its longest interior symbol.
+copy of that window. A window's anchor is its longest interior symbol, but a quarter of the window is distinctive
+enough. Of such symbols, the one that the fewest words decided is interior to the most windows, and is preferred.
 """
 
 from collections.abc import Iterator
@@ -86,8 +87,9 @@ def interior_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
 def _block_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     windows = len(words) - window + 1
     symbols = Symbols(*map(np.concatenate, zip(*interior_symbols(words, window))))
-    # The best come last: the longest, then the leftmost. Each window takes the last of those that it contains.
-    symbols = symbols.at(np.argsort((symbols.end - symbols.start) * len(words) - symbols.start))
+    merit = np.minimum(symbols.end - symbols.start, window // 4) * window - (symbols.seen_to - symbols.seen_from)
+    # The best come last, and their places settle all ties. Each window takes the last of those that it contains.
+    symbols = symbols.at(np.argsort((merit * len(words) - symbols.start) * window + symbols.end - symbols.start))
     first = np.maximum(symbols.seen_to - window, 0)
     containing = np.maximum(np.minimum(symbols.seen_from + 1, windows) - first, 0)
     best = np.arange(windows)
