@@ -11,36 +11,18 @@ from placard.operators.edit_distance import one_edit_links, short_form
 from placard.operators.joins import join_on
 from placard.runtime.scratch import materialize
 
-MAX_INLINE_STOP_WORDS = 1_000
 # In a shorter name, one different letter makes another name more often than a typing error.
 MIN_TYPO_LENGTH = 8
 
 
-def _as_name(words: Column) -> Column:
-    return F.nullif(F.array_join(words, " "), F.lit(""))
-
-
-def with_clean_name(rows: DataFrame, stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
+def with_clean_name(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add ``clean_name``: ``dba`` without case, punctuation, branch numbers and stop words, or else null.
 
-    A list of up to ``max_inline`` stop words becomes part of the expression, which needs no shuffle. A
-    longer one is joined to the words of the distinct names.
+    The stop words are a hand-kept list that doesn't grow with the data, so they become part of the expression.
     """
-    listed = [row.word for row in stop_words.limit(max_inline + 1).collect()]
-    words = name_words(F.col("dba"))
-    if len(listed) <= max_inline:
-        kept = F.filter(words, lambda word: ~word.isin(listed))
-        return rows.withColumn("clean_name", computed_once(_as_name(kept)))
-
-    names = (
-        rows.select("dba")
-        .distinct()
-        .select("dba", F.posexplode(words).alias("place", "word"))
-        .transform(join_on, stop_words, ["word"], "left_anti")
-        .groupBy("dba")
-        .agg(_as_name(F.sort_array(F.collect_list(F.struct("place", "word")))["word"]).alias("clean_name"))
-    )
-    return join_on(rows, names, ["dba"], "left")
+    listed = [row.word for row in stop_words.collect()]
+    kept = F.filter(name_words(F.col("dba")), lambda word: ~word.isin(listed))
+    return rows.withColumn("clean_name", computed_once(F.nullif(F.array_join(kept, " "), F.lit(""))))
 
 
 def trade_name_cleanup(inspections: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Predicting how a visit will go from what was known the day before.
 
 Both models are linear and are fitted by Spark's MLlib on all examples before a cut-off day. Every example
-from that day on is then predicted.
+from that day on is then predicted. Scores are taken as they are. Where a mistyped one could bend a model, give a
+``max_score``, beyond which a score counts for no more in features and in training.
 """
 
 import datetime as dt
@@ -21,8 +22,6 @@ from placard.visits.rollup import VISIT_KEY
 
 _CATEGORIES = ["inspection_type", "cuisine_description", "boro"]
 _CATEGORY_SLOTS = 512
-# A score counts for no more than this, so that one mistyped number cannot bend a linear model.
-_MAX_SCORE = 150
 # Scores are modelled in this unit, which gives all features about the same spread.
 _POINTS_PER_UNIT = 10
 # The ridge penalty is worth this many examples, so it reins in rare cuisines but fades as the data grows.
@@ -30,13 +29,13 @@ _PRIOR_EXAMPLES = 30
 _TRAINING_PASSES = 25
 
 
-def _excess() -> Column:
+def _excess(max_score: int | None) -> Column:
     """How far a visit's score lies above the most that earns an A, in units; null if it has none."""
-    score = F.when(F.col("score") > _MAX_SCORE, _MAX_SCORE).when(F.col("score") < 0, 0).otherwise(F.col("score"))
-    return (score - MAX_A_SCORE) / _POINTS_PER_UNIT
+    score = F.when(F.col("score") > max_score, max_score).otherwise(F.col("score"))
+    return (score.cast("double") - MAX_A_SCORE) / _POINTS_PER_UNIT
 
 
-def _features() -> dict[str, Column]:
+def _features(excess: Column) -> dict[str, Column]:
     """The time of year, and a location's record on strictly earlier days, which is all 0 if it has none."""
     earlier = Window.partitionBy("camis").orderBy(F.unix_date("visit_day")).rangeBetween(Window.unboundedPreceding, -1)
 
@@ -44,7 +43,6 @@ def _features() -> dict[str, Column]:
         """A mean with one extra observation of 0, so that a single visit says less than many."""
         return F.sum(value).over(earlier) / (F.count(value).over(earlier) + 1)
 
-    excess = _excess()
     outcome = F.struct("visit_day", excess.alias("excess"), "critical_count")
     last = F.max(F.when(F.isnotnull("score"), outcome)).over(earlier)
     time_of_year = F.month("visit_day") * math.tau / 12
@@ -64,9 +62,11 @@ def _features() -> dict[str, Column]:
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
-def _examples(visits: DataFrame, kind: str, label: Column, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+def _examples(
+    visits: DataFrame, kind: str, label: Column, cutoff: dt.date, max_score: int | None
+) -> tuple[DataFrame, DataFrame]:
     """The scored visits of one kind, with ``features`` and ``label``: those before ``cutoff``, and the rest."""
-    features = _features()
+    features = _features(_excess(max_score))
     chosen = visits.withColumns(features).where(is_kind(kind) & F.isnotnull("score"))
     examples = materialize(chosen.select("camis", "visit_day", "score", *_CATEGORIES, *features))
 
@@ -81,13 +81,13 @@ def _ridge(examples: int) -> dict:
     return {"regParam": _PRIOR_EXAMPLES / examples, "standardization": False}
 
 
-def predict_failed_inspection(visits: DataFrame, cutoff: dt.date) -> DataFrame:
+def predict_failed_inspection(visits: DataFrame, cutoff: dt.date, max_score: int | None = None) -> DataFrame:
     """Each initial inspection from ``cutoff`` on, with the predicted ``probability`` that it misses an A.
 
     With no earlier example to learn from, the probability is one half.
     """
     failed = F.col("score") > MAX_A_SCORE
-    past, coming = _examples(visits, INITIAL, failed, cutoff)
+    past, coming = _examples(visits, INITIAL, failed, cutoff, max_score)
     probability = F.lit(0.5)
     if examples := past.count():
         model = LogisticRegression(family="binomial", maxIter=_TRAINING_PASSES, **_ridge(examples)).fit(past)
@@ -95,12 +95,12 @@ def predict_failed_inspection(visits: DataFrame, cutoff: dt.date) -> DataFrame:
     return coming.select(*VISIT_KEY, failed.alias("failed"), probability.alias("probability"))
 
 
-def predict_reinspection_score(visits: DataFrame, cutoff: dt.date) -> DataFrame:
+def predict_reinspection_score(visits: DataFrame, cutoff: dt.date, max_score: int | None = None) -> DataFrame:
     """Each re-inspection from ``cutoff`` on, with its true and its predicted score.
 
     With no earlier example to learn from, the prediction is 0.
     """
-    past, coming = _examples(visits, REINSPECTION, _excess(), cutoff)
+    past, coming = _examples(visits, REINSPECTION, _excess(max_score), cutoff, max_score)
     predicted = F.lit(0.0)
     if examples := past.count():
         model = LinearRegression(solver="normal", **_ridge(examples)).fit(past)

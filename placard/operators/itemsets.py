@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.operators.joins import join_on
-from placard.runtime.scratch import materialize
+from placard.runtime.scratch import discard, materialize
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -18,7 +18,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest"), "count")
     grown = F.concat("items", F.array("item")).alias("items")
-    found = []
+    found, stored = [], []
     while True:
         candidates = growing.withColumn("item", F.explode("rest")).groupBy("items", "item")
         frequent = materialize(candidates.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
@@ -27,6 +27,7 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
         # A set can take on a further item only if the set that it grew from could take on that item too.
         extensions = frequent.groupBy("items").agg(F.collect_list("item").alias("viable")).where(F.size("viable") > 1)
         if extensions.isEmpty():
+            discard(*stored)
             return reduce(DataFrame.unionByName, found)
         growing = materialize(
             join_on(growing, extensions, ["items"])
@@ -35,3 +36,5 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
             .select(grown, F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), "count")
             .where(F.size("rest") > 0)
         )
+        discard(*stored)
+        stored = [growing]

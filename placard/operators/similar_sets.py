@@ -1,14 +1,11 @@
 """Finding, for each of very many sets, another one that is nearly the most similar."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placard.operators.numbering import consecutive_pairs
 from placard.operators.partitioning import spread
-from placard.runtime.scratch import materialize
-
-MAX_TASK_SETS = 200_000
+from placard.runtime.scratch import discard, materialize
 
 
 def _jaccard(items: Column, others: Column) -> Column:
@@ -25,32 +22,22 @@ def _signature(length: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(length)), min_hash)
 
 
-def similar_sets(
-    sets: DataFrame, orderings: int = 32, signature_length: int = 10, max_task_sets: int = MAX_TASK_SETS
-) -> DataFrame:
+def similar_sets(sets: DataFrame, orderings: int = 32, signature_length: int = 10) -> DataFrame:
     """For each ``name``, a ``similar`` one and the exact Jaccard ``similarity`` of their non-empty ``items``.
 
     Sorting by a MinHash signature puts sets next to each other with a chance that rises steeply with their
     similarity (Bawa, Condie and Ganesan, "LSH Forest", 2005). Each set is compared with its neighbours in
     several such ``orderings`` and keeps the best. There are no buckets that could overflow and no threshold
-    to tune: the denser the data, the longer the part of the signature that neighbours share. An ordering of
-    more than ``max_task_sets`` sets is cut into ranges of about that size.
+    to tune: the denser the data, the longer the part of the signature that neighbours share. A lone set gets no row.
     """
-    sets = materialize(sets.select("name", "items"))
-    signed = (
-        spread(sets, "name")
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumns({"signature": _signature(signature_length), "range_id": F.lit(0)})
-    )
-    ranges = math.ceil(sets.count() / max_task_sets)
-    if ranges > 1:
-        signed = signed.repartitionByRange(ranges * orderings, "ordering", "signature", "name")
-        signed = signed.withColumn("range_id", F.spark_partition_id())
-
-    in_order = Window.partitionBy("ordering", "range_id").orderBy("signature", "name")
-    this = F.struct("name", "items")
-    neighbours = F.array(F.lag(this).over(in_order), F.lead(this).over(in_order))
-    compared = signed.withColumn("neighbours", neighbours).withColumn("other", F.explode("neighbours"))
-    similarity = _jaccard(F.col("items"), F.col("other.items"))
-    best = F.max(F.struct(similarity.alias("similarity"), F.col("other.name").alias("similar")))
-    return compared.groupBy("name").agg(best.alias("best")).select("name", "best.similar", "best.similarity")
+    ordering = F.explode(F.sequence(F.lit(1), F.lit(orderings)))
+    copies = spread(sets.select("name", "items"), "name").withColumn("ordering", ordering)
+    signed = materialize(copies.withColumn("signature", _signature(signature_length)))
+    pairs = consecutive_pairs(signed, order=["signature", "name"], group=["ordering"])
+    discard(signed)
+
+    sides = [("name", "next.name"), ("next.name", "name")]
+    both_ways = F.array(*[F.struct(F.col(own).alias("name"), F.col(other).alias("similar")) for own, other in sides])
+    compared = pairs.select(_jaccard(F.col("items"), F.col("next.items")).alias("similarity"), F.inline(both_ways))
+    best = F.max(F.struct("similarity", "similar")).alias("best")
+    return compared.groupBy("name").agg(best).select("name", "best.similar", "best.similarity")

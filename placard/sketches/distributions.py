@@ -1,23 +1,27 @@
 """Quantiles and dominant values, from summaries of bounded size."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placard.operators.counts import count_by
+from placard.operators.counts import count_by, total_within
 from placard.runtime.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _BUCKETS_PER_FREQUENT_PAIR = 16
 
 
-def approx_score_quantiles(visits: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median and upper-tail scores per cuisine and year. Each estimate is a score that occurs."""
-    scored = visits.where(F.isnotnull("score"))
-    estimates = F.percentile_approx("score", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    return scored.groupBy("cuisine_description", F.year("visit_day").alias("inspection_year")).agg(
-        F.count("*").alias("visits"), *[estimates[place].alias(name) for place, name in enumerate(_QUANTILES)]
+def approx_score_quantiles(visits: DataFrame) -> DataFrame:
+    """The median and upper-tail scores per cuisine and year: the lowest score that each share of visits keeps to.
+
+    A group can be huge but has few distinct scores, so its histogram is a summary as small as a sketch, and exact.
+    """
+    group = ["cuisine_description", "inspection_year"]
+    scored = visits.where(F.isnotnull("score")).withColumn("inspection_year", F.year("visit_day"))
+    reached = F.sum("count").over(Window.partitionBy(*group).orderBy("score")) / total_within("count", *group)
+    histogram = count_by(scored, *group, "score").withColumn("reached", reached)
+    return histogram.groupBy(*group).agg(
+        F.sum("count").alias("visits"),
+        *[F.min(F.when(F.col("reached") >= share, F.col("score"))).alias(name) for name, share in _QUANTILES.items()],
     )
 
 

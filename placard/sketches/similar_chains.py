@@ -28,7 +28,7 @@ def approx_similar_chains(inspections: DataFrame) -> DataFrame:
     """
     chains = materialize(chain_patterns(inspections))
     patterns = chains.groupBy("pattern").agg(F.min("dba").alias("name"), F.max("dba").alias("last_name"))
-    matched = patterns.join(similar_sets(patterns.select("name", F.col("pattern").alias("items"))), "name")
+    matched = patterns.join(similar_sets(patterns.select("name", F.col("pattern").alias("items"))), "name", "left")
 
     has_twin = F.col("name") != F.col("last_name")
     twin = F.when(F.col("dba") == F.col("name"), F.col("last_name")).otherwise(F.col("name"))

@@ -9,7 +9,7 @@ from placard.operators.components import connected_components
 from placard.operators.edit_distance import one_edit_links, short_form, two_edit_pairs
 from placard.operators.itemsets import frequent_sets
 from placard.operators.joins import join_on
-from placard.operators.numbering import number_rows
+from placard.operators.numbering import consecutive_pairs, number_rows
 from placard.operators.proximity import nearest_targets, neighbourhoods, site
 from placard.operators.similar_sets import similar_sets
 from tests.support import brute_force
@@ -135,10 +135,17 @@ def test_neighbourhoods_count_exactly_with_far_fewer_rows_than_pairs(spark):
     assert contacts.count() < sum(map(len, near.values())) / 2
 
 
-@pytest.mark.parametrize("max_task_sets", [50, 10_000])
-def test_similar_sets_find_planted_twins(spark, max_task_sets):
+def test_consecutive_rows_are_paired_across_the_borders_of_ranges(spark):
+    rows = spark.range(100).select(F.nullif(F.col("id") % 2, F.lit(0)).alias("team"), "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = consecutive_pairs(rows, order=["id"], group=["team"])
+    assert len(pairs.inputFiles()) > 2
+    assert_rows(pairs.select("id", "next.id"), [(number, number + 2) for number in range(98)])
+
+
+def test_similar_sets_find_planted_twins(spark):
     rng = random.Random(6)
     originals = [rng.sample(range(100), 12) for _ in range(150)]
     sets = [(2 * number + twin, items[twin:]) for number, items in enumerate(originals) for twin in (0, 1)]
-    found = similar_sets(frame(spark, sets, "name int, items array<int>"), orderings=12, max_task_sets=max_task_sets)
+    found = similar_sets(frame(spark, sets, "name int, items array<int>"), orderings=12)
     assert_rows(found, [(name, name ^ 1, 11 / 12) for name, _ in sets])

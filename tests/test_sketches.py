@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from placard.sketches import queries
 from placard.sketches.distinct_locations import approx_chain_violations
-from placard.sketches.distributions import approx_frequent_chain_codes
+from placard.sketches.distributions import approx_frequent_chain_codes, approx_score_quantiles
 from placard.sketches.similar_chains import approx_similar_chains
+from placard.visits.rollup import inspection_visits
 from tests.support.compare import ask, assert_rows, tuples
 from tests.support.rows import frame, inspection
 
@@ -72,6 +73,11 @@ def test_quantiles_are_scores_of_nearly_the_right_rank(spark, data_dir):
             assert min(abs(place - share * visits) for place in places) <= 1 + 0.005 * visits
 
 
+def test_a_score_of_eighteen_digits_comes_back_unchanged(spark):
+    visits = inspection_visits(frame(spark, [inspection("1", score=10**18 - 1), inspection("2", score=-1)]))
+    assert_rows(approx_score_quantiles(visits), [(None, 2023, 2, -1, 10**18 - 1, 10**18 - 1)])
+
+
 def test_dominant_pairs(spark, data_dir):
     question = """
         SELECT dba, violation_code, count(*) FROM inspections WHERE dba IS NOT NULL AND violation_code IS NOT NULL
