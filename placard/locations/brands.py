@@ -1,15 +1,18 @@
 """Learning which locations belong to one brand, without labelled examples.
 
-Locations with the same clean name are one brand. What remains to decide is whether a *variant*, a name that
-resembles a more widely used *main* name, is that brand too. A fixed rule either misses "ROSA PIZZERIA" for
-"ROSA PIZZA" or merges "LUNA CAFE" with "LUNE CAFE". So the decision is made as in probabilistic record
-linkage (Fellegi and Sunter, 1969), and every weight in it is learned from the data:
+Locations with the same clean name and cuisine carry one *sign*. What remains to decide is whether a *variant*, a
+sign that resembles a more widely used *main* sign, is that brand too. A fixed rule either misses "ROSA PIZZERIA"
+for "ROSA PIZZA" or merges "LUNA CAFE" with "LUNE CAFE". So the decision is made as in probabilistic record
+linkage (Fellegi and Sunter, 1969), with weights that are learned from the data:
 
 1. Names that are in use at several locations show how often a branch repeats a sibling's cuisine, phone
    number or address.
 2. That gives, for each candidate, how much likelier the variant's details are if it is the main brand than
    if it is a stranger. A rare shared value counts for more than a common one.
-3. How often each kind of resemblance is real is then fitted to all candidates by expectation-maximisation.
+3. How often each kind of resemblance is real is then fitted to all candidates by maximum likelihood.
+
+An equal name is a resemblance like any other: a branch of a large chain stays with it when its cuisine is misfiled,
+while two lone restaurants with a commonplace name and nothing else in common are told apart.
 """
 
 import numpy as np
@@ -17,157 +20,126 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.text import address_key, phone_number
+from placard.locations.brand_candidates import CONTACTS, SAME_NAME, candidate_pairs, list_signs
 from placard.locations.names import most_used, with_clean_name
 from placard.operators.components import with_component
 from placard.operators.counts import count_by
-from placard.operators.edit_distance import short_form, with_deletions
+from placard.operators.edit_distance import short_form
 from placard.operators.joins import join_on
-from placard.runtime.scratch import materialize
+from placard.runtime.scratch import discard, materialize
 
-_FIELDS = ("cuisine", "phone", "address")
-_MAX_EDITS = 3
-_LETTERS_PER_EDIT = 4
-# No single field is ever treated as certain proof or as certain disproof.
-_COPY_RATE_RANGE = (0.01, 0.98)
-# Evidence is a logarithm of odds. Beyond this size it is as good as certain.
-_MAX_EVIDENCE = 20.0
-_FITTING_STEPS = 200
+_FIELDS = ("cuisine", *CONTACTS)
+_SHARES = 1 / (1 + np.exp(-np.linspace(-12, 12, 241)))
+# Before any data, a resemblance counts as real in one of two cases, and a mere shared contact in one of this many.
+_CASES_PER_REAL_CONTACT = 200
 
 
-def _value_shares(locations: DataFrame) -> DataFrame:
-    """Each name's values of each field, with their ``count`` among its ``known`` ones and share ``overall``."""
-    values = locations.unpivot("clean_name", list(_FIELDS), "field", "value").dropna()
-    counts = materialize(count_by(values, "clean_name", "field", "value"))
+def _total(counts: DataFrame, name: str, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("count").alias(name))
 
-    def total(name: str, *keys: str) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum("count").alias(name))
 
-    overall = join_on(total("uses", "field", "value"), total("all_uses", "field"), ["field"])
-    overall = overall.select("field", "value", (F.col("uses") / F.col("all_uses")).alias("overall"))
-    per_name = join_on(counts, total("known", "clean_name", "field"), ["clean_name", "field"])
-    return materialize(join_on(per_name, overall, ["field", "value"]))
+def _value_shares(locations: DataFrame) -> DataFrame:
+    """Each sign's values of each field, with their ``count`` among its ``known`` ones and share ``overall``."""
+    values = locations.unpivot(["sign", "clean_name"], list(_FIELDS), "field", "value").dropna()
+    counts = count_by(values, "sign", "clean_name", "field", "value")
+    uses = _total(counts, "uses", "field", "value")
+    fields = uses.groupBy("field").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("values"))
+    # Each share is averaged with an even one, so that two users of a rare label are not taken for certain kin.
+    share = (F.col("uses") / F.col("all_uses") + 1 / F.col("values")) / 2
+    overall = join_on(uses, fields, ["field"]).select("field", "value", share.alias("overall"))
+    per_sign = join_on(counts, _total(counts, "known", "sign", "field"), ["sign", "field"])
+    return materialize(join_on(per_sign, overall, ["field", "value"]))
 
 
 def _copy_rates(shares: DataFrame) -> Column:
     """For a row's ``field``, how often a branch has a sibling's value beyond what chance would give."""
+    counts = _total(shares, "count", "clean_name", "field", "value", "overall")
+    per_name = join_on(counts, _total(shares, "known", "clean_name", "field"), ["clean_name", "field"])
     among_siblings = (F.col("count") - 1) / (F.col("known") - 1)
     # Every name weighs the same, so that one huge chain does not set the rates for all.
     weight = F.col("count") / F.col("known")
-    rate = F.try_divide(F.sum(weight * (among_siblings - F.col("overall"))), F.sum(weight * (1 - F.col("overall"))))
-    learned = dict(shares.where(F.col("known") > 1).groupBy("field").agg(rate).collect())
-    rates = [float(np.clip(learned.get(field) or 0.0, *_COPY_RATE_RANGE)) for field in _FIELDS]
-    return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit(rates))[F.col("field")]
-
-
-def _block_members(names: DataFrame, shares: DataFrame) -> DataFrame:
-    """The blocks, as ``field`` and ``key``, in which each name meets others.
-
-    There are blocks by spelling less one letter, by a name's rarest word, by phone and by address.
-    """
-    member = ["name_id", "location_count"]
-    letters = names.select(*member, F.replace("clean_name", F.lit(" ")).alias("letters"))
-    by_spelling = with_deletions(letters, "letters").select(*member, F.lit("spelling").alias("field"), "key")
-
-    words = names.select(*member, F.explode(F.array_distinct(F.split("clean_name", " "))).alias("word"))
-    rarest = F.min(F.struct("count", "word"))["word"]
-    by_word = join_on(words, count_by(words, "word"), ["word"]).groupBy(*member).agg(F.lit("word"), rarest)
+    copied, possible = (F.sum(weight * (share - F.col("overall"))) for share in (among_siblings, 1))
+    # Half a case each way keeps a field from ever being certain proof or certain disproof.
+    rate = (F.greatest(copied, F.lit(0.0)) + 0.5) / (possible + 1)
+    learned = dict(per_name.where(F.col("known") > 1).groupBy("field").agg(rate).collect())
+    return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit([learned.get(field, 0.5) for field in _FIELDS]))[F.col("field")]
 
-    contacts = shares.where(F.col("field") != "cuisine")
-    by_contact = join_on(contacts, names, ["clean_name"]).select(*member, "field", "value")
-    return materialize(by_spelling.union(by_word).union(by_contact))
 
+def _with_evidence(candidates: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add the log-likelihood ratio of the variant's details, averaged over its locations.
 
-def _candidates(names: DataFrame, shares: DataFrame) -> DataFrame:
-    """Pairs of a ``variant`` and a ``main`` name, with the kind of their ``resemblance``.
-
-    A variant is by definition the lesser spelling, so each name is held against the most used one of each of
-    its blocks. A block therefore costs no more than its size.
+    Where a shared phone or address is the whole resemblance, it is not counted again as evidence.
     """
-    names = names.withColumn("name_id", short_form(F.col("clean_name")))
-    members = _block_members(names, shares)
-    blocks = members.groupBy("field", "key").agg(most_used("name_id").alias("main_id"), F.count("*").alias("size"))
-    pairs = (
-        join_on(members, blocks.where(F.col("size") > 1), ["field", "key"])
-        .where(F.col("name_id") != F.col("main_id"))
-        .groupBy(F.col("name_id").alias("variant_id"), "main_id")
-        .agg(F.bool_or(F.col("field") == "word").alias("shares_word"))
-    )
-    for role in ("variant", "main"):
-        pairs = join_on(pairs, names.select("name_id", "clean_name").toDF(f"{role}_id", role), [f"{role}_id"])
-
-    edits = F.levenshtein("variant", "main", _MAX_EDITS)
-    is_respelling = (edits > 0) & (edits * _LETTERS_PER_EDIT <= F.length("main"))
-    resemblance = F.when(is_respelling, F.format_string("%d edits", edits)).when(F.col("shares_word"), "word")
-    return materialize(pairs.select("variant", "main", resemblance.alias("resemblance")).dropna())
-
-
-def _with_evidence(candidates: DataFrame, shares: DataFrame) -> DataFrame:
-    """Add the log-likelihood ratio of the variant's details, averaged over its locations."""
-    of_variant = shares.withColumnRenamed("clean_name", "variant")
-    of_main = shares.select(F.col("clean_name").alias("main"), "field", "value", F.col("count").alias("main_count"))
-    known_of_main = shares.select(F.col("clean_name").alias("main"), "field", F.col("known").alias("main_known"))
+    of_variant = shares.withColumnRenamed("sign", "variant")
+    of_main = shares.select(F.col("sign").alias("main"), "field", "value", F.col("count").alias("main_count"))
+    known_of_main = shares.select(F.col("sign").alias("main"), "field", F.col("known").alias("main_known"))
     compared = (
         join_on(of_variant, candidates, ["variant"])
+        .where(~F.col("resemblance").contains(F.col("field")))
         .transform(join_on, known_of_main.distinct(), ["main", "field"])
         .transform(join_on, of_main, ["main", "field", "value"], "left")
     )
     copy_rate = _copy_rates(shares)
     share_in_main = F.coalesce("main_count", F.lit(0)) / F.col("main_known")
-    ratio = copy_rate * share_in_main / F.col("overall") + (1 - copy_rate)
+    by_chance = F.greatest("overall", F.when(F.col("field") == "cuisine", F.col("cuisine_chance")))
+    ratio = copy_rate * share_in_main / by_chance + (1 - copy_rate)
     terms = compared.select(*candidates.columns, (F.col("count") / F.col("known") * F.log(ratio)).alias("term"))
     # A pair with nothing to compare stays a candidate, with no evidence either way.
     terms = terms.unionByName(candidates.withColumn("term", F.lit(0.0)))
-    return terms.groupBy(*candidates.columns).agg(F.least(F.sum("term"), F.lit(_MAX_EVIDENCE)).alias("evidence"))
+    return terms.groupBy(*candidates.columns).agg(F.sum("term").alias("evidence"))
 
 
 def _match_probability(candidates: DataFrame) -> Column:
-    """The chance that a candidate is a true match, with the prior of its resemblance fitted to all of them."""
-    # A few kinds of resemblance by a few hundred steps of evidence, whatever the number of candidates.
-    histogram = count_by(candidates, "resemblance", F.round("evidence", 1).alias("evidence")).toPandas()
-    prior = F.lit(0.5)
+    """The chance that a candidate is a true match. Its prior is its strength times a share fitted for its kind."""
+    # Both are logarithms, so the histogram has some thousands of bins whatever the number of candidates.
+    steps = [F.round(F.log("strength")).alias("log_strength"), (F.round(F.col("evidence") * 4) / 4).alias("evidence")]
+    histogram = count_by(candidates.where(F.col("resemblance") != SAME_NAME), "resemblance", *steps).toPandas()
+    share = F.lit(1.0)
     for resemblance, bins in histogram.groupby("resemblance"):
-        ratios, counts, share = np.exp(bins["evidence"].to_numpy()), bins["count"].to_numpy(), 0.5
-        for _ in range(_FITTING_STEPS):
-            matches = counts @ (share * ratios / (share * ratios + 1 - share))
-            share = (matches + 1) / (counts.sum() + 2)
-        prior = F.when(F.col("resemblance") == resemblance, float(share)).otherwise(prior)
-    odds = prior / (1 - prior) * F.exp("evidence")
-    return odds / (1 + odds)
+        priors = np.outer(_SHARES, np.exp(bins["log_strength"]))
+        fit = np.log1p(priors * np.expm1(bins["evidence"].to_numpy())) @ bins["count"].to_numpy()
+        doubt = _CASES_PER_REAL_CONTACT - 1 if any(field in resemblance for field in CONTACTS) else 1
+        likeliest = _SHARES[np.argmax(fit + np.log(_SHARES) + doubt * np.log1p(-_SHARES))]
+        share = F.when(F.col("resemblance") == resemblance, float(likeliest)).otherwise(share)
+    prior = share * F.col("strength")
+    return prior / (prior + (1 - prior) * F.exp(-F.col("evidence")))
 
 
 def brand_resolution(directory: DataFrame, stop_words: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Each location with its brand: the brand's smallest location id, most used name, and size.
 
-    ``match_probability`` says how sure the link from the location's clean name to a more used one is; it is
-    null where no such link was made. A location without a usable name is a brand of its own.
+    ``match_probability`` says how sure the link from the location's sign to a more used one is; it is null where
+    no such link was made. A location without a usable name is a brand of its own.
     """
+    cuisine = F.nullif(F.upper(F.trim("cuisine_description")), F.lit(""))
     locations = materialize(
         with_clean_name(directory, stop_words).select(
             "camis",
             "dba",
             "clean_name",
-            F.upper(F.trim("cuisine_description")).alias("cuisine"),
+            short_form(F.concat("clean_name", F.lit(" /"), F.coalesce(cuisine, F.lit("")))).alias("sign"),
+            cuisine.alias("cuisine"),
             phone_number(F.col("phone")).alias("phone"),
             address_key(F.col("building"), F.col("street"), F.col("zipcode")).alias("address"),
         )
     )
-    named = locations.where(F.isnotnull("clean_name")).groupBy("clean_name")
-    names = materialize(named.agg(F.count("*").alias("location_count"), F.min("camis").alias("first_camis")))
-    shares = _value_shares(locations)
-    candidates = materialize(_with_evidence(_candidates(names, shares), shares))
+    signs, shares = list_signs(locations), _value_shares(locations)
+    pairs = candidate_pairs(signs, shares.where(F.col("field").isin(*CONTACTS)).select("sign", "field", "value"))
+    candidates = materialize(_with_evidence(pairs, shares))
 
     likeliest = F.max(F.struct(_match_probability(candidates).alias("match_probability"), F.col("main").alias("b")))
     links = candidates.groupBy(F.col("variant").alias("a")).agg(likeliest.alias("link")).select("a", "link.*")
-    links = links.where(F.col("match_probability") > min_probability)
+    links = materialize(links.where(F.col("match_probability") > min_probability))
+    discard(shares, pairs, candidates)
 
-    spellings = with_component(names, "clean_name", links)
-    brands = spellings.groupBy("component").agg(
+    linked = with_component(signs.drop("words"), "sign", links)
+    brands = linked.groupBy("component").agg(
         F.min("first_camis").alias("brand_id"),
         most_used("clean_name").alias("brand_name"),
         F.sum("location_count").alias("brand_locations"),
     )
-    branded = join_on(spellings, brands, ["component"]).join(links, F.col("clean_name") == F.col("a"), "left")
-    return join_on(locations, branded, ["clean_name"], "left").select(
+    branded = join_on(linked, brands, ["component"]).join(links, F.col("sign") == F.col("a"), "left")
+    return join_on(locations, branded, ["sign"], "left").select(
         "camis",
         "dba",
         F.coalesce("brand_id", "camis").alias("brand_id"),

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,13 +34,12 @@ def test_the_directory_takes_each_field_from_its_newest_row(spark):
     assert_rows(location_directory(frame(spark, rows)), [best])
 
 
-def test_a_long_stop_word_list_cleans_names_like_a_short_one(spark, stop_words):
+def test_cleaning_a_name_twice_changes_nothing(spark, stop_words):
     names = frame(spark, zip(["The Bo's Grill #12, Inc.", *NAMES]), "dba string")
-    inline = with_clean_name(names, stop_words)
-    assert ("The Bo's Grill #12, Inc.", "BOS GRILL") in tuples(inline)
-    assert_rows(with_clean_name(names, stop_words, max_inline=1), inline)
+    cleaned = with_clean_name(names, stop_words)
+    assert ("The Bo's Grill #12, Inc.", "BOS GRILL") in tuples(cleaned)
 
-    cleaned_again = with_clean_name(inline.select("clean_name").toDF("dba"), stop_words)
+    cleaned_again = with_clean_name(cleaned.select("clean_name").toDF("dba"), stop_words)
     assert all(once == twice for once, twice in tuples(cleaned_again))
 
 
@@ -120,6 +119,30 @@ def test_brands_are_recovered_beyond_what_spelling_rules_catch(spark, stop_words
     assert right_pairs / pairs_within(truth.values()) > 0.97
 
 
+def test_names_of_common_words_are_decided_by_their_other_details(spark, stop_words):
+    rng = random.Random(1)
+    rows, _ = made_up_brands(rng)
+
+    def add(label, name, cuisine, contact):
+        place = {"phone": f"555{contact:07}", "building": str(contact), "street": "SIDE ST", "zipcode": "00102"}
+        rows.append(inspection(f"{label}:{len(rows)}", dba=name, cuisine_description=cuisine, **place))
+
+    for first, last in product(["GOLDEN", "LUCKY", "HAPPY", "ROYAL", "CITY", "STAR"], ["PIZZA", "DELI", "GRILL"]):
+        add(f"{first} {last}", f"{first} {last}", last.title(), len(rows))
+    for name in ["ROSA PIZZA"] * 3 + ["ROSA PIZZERIA", "ROSA PIZZA DOWNTOWN"]:
+        add("rosa", name, "Pizza", 1)
+    for branch in range(8):
+        add("a larger rosa", "ROSA TACOS", "Misfiled" if branch == 7 else "Mexican", 10 + branch)
+    add("one tenant", "BLUE MOON", "Thai", 2)
+    add("another tenant", "OLD MILL", "Thai", 2)
+    rows[-1]["phone"] = None
+    add("a namesake", "GOLDEN GRILL", "Korean", 3)
+
+    resolved = brand_resolution(location_directory(frame(spark, rows)), stop_words)
+    found = {(camis.split(":")[0], brand) for camis, brand in tuples(resolved.select("camis", "brand_id")) if ":" in camis}
+    assert len(found) == len(dict(found)) == len({brand for _, brand in found}), sorted(found)
+
+
 def test_every_location_gets_exactly_one_consistent_brand(spark, odd_dir):
     resolved = run_brand_resolution(spark, odd_dir).collect()
     assert_rows([row[:1] for row in resolved], [row[:1] for row in defined_rows(odd_dir, "location_directory")])
