@@ -24,6 +24,7 @@ from placard.runtime.scratch import release_scratch
 from placard.runtime.session import build_session
 from placard.sources.feeds import Feeds, LiveFeeds
 from placard.sources.landing import LandingArea
+from placard.sources.published import PublishedWarehouse
 from placard.sources.warehouse import Warehouse
 
 
@@ -69,16 +70,24 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     return LiveFeeds(spark.createDataFrame(options.feed, "feed_id bigint, url string"), app_token=token)
 
 
+def _target(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if options.publish:
+        return PublishedWarehouse(spark, options.warehouse, options.publish)
+    return Warehouse(spark, options.warehouse)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    landing, warehouse = LandingArea(spark, options.landing), Warehouse(spark, options.warehouse)
-    report = daily_refresh(_feeds(spark, options), landing, warehouse, options.date.isoformat())
+    feeds, landing, day = _feeds(spark, options), LandingArea(spark, options.landing), options.date.isoformat()
+    report = daily_refresh(feeds, landing, _target(spark, options), day, allow_gaps=not options.no_gaps)
     print(json.dumps(asdict(report)))
+    if report.failed:
+        raise SystemExit("The source could not be fetched; the tables keep their old content.")
     if report.skipped_feeds or report.skipped_pages:
         raise SystemExit("Part of the source could not be fetched; the tables were rebuilt from the rest.")
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _target(spark, options)
     if options.only in SUMMARIES:
         store_summary(options.only, warehouse)
         return
@@ -111,22 +120,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    rebuilt = argparse.ArgumentParser(add_help=False, parents=[stored])
+    rebuilt.add_argument("--publish", metavar="NAMESPACE", help="register the tables in Spark's catalog, under this")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     result.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
     result.add_argument("--format", default="parquet", help="any format that Spark can write")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    refresh = commands.add_parser("refresh", parents=[stored], help="archive, download, load and analyse one day")
+    refresh = commands.add_parser("refresh", parents=[rebuilt], help="archive, download, load and analyse one day")
     refresh.set_defaults(action=_refresh)
     refresh.add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today(), help="yyyy-MM-dd")
     refresh.add_argument("--landing", required=True, help="folder for the downloaded pages")
     refresh.add_argument("--token-file", type=Path, help="file that holds the API's application token")
+    refresh.add_argument("--no-gaps", action="store_true", help="keep the old tables if any page or feed is missing")
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", type=_feed, action="append", metavar="ID=URL", help="a live feed")
     source.add_argument("--recorded", metavar="FOLDER", help="replay source_counts and source_pages from here")
 
-    analyse = commands.add_parser("analyse", parents=[stored], help="rebuild the latest grades and summaries")
+    analyse = commands.add_parser("analyse", parents=[rebuilt], help="rebuild the latest grades and summaries")
     analyse.set_defaults(action=_analyse)
     analyse.add_argument("--inspections", help="Parquet table to read instead of the warehouse's own")
     analyse.add_argument("--only", choices=[LATEST_GRADE, *SUMMARIES], help="rebuild just this table")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placard.ingest.records import QUARANTINE_COLUMNS, is_good, parse_records
-from placard.runtime.scratch import materialize
+from placard.runtime.scratch import discard, materialize
 from placard.schema import SNAPSHOT_SCHEMA
-from placard.sources.snapshots import ACTIVE, BACKUP, read_snapshots, write_snapshots
+from placard.sources.snapshots import ACTIVE, BACKUP, read_snapshots, snapshot_dates, write_snapshots
 from placard.sources.warehouse import Warehouse
 
 SNAPSHOTS = "snapshots"
@@ -34,14 +34,20 @@ def dated_pages(files: DataFrame) -> DataFrame:
 
 
 def backup_compaction(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the good records of ``files`` as one snapshot per date, and describe each of these dates."""
+    """Store the good records of ``files`` as one snapshot per date, and describe each of these dates.
+
+    Bad records are set aside by date as well. Every date that has a page is replaced, and no other is touched.
+    """
     pages = dated_pages(files)
+    days = snapshot_dates(pages)
     records = parse_records(pages).withColumn("raw_record", F.when(~is_good(), F.col("raw_record")))
     records = materialize(records)
-    write_snapshots(records.where(is_good()).select(*SNAPSHOT_SCHEMA.names), warehouse.path(SNAPSHOTS))
+    write_snapshots(records.where(is_good()).select(*SNAPSHOT_SCHEMA.names), warehouse.path(SNAPSHOTS), days)
     bad = records.where(~is_good()).select("snapshot_date", *QUARANTINE_COLUMNS)
-    set_aside = warehouse.table(SNAPSHOT_BAD_RECORDS).replace(bad).read()
+    write_snapshots(bad, warehouse.path(SNAPSHOT_BAD_RECORDS), days)
+    discard(records)
 
+    set_aside = read_snapshots(warehouse.spark, warehouse.path(SNAPSHOT_BAD_RECORDS), bad.schema)
     snapshots = read_snapshots(warehouse.spark, warehouse.path(SNAPSHOTS))
     stored = snapshots.groupBy("snapshot_date").agg(
         F.count("*").alias("row_count"),

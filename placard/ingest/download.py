@@ -2,30 +2,45 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placard.functions.evaluation import computed_once
 from placard.ingest.records import is_good, parse_records
-from placard.operators.partitioning import spread
+from placard.operators.joins import join_on
+from placard.operators.partitioning import fill_cores, spread
+from placard.runtime.scratch import materialize
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import OK, PAGE_KEY, RUN_KEY, Feeds
 from placard.sources.landing import LandingArea, active_page_path
 
 _REQUESTS_PER_BLOCK = 10_000
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+class IncompleteSource(RuntimeError):
+    """A feed gave no usable count, or a page could not be fetched."""
+
+
+def _stated_count(body: Column) -> Column:
+    """The count in an answer like ``[{"count":"652"}]``; null for anything else."""
+    # The parser stops after the first value. So the answer is put in a list before its own digest, which it
+    # cannot contain: only if that comes second is the answer one whole value.
+    digest = F.sha2(body, 256)
+    listed = F.from_json(F.format_string('[%s,"%s"]', body, digest), "array<string>", _STRICT_JSON)
+    is_list_of_objects = (F.get(listed, 1) == digest) & body.rlike(r"\A\s*\[\s*\{")
+    first = F.get(F.from_json(body, "array<string>"), 0)
+    stated = F.to_json(F.from_json(first, "count variant")["count"])
+    return F.when(is_list_of_objects, F.regexp_extract(stated, r'\A"(\d{1,9})"\z', 1).try_cast("bigint"))
 
 
 def source_runs(feeds: Feeds) -> DataFrame:
     """Each run's ``page_limit``, its ``source_count`` and the ``pages_requested`` to cover that count.
 
-    A usable answer reads like ``[{"count":"652"}]``. With any other, the count is null and the run
-    requests nothing.
+    Without a usable answer, the count is null and the run requests nothing.
     """
-    # The parser stops after the first value, so the answer is wrapped in another to expose trailing text.
-    answer = F.try_parse_json(F.concat(F.lit('{"answer":'), "body", F.lit("}")))
-    stated = F.to_json(F.try_variant_get(answer, "$.answer[0].count", "variant"))
-    count = F.regexp_extract(stated, r'\A"(\d{1,9})"\z', 1).try_cast("bigint")
-    is_usable = (F.col("http_status") == OK) & (F.col("page_limit") > 0) & F.col("body").rlike(r"\]\s*\z")
-    runs = feeds.count_answers().select(*RUN_KEY, "page_limit", F.when(is_usable, count).alias("source_count"))
+    count = F.when((F.col("http_status") == OK) & (F.col("page_limit") > 0), _stated_count(F.col("body")))
+    runs = feeds.count_answers().select(*RUN_KEY, "page_limit", computed_once(count).alias("source_count"))
     return runs.withColumn("pages_requested", F.coalesce(F.ceil(F.try_divide("source_count", "page_limit")), F.lit(0)))
 
 
@@ -39,45 +54,66 @@ def page_requests(runs: DataFrame) -> DataFrame:
     return pages.select(*RUN_KEY, (F.col("page") * F.col("page_limit")).alias("page_offset"))
 
 
-def served_pages(feeds: Feeds, requests: DataFrame) -> DataFrame:
-    """The first successful answer to each request: its ``attempt``, ``body`` and ``body_bytes``."""
+@dataclass(frozen=True)
+class Download:
+    """The rows of ``source_runs``, each of the ``requests`` with its outcome, and the ``pages`` with their text."""
+
+    runs: DataFrame
+    requests: DataFrame
+    pages: DataFrame
+
+    def run_totals(self) -> DataFrame:
+        """The runs, each with its number of ``pages_landed``."""
+        landed = self.requests.groupBy(*RUN_KEY).agg(F.count_if("landed").alias("pages_landed"))
+        return self.runs.join(landed, RUN_KEY, "left").fillna(0, ["pages_landed"])
+
+
+def fetch_pages(feeds: Feeds) -> Download:
+    """Request every page of every run, and take the first successful answer to each.
+
+    The choice is made on narrow columns. Nearly all pages have a single such answer, and their texts aren't shuffled.
+    """
+    runs = materialize(source_runs(feeds))
+    requests = page_requests(runs)
     successes = feeds.page_answers(requests).where((F.col("http_status") == OK) & F.col("body").isNotNull())
-    first = successes.groupBy(*PAGE_KEY).agg(
+    answered = successes.groupBy(*PAGE_KEY).agg(
+        F.count("*").alias("answers"),
         F.min("attempt").alias("attempt"),
-        F.min_by("body", "attempt").alias("body"),
         F.min_by(F.octet_length("body").cast("bigint"), "attempt").alias("body_bytes"),
     )
-    # Spark would size the requests by the few runs they are expanded from, and broadcast them.
-    return first.join(requests.hint("merge"), PAGE_KEY, "left_semi")
-
-
-def served_records(feeds: Feeds, runs: DataFrame) -> DataFrame:
-    """The good and bad records of all pages that ``runs`` get, without landing them."""
-    return parse_records(served_pages(feeds, page_requests(runs)).select(*PAGE_KEY, "body"))
+    outcomes = materialize(requests.withColumn("requested", F.lit(True)).join(answered, PAGE_KEY, "full"))
 
+    # Once Spark knows how short this list is, it can apply it where the texts are.
+    unusual = materialize(outcomes.where((F.col("answers") > 1) | F.isnull("requested")))
+    single = fill_cores(successes, *PAGE_KEY).join(unusual, PAGE_KEY, "left_anti").select(*PAGE_KEY, "body")
+    contested = successes.join(unusual.where("requested"), PAGE_KEY, "left_semi")
+    pages = single.union(contested.groupBy(*PAGE_KEY).agg(F.min_by("body", "attempt")))
 
-def paged_scan(feeds: Feeds) -> DataFrame:
-    """Read the feeds as a typed table: every good record that a run delivers, with the run's key."""
-    return served_records(feeds, source_runs(feeds)).where(is_good()).select(*RUN_KEY, *INSPECTION_COLUMNS)
+    path, landed = active_page_path(F.col("scrape_date"), F.col("page_offset")), F.isnotnull("attempt")
+    described = outcomes.where("requested").select(
+        *PAGE_KEY, landed.alias("landed"), "attempt", F.when(landed, path).alias("file_path"), "body_bytes"
+    )
+    return Download(runs, described, pages.withColumn("file_path", path))
 
 
-@dataclass(frozen=True)
-class Download:
-    """What a download asked for: the rows of ``source_runs``, and each request with its outcome."""
+def paged_scan(feeds: Feeds, skip_missing: bool = False) -> DataFrame:
+    """Read the feeds as a typed table: every good record that a run delivers, with the run's key.
 
-    runs: DataFrame
-    requests: DataFrame
+    A missing page or count raises ``IncompleteSource``. With ``skip_missing`` the rest is read, and each record's
+    ``missing_pages`` says how many its run lacks.
+    """
+    download = fetch_pages(feeds)
+    runs = download.run_totals().withColumn("missing_pages", F.col("pages_requested") - F.col("pages_landed"))
+    if not skip_missing:
+        silent, missing = runs.agg(F.count_if(F.isnull("source_count")), F.sum("missing_pages")).first()
+        if silent or missing:
+            raise IncompleteSource(f"{silent} runs gave no usable count, and {missing} pages could not be fetched")
+    pages = join_on(download.pages, materialize(runs.select(*RUN_KEY, "missing_pages")), RUN_KEY)
+    return parse_records(pages).where(is_good()).select(*RUN_KEY, "missing_pages", *INSPECTION_COLUMNS)
 
 
 def paged_download(feeds: Feeds, landing: LandingArea) -> Download:
     """Store every page of every run, unchanged, in its feed's active zone. A failed page stops no other."""
-    runs = source_runs(feeds)
-    requests = page_requests(runs)
-    path = active_page_path(F.col("scrape_date"), F.col("page_offset"))
-    pages = served_pages(feeds, requests).withColumn("file_path", path)
-    landing.store(pages)
-
-    outcomes = requests.join(pages.drop("body"), PAGE_KEY, "left").select(
-        *PAGE_KEY, F.col("file_path").isNotNull().alias("landed"), "attempt", "file_path", "body_bytes"
-    )
-    return Download(runs, outcomes)
+    download = fetch_pages(feeds)
+    landing.store(download.pages)
+    return download

@@ -2,37 +2,59 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placard.ingest.records import CSV_DIALECT
+from placard.operators.counts import count_by
 from placard.operators.numbering import number_rows
 from placard.runtime.shared_path import SharedPath
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import PAGE_SIZE
-from placard.sources.files import list_files, list_folders, move_files
+from placard.sources.files import list_files, move_files
 from placard.sources.landing import page_file_name
 
+_MIN_RANGES = 32
 
-def in_total_order(inspections: DataFrame) -> DataFrame:
-    """Each row with its ``row_offset`` from 0, ordered by location and then by all other columns."""
-    numbered = number_rows(inspections, "row_offset", order=INSPECTION_COLUMNS, start=0)
+
+def in_total_order(inspections: DataFrame, start: int = 0) -> DataFrame:
+    """Each row with its ``row_offset`` from ``start``, ordered by location and then by all other columns."""
+    numbered = number_rows(inspections, "row_offset", order=INSPECTION_COLUMNS, start=start)
     return numbered.select("row_offset", *INSPECTION_COLUMNS)
 
 
-def ordered_page(ordered: DataFrame, offset: int, limit: int = PAGE_SIZE) -> DataFrame:
-    """One page of ``in_total_order``. It is a filter, so a deep page costs no more than the first."""
+def _location_ranges(inspections: DataFrame) -> list[Row]:
+    """Consecutive ranges of ``camis``, one per shuffle partition: the number, last id and rows of each."""
+    ranges = max(_MIN_RANGES, int(inspections.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = count_by(inspections, "camis").repartitionByRange(ranges, "camis")
+    sizes = dealt.withColumn("range_id", F.spark_partition_id()).groupBy("range_id").agg(F.max("camis"), F.sum("count"))
+    return sorted(sizes.collect())
+
+
+def ordered_page(inspections: DataFrame, offset: int, limit: int = PAGE_SIZE) -> DataFrame:
+    """One page of ``in_total_order``. Only the ranges of locations that it falls into are read whole and sorted."""
+    camis, covering, rows_before, reached = F.col("camis"), F.lit(True), 0, 0
+    for _, last, rows in _location_ranges(inspections):
+        reached += rows
+        if reached <= offset:
+            covering, rows_before = camis.isNotNull() if last is None else camis > last, reached
+        elif reached >= offset + limit:
+            covering &= camis.isNull() | (camis <= last)
+            break
+    ordered = in_total_order(inspections.where(covering), rows_before)
     return ordered.where(F.col("row_offset").between(offset, offset + limit - 1)).orderBy("row_offset")
 
 
-def _write_pages(paged: DataFrame, folder: str) -> None:
+def _write_pages(paged: DataFrame, folder: str, page_size: int) -> None:
     """Spark's writer streams each page into a folder of its own, from where it is moved to its final name."""
     spark, drafts = paged.sparkSession, f"_pages-{uuid.uuid4().hex}"
     in_order = paged.repartition("page_offset").sortWithinPartitions("page_offset", "row_offset").drop("row_offset")
     writer = in_order.write.partitionBy("page_offset").options(header=True, maxRecordsPerFile=0, **CSV_DIALECT)
     writer.csv(f"{folder}/{drafts}")
 
-    parts = list_files(list_folders(spark, folder, drafts), folder).where(F.col("path").endswith(".csv"))
+    offsets = spark.range(0, paged.count(), page_size)
+    page_folders = offsets.select(F.format_string(f"{drafts}/page_offset=%d", "id").alias("path"))
+    parts = list_files(page_folders, folder).where(F.col("path").endswith(".csv"))
     page_offset = F.regexp_extract("path", r"page_offset=(\d+)/", 1).cast("bigint")
     move_files(parts.withColumn("target", page_file_name(page_offset)), folder)
 
@@ -42,9 +64,9 @@ def paged_export(inspections: DataFrame, folder: str, page_size: int = PAGE_SIZE
 
     ``folder`` must be new or empty, because pages left from a longer export would pass for part of this one.
     """
-    if SharedPath(inspections.sparkSession, folder).entry_count():
+    if not SharedPath(inspections.sparkSession, folder).is_empty():
         raise FileExistsError(f"{folder} is not empty")
     page_offset = (F.col("row_offset") - F.col("row_offset") % page_size).alias("page_offset")
     paged = in_total_order(inspections).select("row_offset", page_offset, *INSPECTION_COLUMNS)
-    _write_pages(paged, folder)
+    _write_pages(paged, folder, page_size)
     return paged

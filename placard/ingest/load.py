@@ -25,18 +25,22 @@ class LoadReport:
 
 
 def write_records(
-    pages: DataFrame, warehouse: Warehouse, good_columns: Sequence[str]
+    pages: DataFrame, warehouse: Warehouse, good_table: str, bad_table: str, good_columns: Sequence[str]
 ) -> tuple[WrittenRows, WrittenRows]:
-    """Parse ``pages`` once, and write their good and their bad records apart."""
+    """Parse ``pages`` once, and write their good and their bad records apart, for the two tables."""
     records = parse_records(pages).withColumn("raw_record", F.when(~is_good(), F.col("raw_record")))
-    verdict = F.when(is_good(), "good").otherwise("bad")
-    written = warehouse.write_split(records, verdict, {"good": good_columns, "bad": QUARANTINE_COLUMNS})
-    return written["good"], written["bad"]
+    verdict = F.when(is_good(), good_table).otherwise(bad_table)
+    written = warehouse.write_split(records, verdict, {good_table: good_columns, bad_table: QUARANTINE_COLUMNS})
+    return written[good_table], written[bad_table]
 
 
-def csv_load(landing: LandingArea, warehouse: Warehouse) -> LoadReport:
-    """Replace the inspection table with the good records of all active pages, and set the others aside."""
-    good, bad = write_records(landing.active_pages(), warehouse, INSPECTION_COLUMNS)
+def csv_load(landing: LandingArea, warehouse: Warehouse, manifest: DataFrame | None = None) -> LoadReport:
+    """Replace the inspection table with the good records of all active pages, and set the others aside.
+
+    A caller that knows the ``feed_id`` and ``file_path`` of all active pages can spare the listing with a ``manifest``.
+    """
+    pages = landing.active_pages() if manifest is None else landing.read(manifest)
+    good, bad = write_records(pages, warehouse, INSPECTIONS, BAD_RECORDS, INSPECTION_COLUMNS)
     set_aside = warehouse.table(BAD_RECORDS).replace(bad)
     loaded = warehouse.table(INSPECTIONS).replace(good)
     report = LoadReport(loaded.read().count(), set_aside.read().count())

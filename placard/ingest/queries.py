@@ -40,9 +40,10 @@ def run_paged_download(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat the feeds as one typed table, without landing any file.
 
-    It suits a quick look at what the source served, run by run.
+    It suits a quick look at what the source served, run by run. So it reads past failed pages, and says
+    with each record how many pages its run lacks.
     """
-    return download.paged_scan(read_feeds(spark, data_dir))
+    return download.paged_scan(read_feeds(spark, data_dir), skip_missing=True)
 
 
 def run_landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +130,4 @@ def run_paged_export(spark: SparkSession, data_dir: str, folder: str | None = No
 
 def run_ordered_page(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
     """Fetch a single page of the export's order by offset and limit."""
-    return export.ordered_page(export.in_total_order(read_inspections(spark, data_dir)), offset, limit)
+    return export.ordered_page(read_inspections(spark, data_dir), offset, limit)

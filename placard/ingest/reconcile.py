@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placard.ingest.download import page_requests, served_pages, source_runs
+from placard.ingest.download import Download, fetch_pages
 from placard.ingest.records import is_good, parse_records
 from placard.operators.joins import join_on
-from placard.runtime.scratch import materialize
+from placard.runtime.scratch import discard, materialize
 from placard.schema import INSPECTION_COLUMNS
 from placard.sources.feeds import RUN_KEY, Feeds
 from placard.sources.warehouse import KeyedTable, Warehouse
@@ -15,12 +15,9 @@ FEED_INSPECTIONS = "feed_inspections"
 FEED_RUNS = "feed_runs"
 
 
-def _reconcile(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    landed = pages.groupBy(*RUN_KEY).agg(F.count("*").alias("pages_landed"))
-    delivered = (
-        parse_records(pages.select(*RUN_KEY, "body"))
-        .groupBy(*RUN_KEY)
-        .agg(F.count_if(is_good()).alias("good_records"), F.count("reason").alias("bad_records"))
+def _reconcile(download: Download, records: DataFrame) -> DataFrame:
+    delivered = records.groupBy(*RUN_KEY).agg(
+        F.count_if(is_good()).alias("good_records"), F.count("reason").alias("bad_records")
     )
     counts = ["pages_requested", "pages_landed", "good_records", "bad_records"]
     status = (
@@ -29,7 +26,7 @@ def _reconcile(runs: DataFrame, pages: DataFrame) -> DataFrame:
         .when(F.col("good_records") != F.col("source_count"), "count_differs")
         .otherwise("ok")
     )
-    totals = runs.join(landed, RUN_KEY, "left").join(delivered, RUN_KEY, "left").fillna(0, counts)
+    totals = download.run_totals().join(delivered, RUN_KEY, "left").fillna(0, counts)
     return totals.select(*RUN_KEY, "source_count", *counts, status.alias("status"))
 
 
@@ -38,8 +35,8 @@ def row_count_reconcile(feeds: Feeds) -> DataFrame:
 
     ``status`` is the first that applies of ``no_count``, ``pages_missing``, ``count_differs`` and ``ok``.
     """
-    runs = source_runs(feeds)
-    return _reconcile(runs, served_pages(feeds, page_requests(runs)))
+    download = fetch_pages(feeds)
+    return _reconcile(download, parse_records(download.pages))
 
 
 def _run_log(warehouse: Warehouse) -> KeyedTable:
@@ -53,10 +50,10 @@ def strict_reload(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     missing page, a bad record or a wrong count changes nothing. The outcome of every run is logged in
     ``feed_runs`` last of all, so a reload that was stopped can simply be started again.
     """
-    runs = source_runs(feeds)
-    pages = served_pages(feeds, page_requests(runs))
+    download = fetch_pages(feeds)
+    records = materialize(parse_records(download.pages).select(*RUN_KEY, *INSPECTION_COLUMNS, "reason"))
     failure = F.when(F.col("status") != "ok", F.col("status")).when(F.col("bad_records") > 0, "bad_records")
-    outcomes = materialize(_reconcile(runs, pages).select(*RUN_KEY, failure.alias("failure")))
+    outcomes = materialize(_reconcile(download, records).select(*RUN_KEY, failure.alias("failure")))
 
     run_log, table = _run_log(warehouse), warehouse.table(FEED_INSPECTIONS)
     succeeded = F.col("failure").isNull()
@@ -64,11 +61,11 @@ def strict_reload(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     newest_success = known.where(succeeded).groupBy("feed_id").agg(F.max("scrape_date").alias("scrape_date"))
     accepted = materialize(newest_success.join(outcomes.where(succeeded), RUN_KEY, "left_semi"))
 
-    accepted_pages = join_on(pages, accepted, RUN_KEY, "left_semi").select(*RUN_KEY, "body")
-    rows = parse_records(accepted_pages).select(*RUN_KEY, *INSPECTION_COLUMNS)
+    rows = join_on(records, accepted, RUN_KEY, "left_semi").drop("reason")
     if table.exists():
         rows = rows.unionByName(join_on(table.read(), accepted.select("feed_id"), ["feed_id"], "left_anti"))
     table.replace(rows)
+    discard(records, accepted)
 
     # A failed repeat of a run that once succeeded must not hide that its rows were loaded.
     failures = outcomes.where(~succeeded)

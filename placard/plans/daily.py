@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from placard.ingest.download import paged_download
-from placard.ingest.load import INSPECTIONS, csv_load
+from placard.ingest.load import INSPECTIONS, LoadReport, csv_load
 from placard.plans.refresh import analysis_refresh
 from placard.plans.steps import NO_RETRY, Retry
 from placard.sources.feeds import PAGE_KEY, Feeds
@@ -25,7 +25,10 @@ RETRY_ONCE = Retry(times=1)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What the feeds announced for a day and what was loaded. The table ``skipped_pages`` has the details."""
+    """What the feeds announced for a day and what was loaded. The table ``skipped_pages`` has the details.
+
+    A run that ``failed`` has loaded nothing, and has left the inspection table as it was.
+    """
 
     run_date: str
     source_count: int
@@ -33,40 +36,50 @@ class IngestReport:
     bad_records: int
     skipped_pages: int
     skipped_feeds: int
+    failed: bool = False
 
 
 def daily_ingest(
-    feeds: Feeds, landing: LandingArea, warehouse: Warehouse, run_date: str, retry: Retry = NO_RETRY
+    feeds: Feeds,
+    landing: LandingArea,
+    warehouse: Warehouse,
+    run_date: str,
+    retry: Retry = NO_RETRY,
+    allow_gaps: bool = True,
 ) -> IngestReport:
     """Archive the active pages, download those of ``run_date`` (yyyy-MM-dd) and reload the table from them.
 
-    Pages that fail and feeds without a usable count are skipped and reported; the rest still loads. For an
-    all-or-nothing load, see ``ingest.reconcile.strict_reload``.
+    Pages that fail and feeds without a usable count are skipped and reported, and the rest still loads. The run
+    fails instead if no feed has a usable count or, without ``allow_gaps``, if anything was skipped. To decide feed
+    by feed, see ``ingest.reconcile.strict_reload``.
     """
     feeds = feeds.on(dt.date.fromisoformat(run_date))
     retry.run(landing.archive)
     download = retry.run(paged_download, feeds, landing)
-    load = retry.run(csv_load, landing, warehouse)
 
     skipped = warehouse.table(SKIPPED_PAGES)
     retry.run(skipped.replace, download.requests.where(~F.col("landed")).select(*PAGE_KEY))
-    announced, silent = download.runs.agg(F.sum("source_count"), F.count_if(F.isnull("source_count"))).first()
-    report = IngestReport(
-        run_date=run_date,
-        source_count=announced or 0,
-        loaded_rows=load.loaded_rows,
-        bad_records=load.bad_records,
-        skipped_pages=skipped.read().count(),
-        skipped_feeds=silent,
-    )
-    log.info("Finished the ingest: %s", report)
+    announced, usable, runs = download.runs.agg(F.sum("source_count"), F.count("source_count"), F.count("*")).first()
+    gaps = skipped.read().count(), runs - usable
+    failed = not usable or (any(gaps) and not allow_gaps)
+    # The active zone was just emptied, so the download knows every file that is in it.
+    load = LoadReport(0, 0) if failed else retry.run(csv_load, landing, warehouse, download.requests.where("landed"))
+
+    report = IngestReport(run_date, announced or 0, load.loaded_rows, load.bad_records, *gaps, failed)
+    log.log(logging.ERROR if failed else logging.INFO, "Finished the ingest: %s", report)
     return report
 
 
 def daily_refresh(
-    feeds: Feeds, landing: LandingArea, warehouse: Warehouse, run_date: str, retry: Retry = RETRY_ONCE
+    feeds: Feeds,
+    landing: LandingArea,
+    warehouse: Warehouse,
+    run_date: str,
+    retry: Retry = RETRY_ONCE,
+    allow_gaps: bool = True,
 ) -> IngestReport:
-    """Ingest ``run_date``, then rebuild the six analyses. A step that fails twice stops those after it."""
-    report = daily_ingest(feeds, landing, warehouse, run_date, retry)
-    analysis_refresh(warehouse.read(INSPECTIONS), warehouse, retry)
+    """Ingest ``run_date``, then rebuild the six analyses. A failed ingest, or a step that fails twice, stops there."""
+    report = daily_ingest(feeds, landing, warehouse, run_date, retry, allow_gaps)
+    if not report.failed:
+        analysis_refresh(warehouse.read(INSPECTIONS), warehouse, retry)
     return report

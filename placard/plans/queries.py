@@ -1,6 +1,7 @@
 """The multi-step jobs, run over a folder of input tables."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from placard.ingest.load import INSPECTIONS
 from placard.ingest.queries import read_feeds, restore_landing_area
 from placard.plans.daily import daily_ingest, daily_refresh
+from placard.plans.publish import PUBLISHED_TABLES, describe_columns, publish_tables
 from placard.plans.refresh import analysis_refresh, stacked_summaries
 from placard.plans.releases import Releases
+from placard.runtime.scratch import scratch_path
+from placard.schema import INSPECTION_SCHEMA
 from placard.sources.feeds import RecordedFeeds
 from placard.sources.inputs import read_input, read_inspections
+from placard.sources.published import PublishedWarehouse
 from placard.sources.snapshots import snapshot_dates
 from placard.sources.warehouse import Warehouse
 
@@ -25,11 +30,12 @@ def _last_run_date(feeds: RecordedFeeds) -> str:
 def run_daily_ingest(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     """Bring in one day of the source and return the inspection table that results.
 
-    The source has no change feed, so each day is a full reload. The default day is the last on record.
+    The source has no change feed, so each day is a full reload. The default day is the last on record. A day on
+    which no feed answers loads no rows.
     """
     feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
     daily_ingest(feeds, restore_landing_area(spark, data_dir), warehouse, run_date or _last_run_date(feeds))
-    return warehouse.read(INSPECTIONS)
+    return warehouse.table(INSPECTIONS, INSPECTION_SCHEMA).read()
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
@@ -38,7 +44,8 @@ def run_daily_refresh(spark: SparkSession, data_dir: str, run_date: str | None =
     This is the job that a scheduler starts. The default day is the last on record.
     """
     feeds, warehouse = read_feeds(spark, data_dir), Warehouse.temporary(spark)
-    daily_refresh(feeds, restore_landing_area(spark, data_dir), warehouse, run_date or _last_run_date(feeds))
+    if daily_refresh(feeds, restore_landing_area(spark, data_dir), warehouse, run_date or _last_run_date(feeds)).failed:
+        analysis_refresh(warehouse.table(INSPECTIONS, INSPECTION_SCHEMA).read(), warehouse)
     return stacked_summaries(warehouse)
 
 
@@ -52,6 +59,19 @@ def run_analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_summaries(warehouse)
 
 
+def run_named_table_publish(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Register the inspections and their six analyses in the catalog, and profile each column that readers find.
+
+    The tables of a ``namespace`` lie in the session's warehouse folder. Without one, this is a trial run under a
+    new name, in the working folder.
+    """
+    lasting = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.published"
+    root = lasting if namespace else scratch_path(spark, "trial")
+    warehouse = PublishedWarehouse(spark, root, namespace or f"trial_{uuid.uuid4().hex}")
+    publish_tables(read_inspections(spark, data_dir), warehouse)
+    return describe_columns({name: spark.table(f"{warehouse.namespace}.{name}") for name in PUBLISHED_TABLES})
+
+
 def run_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery, reporting the tables that readers get after a stop and after the restart.
 

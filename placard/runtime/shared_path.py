@@ -17,13 +17,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob, matches a file or folder."""
-        return bool(self._files.globStatus(self._path))
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds nothing."""
+        return not self.exists() or not self._files.listStatusIterator(self._path).hasNext()
 
-    def entry_count(self) -> int:
-        """The number of files and folders directly inside; 0 if the folder is absent."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def entry_names(self) -> list[str]:
+        """The names directly inside a folder that is known to hold few."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

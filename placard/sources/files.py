@@ -5,10 +5,13 @@ and exports need every file under its exact name. Paths here are relative to a `
 that Arrow can reach.
 """
 
+import os
 import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +29,9 @@ from placard.runtime.shared_path import SharedPath
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DRAFTS = "_drafts"
+_ROWS_PER_BATCH = 10_000
+# A task that lists a tree opens this many of its folders, and leaves the others to be dealt out anew.
+FOLDERS_PER_VISIT = 32
 
 
 class _Folder:
@@ -37,11 +43,15 @@ class _Folder:
         else:
             self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    def entries(self, path: str, kind: fs.FileType, recursive: bool) -> Iterator[str]:
-        selector = fs.FileSelector(f"{self._root}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        for entry in self._files.get_file_info(selector):
-            if entry.type == kind:
-                yield entry.path.removeprefix(f"{self._root}/")
+    def entries(self, path: str) -> Iterator[dict]:
+        """What lies directly in a folder, if that exists. A mounted disk is read entry by entry."""
+        place = f"{self._root}/{path}".rstrip("/")
+        if isinstance(self._files, fs.LocalFileSystem):
+            found = ((entry.name, entry.is_dir()) for entry in (os.scandir(place) if os.path.isdir(place) else ()))
+        else:
+            listed = self._files.get_file_info(fs.FileSelector(place, allow_not_found=True))
+            found = ((entry.base_name, not entry.is_file) for entry in listed)
+        return ({"path": posixpath.join(path, name), "is_folder": is_folder} for name, is_folder in found)
 
     def read(self, path: str) -> bytes:
         with self._files.open_input_stream(f"{self._root}/{path}", compression=None) as stream:
@@ -73,27 +83,41 @@ def _per_row(rows: DataFrame, root: str, schema: str, work: Callable[..., Iterab
         folder = _Folder(uri)
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(work(folder, **row)), arrow_schema)
+                results = iter(work(folder, **row))
+                while some := list(islice(results, _ROWS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def list_folders(spark: SparkSession, root: str, parent: str = "") -> DataFrame:
-    """The ``path`` of each folder directly inside ``parent``."""
-
-    def children(folder: _Folder, path: str) -> Iterator[dict]:
-        return ({"path": child} for child in folder.entries(path, fs.FileType.Directory, recursive=False))
-
-    return _per_row(one_row(spark, path=parent), root, "path string", children)
+def list_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of each folder directly inside the root."""
+    entries = _per_row(one_row(spark, path=""), root, "path string, is_folder boolean", _Folder.entries)
+    return entries.where("is_folder").select("path")
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The ``path`` of each file at any depth below the folders named by the column ``path``."""
+    """The ``path`` of each file that is now at any depth below the folders named by the column ``path``.
 
-    def descendants(folder: _Folder, path: str) -> Iterator[dict]:
-        return ({"path": file} for file in folder.entries(path, fs.FileType.File, recursive=True))
+    The trees are listed in passes, with a shuffle between them, so a huge one is shared by many tasks.
+    """
+    budget = FOLDERS_PER_VISIT
 
-    return _per_row(spread(folders.select("path"), "path"), root, "path string", descendants)
+    def visit(folder: _Folder, path: str) -> Iterator[dict]:
+        taken = [path]
+        for parent in taken:
+            for entry in folder.entries(parent):
+                if entry["is_folder"] and len(taken) < budget:
+                    taken.append(entry["path"])
+                else:
+                    yield entry
+
+    passes: list[DataFrame] = []
+    while not passes or not folders.isEmpty():
+        dealt = spread(folders.select("path"), "path")
+        passes.append(materialize(_per_row(dealt, root, "path string, is_folder boolean", visit)))
+        folders = passes[-1].where("is_folder")
+    return reduce(DataFrame.union, passes).where("NOT is_folder").select("path")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -115,14 +139,14 @@ def write_files(files: DataFrame, root: str) -> int:
     return _per_row(files.select("path", F.col("content").cast("binary")), root, "path string", write).count()
 
 
-def move_files(moves: DataFrame, root: str) -> DataFrame:
-    """Move each file from its ``path`` to its ``target``, and return the moves."""
+def move_files(moves: DataFrame, root: str) -> int:
+    """Move each file from its ``path`` to its ``target``, and return the number of moves.
+
+    ``moves`` must not depend on where the files are while they move. The result of ``list_files`` doesn't.
+    """
 
     def move(folder: _Folder, path: str, target: str) -> Iterator[dict]:
         folder.move(path, target)
         yield {"path": target}
 
-    # The list is stored first, because a task that listed the files again would miss those moved already.
-    moves = materialize(moves.select("path", "target"))
-    _per_row(spread(moves, "path"), root, "path string", move).count()
-    return moves
+    return _per_row(spread(moves.select("path", "target"), "path"), root, "path string", move).count()

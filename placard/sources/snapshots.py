@@ -1,6 +1,7 @@
 """Dated archives: one Parquet folder per ``snapshot_date``."""
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,20 @@ ACTIVE = "active"
 BACKUP = "backup"
 
 
-def write_snapshots(rows: DataFrame, root: str) -> None:
-    """Store rows under their ``snapshot_date``. The dates that have rows are replaced, and no other is touched."""
+def write_snapshots(rows: DataFrame, root: str, days: Collection[dt.date] = ()) -> None:
+    """Store rows under their ``snapshot_date``, in place of what those dates held. No other date is touched.
+
+    Name the ``days`` that are being written if some may have no rows now, so that they are emptied too.
+    """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(str(root))
+    for day in set(days).difference(snapshot_dates(rows)) if days else ():
+        rows.drop("snapshot_date").limit(0).write.parquet(f"{root}/snapshot_date={day.isoformat()}", "overwrite")
 
 
 def write_snapshot(extract: DataFrame, root: str, day: dt.date) -> None:
-    """Store one day's full extract, replacing an earlier run of the same day."""
-    write_snapshots(extract.withColumn("snapshot_date", date_literal(day)), root)
+    """Store one day's full extract, even an empty one, in place of an earlier run of the same day."""
+    write_snapshots(extract.withColumn("snapshot_date", date_literal(day)), root, [day])
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:

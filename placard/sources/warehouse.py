@@ -1,15 +1,17 @@
-"""Parquet tables whose changes appear all at once or not at all.
+"""Tables whose changes appear all at once or not at all.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job leaves readers without a table,
-and a job cannot read the table that it replaces. Here every write goes to a new folder, and a small
-numbered commit file then lists the folders that make up the table. Nothing is ever deleted: folders that
-``Table.folders`` no longer lists are left to the storage's retention rules. A table has one writer at a time.
+and a job cannot read the table that it replaces. Here every write goes to a folder that neither the table nor its
+previous version uses, and a small numbered commit file then lists the folders that make up the table. A table that
+is replaced daily thus takes turns in three folders. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,12 @@ from placard.operators.joins import join_on
 from placard.runtime.scratch import scratch_path
 from placard.runtime.shared_path import SharedPath
 
-Progress = int | str | None
+Progress = int | str | list[str] | None
 
 
 @dataclass(frozen=True)
 class WrittenRows:
-    """Parquet files in a warehouse that no table lists yet."""
+    """Files in a warehouse that no table lists yet."""
 
     folder: str
     schema: StructType
@@ -35,14 +37,20 @@ class _Commit:
     folders: list[str]
     schema: dict
     progress: Progress
+    buckets: int | None = None
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Warehouse:
-    """A folder of named tables."""
+    """A folder of named tables. Those that are split by a key get ``buckets`` parts when first written."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.buckets = buckets
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -52,9 +60,9 @@ class Warehouse:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> "Table":
+    def table(self, name: str, schema: StructType | str | None = None, **layout: str | None) -> "Table":
         """The table ``name``. Given a ``schema``, it reads as empty until it is first written."""
-        return Table(self, name, schema)
+        return Table(self, name, schema, **layout)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -62,6 +70,12 @@ class Warehouse:
     def scan(self, written: WrittenRows) -> DataFrame:
         return self.spark.read.schema(written.schema).parquet(self.path(written.folder))
 
+    def spare_folder(self, *names: str) -> str:
+        """A folder for the next rows of the given tables: the first that their last two versions don't use."""
+        used = {folder.split("/")[1] for name in names for folder in self.table(name).recent_folders()}
+        turns = (f"{'+'.join(['rows', *names[1:]])}-{turn}" for turn in count())
+        return f"{names[0]}/{next(folder for folder in turns if folder not in used)}"
+
     def write_split(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
     ) -> dict[str, WrittenRows]:
@@ -69,8 +83,9 @@ class Warehouse:
 
         ``destination`` names each row's table, and ``columns`` gives the columns of each table.
         """
-        folder = f"split/{uuid.uuid4().hex}"
-        rows.withColumn("destination", destination).write.partitionBy("destination").parquet(self.path(folder))
+        folder = self.spare_folder(*columns)
+        writer = rows.withColumn("destination", destination).write.partitionBy("destination")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(folder), "overwrite")
         written = {}
         for name, kept in columns.items():
             part = WrittenRows(f"{folder}/destination={name}", rows.select(*kept).schema)
@@ -84,62 +99,103 @@ class Table:
 
     Each change can record ``progress``, such as a batch number or a snapshot date. It is committed
     together with the rows, so a restarted job can tell exactly where to go on.
+
+    A table can be split into buckets by the hash of the column ``bucket_by``. A job that is about a few values of
+    that column then reads and rewrites only their buckets.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType | str | None = None,
+        bucket_by: str | None = None,
+        file_format: str = "parquet",
+    ):
         self._warehouse = warehouse
         self._schema = schema
+        self._bucket_by = bucket_by
+        self.file_format = file_format
         self.name = name
 
     def version(self) -> int:
-        """The number of changes committed so far."""
-        return self._file("commits").entry_count()
+        """The number of the last commit. Commits are numbered without gaps, so it is found by bisection."""
+        present, absent = 0, 1
+        while self._commit_file(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._commit_file(middle).exists() else (present, middle)
+        return present
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._commit_file(1).exists()
 
     def progress(self) -> Progress:
         """What the last change recorded, or None."""
         return self._commit(self.version()).progress
 
     def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now."""
+        """The folders that make up the table now."""
         return [self._warehouse.path(folder) for folder in self._commit(self.version()).folders]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned frame."""
+    def recent_folders(self) -> set[str]:
+        """The folders of this version and the one before it, relative to the warehouse."""
+        version = self.version()
+        return {*self._commit(version).folders, *self._commit(max(version - 1, 0)).folders}
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that hold, or would hold, the keys of ``rows``."""
+        buckets = rows.select(self._bucket(self._commit(self.version()))).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or some ``buckets``, as it is now. The frame stays readable through two more changes."""
         spark, commit = self._warehouse.spark, self._commit(self.version())
-        if commit.folders:
-            reader = spark.read.schema(StructType.fromJson(commit.schema))
-            return reader.parquet(*map(self._warehouse.path, commit.folders))
-        if self._schema is None:
+        schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
+        if schema is None:
             raise FileNotFoundError(f"There is no table {self.name!r} in {self._warehouse.root}")
+        if folders := [folder for folder in commit.folders if buckets is None or _bucket_of(folder) in buckets]:
+            return spark.read.load(list(map(self._warehouse.path, folders)), self.file_format, schema)
         # The limit tells Spark that there are no rows, so it leaves out joins with this table.
-        return spark.createDataFrame([], self._schema).limit(0)
+        return spark.createDataFrame([], schema).limit(0)
 
-    def replace(self, rows: DataFrame | WrittenRows, progress: Progress = None) -> "Table":
-        return self._change(rows, progress, keep_rows=False)
+    def replace(
+        self, rows: DataFrame | WrittenRows, progress: Progress = None, buckets: Collection[int] | None = None
+    ) -> "Table":
+        """Put ``rows`` in place of the whole table, or of some ``buckets``."""
+        return self._change(rows, progress, lambda folder: buckets is not None and _bucket_of(folder) not in buckets)
 
     def append(self, rows: DataFrame | WrittenRows, progress: Progress = None) -> "Table":
-        return self._change(rows, progress, keep_rows=True)
+        return self._change(rows, progress, lambda folder: True)
 
-    def _change(self, rows: DataFrame | WrittenRows, progress: Progress, keep_rows: bool) -> "Table":
+    def _change(self, rows: DataFrame | WrittenRows, progress: Progress, stays: Callable[[str], bool]) -> "Table":
         version = self.version()
-        kept = self._commit(version).folders if keep_rows else []
-        written = rows if isinstance(rows, WrittenRows) else self._write(rows)
-        commit = _Commit([*kept, written.folder], written.schema.jsonValue(), progress)
+        last = self._commit(version)
+        added = [rows.folder] if isinstance(rows, WrittenRows) else self._write(rows, last)
+        commit = _Commit([*filter(stays, last.folders), *added], rows.schema.jsonValue(), progress, last.buckets)
         draft = self._file(f"draft-{uuid.uuid4().hex}.json")
         self._commit_file(version + 1).publish_text(json.dumps(asdict(commit)), draft)
         return self
 
-    def _write(self, rows: DataFrame) -> WrittenRows:
-        written = WrittenRows(f"{self.name}/rows-{uuid.uuid4().hex}", rows.schema)
-        rows.write.parquet(self._warehouse.path(written.folder))
-        return written
+    def _write(self, rows: DataFrame, last: _Commit) -> list[str]:
+        folder = self._warehouse.spare_folder(self.name)
+        path = self._warehouse.path(folder)
+        options = {"partitionOverwriteMode": "static", "ignoreNullFields": False}
+        if not self._bucket_by:
+            rows.write.save(path, self.file_format, "overwrite", **options)
+            return [folder]
+        bucketed = rows.withColumn("bucket", self._bucket(last)).hint("rebalance", "bucket")
+        bucketed.write.save(path, self.file_format, "overwrite", "bucket", **options)
+        parts = SharedPath(self._warehouse.spark, path).entry_names()
+        return [f"{folder}/{part}" for part in parts if part.startswith("bucket=")]
+
+    def _bucket(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(commit.buckets))
 
     def _commit(self, version: int) -> _Commit:
         if version == 0:
-            return _Commit(folders=[], schema={}, progress=None)
+            return _Commit([], {}, None, self._warehouse.buckets if self._bucket_by else None)
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _commit_file(self, version: int) -> SharedPath:
@@ -152,21 +208,34 @@ class Table:
 class KeyedTable:
     """A table with one row per key, kept current by inserts, updates and deletes. It starts empty.
 
-    An upsert writes only the changed rows, and readers lay them over the rest. When more than
-    ``max_pending`` upserts have piled up, the table is rewritten whole.
+    An upsert writes only the changed rows, and readers lay them over the rest. When more than ``max_pending``
+    upserts have piled up, the table is rewritten; if it is split by the key ``bucket_by``, only the buckets where
+    they have.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], max_pending: int = 16):
-        self._log = warehouse.table(name, f"{schema}, deleted boolean, change_number int")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        max_pending: int = 16,
+        bucket_by: str | None = None,
+    ):
+        self._log = warehouse.table(name, f"{schema}, deleted boolean, change_number int", bucket_by=bucket_by)
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
         self._max_pending = max_pending
+        self._is_split = bucket_by is not None
 
     def progress(self) -> Progress:
         return self._log.progress()
 
-    def read(self) -> DataFrame:
-        rows = self._log.read()
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return self._log.buckets_of(rows)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        rows = self._log.read(buckets)
         if self._log.version() > 1:
             pending = rows.where(F.col("change_number") > 0)
             newest = pending.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), "change_number").alias("row"))
@@ -177,8 +246,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, progress: Progress = None) -> None:
         """Apply at most one change per key. Where ``changes`` has a column ``deleted``, true removes the key."""
         self._log.append(self._as_change(changes, self._log.version()), progress)
-        if len(self._log.folders()) > 1 + self._max_pending:
-            self._log.replace(self._as_change(self.read(), 0), progress)
+        layers = Counter(_bucket_of(folder) if self._is_split else 0 for folder in self._log.folders())
+        if crowded := {bucket for bucket, folders in layers.items() if folders > 1 + self._max_pending}:
+            buckets = crowded if self._is_split else None
+            self._log.replace(self._as_change(self.read(buckets), 0), progress, buckets)
 
     def _as_change(self, rows: DataFrame, number: int) -> DataFrame:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)

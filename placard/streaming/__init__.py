@@ -1,5 +1,6 @@
 """Tables kept current as rows arrive, instead of being rebuilt every day.
 
 The source reports visits months late, so no stream sets a watermark and no row is ever dropped. Results
-don't depend on the order of arrival, on batch borders or on restarts.
+don't depend on the order of arrival, on batch borders or on restarts. Tables that a batch has to consult are split
+into buckets by location, and it reads only the buckets of its own locations.
 """

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 from placard.functions.dates import inspection_day, was_visited
 from placard.functions.grading import is_critical
 from placard.history.citations import CITATION
+from placard.operators.joins import join_on
+from placard.runtime.scratch import staged
 from placard.schema import INSPECTION_SCHEMA
 from placard.sources.warehouse import Table, Warehouse
-from placard.streaming.runner import awaits_batch, start_stream
+from placard.streaming.runner import start_stream
 
 _VERSION = (*CITATION, "score", "grade")
 _DAYS_PER_WEEK = 7
@@ -18,28 +20,24 @@ _DAYS_PER_WEEK = 7
 
 def citation_versions(warehouse: Warehouse) -> Table:
     """The table of every score and grade that each citation has had."""
-    return warehouse.table("citation_versions", StructType([INSPECTION_SCHEMA[name] for name in _VERSION]))
+    schema = StructType([INSPECTION_SCHEMA[name] for name in _VERSION])
+    return warehouse.table("citation_versions", schema, bucket_by="camis")
 
 
 def stream_history_dedup(snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """From a stream of full copies, append to ``citation_versions`` only what was never seen before.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation combines the copies
-    first, and a version is new if the only batch that has ever held it is the current one.
+    ``dropDuplicates`` would shuffle every copy of a row to one task, and keep the whole table a second time as its
+    state. Here a batch's copies are combined first, and the table itself says what is new, so a batch that is
+    handed over again adds nothing.
     """
     table = citation_versions(warehouse)
 
-    def apply_batch(touched: DataFrame, batch_id: int) -> None:
-        if awaits_batch(table, batch_id):
-            table.append(touched.where("is_new").select(*_VERSION), batch_id)
-        else:
-            # Spark saves its state only as a batch is read.
-            touched.write.format("noop").mode("append").save()
-
-    in_one_batch = F.min("batch_time") == F.max("batch_time")
-    stamped = snapshots.withColumn("batch_time", F.current_timestamp())
-    versions = stamped.groupBy(*_VERSION).agg(in_one_batch.alias("is_new"))
-    return start_stream(versions, warehouse, "history_dedup", apply_batch, interval, output_mode="update")
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch.distinct(), warehouse.spark) as arrived:
+            table.append(join_on(arrived, table.read(table.buckets_of(arrived)), _VERSION, "left_anti"), batch_id)
+
+    return start_stream(snapshots.select(*_VERSION), warehouse, "history_dedup", apply_batch, interval)
 
 
 def moving_counts(warehouse: Warehouse) -> Table:

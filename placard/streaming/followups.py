@@ -16,7 +16,7 @@ FOLLOWUP_DAYS = 90
 def inspection_rounds(warehouse: Warehouse) -> KeyedTable:
     """The table of inspection rounds: a location's visits that follow each other without a long gap."""
     schema = "camis string, first_day date, last_day date, row_count bigint, worst_score bigint"
-    return KeyedTable(warehouse, "inspection_rounds", schema, ["camis", "first_day"])
+    return KeyedTable(warehouse, "inspection_rounds", schema, ["camis", "first_day"], bucket_by="camis")
 
 
 def _merge_spans(stored: DataFrame, arrived: DataFrame, max_gap_days: int) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_inspection_rounds(
             F.max("visit_day").alias("last_day"), F.count("*").alias("row_count"), F.max("score").alias("worst_score")
         )
         with staged(days, warehouse.spark) as arrived:
-            table.upsert(_merge_spans(table.read(), arrived, max_gap_days), batch_id)
+            table.upsert(_merge_spans(table.read(table.buckets_of(arrived)), arrived, max_gap_days), batch_id)
 
     rows = visit_rows(inspections).select("camis", "visit_day", "score")
     return start_stream(rows, warehouse, "inspection_rounds", apply_batch, interval)
@@ -70,7 +70,7 @@ def stream_inspection_rounds(
 def repeat_alerts(warehouse: Warehouse) -> Table:
     """The table of violations that were cited again at a re-inspection."""
     schema = "camis string, violation_code string, initial_day date, followup_day date, gap_days int"
-    return warehouse.table("repeat_alerts", schema)
+    return warehouse.table("repeat_alerts", schema, bucket_by="camis")
 
 
 def stream_reinspection_match(
@@ -94,7 +94,7 @@ def stream_reinspection_match(
             .select(*key, F.datediff("followup_day", "initial_day").alias("gap_days"))
         )
         with staged(matches, warehouse.spark) as alerts:
-            table.append(alerts.join(table.read(), key, "left_anti"), batch_id)
+            table.append(alerts.join(table.read(table.buckets_of(alerts)), key, "left_anti"), batch_id)
 
     is_initial, is_followup = (F.col("inspection_type").endswith(f" / {kind}") for kind in (INITIAL, REINSPECTION))
     days_cited = (

@@ -20,7 +20,7 @@ _COUNTS_SCHEMA = "violation_code string, boro string, count bigint"
 def live_grades(warehouse: Warehouse) -> KeyedTable:
     """The table of each location's latest grade."""
     schema = "camis string, latest_day date, grade string, score bigint, row_count bigint"
-    return KeyedTable(warehouse, "live_grades", schema, ["camis"])
+    return KeyedTable(warehouse, "live_grades", schema, ["camis"], bucket_by="camis")
 
 
 def stream_latest_grade(inspections: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -33,7 +33,7 @@ def stream_latest_grade(inspections: DataFrame, warehouse: Warehouse, interval:
 
     def apply_batch(changed_days: DataFrame, batch_id: int) -> None:
         with staged(newest_graded_day(changed_days), warehouse.spark) as newest:
-            stored = table.read().select("camis", F.col("latest_day").alias("stored_day"))
+            stored = table.read(table.buckets_of(newest)).select("camis", F.col("latest_day").alias("stored_day"))
             is_not_older = F.isnull("stored_day") | (F.col("latest_day") >= F.col("stored_day"))
             # The figures are totals, not increments, so applying a batch twice does no harm.
             table.upsert(newest.join(stored, "camis", "left").where(is_not_older), batch_id)
@@ -47,11 +47,10 @@ def live_boro_top(warehouse: Warehouse) -> Table:
     return warehouse.table("live_boro_top", f"{_COUNTS_SCHEMA}, rank int")
 
 
-def _compare_tallies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _compare_tallies(tallies: KeyedTable, arrived: DataFrame) -> DataFrame:
     """The tallies of the locations in ``arrived``, with what each counts for before and after the batch."""
-    before = stored.join(arrived, "camis", "left_semi").withColumns(
-        {"old_count": F.col("count"), "was_graded": F.col("graded")}
-    )
+    stored = tallies.read(tallies.buckets_of(arrived)).join(arrived, "camis", "left_semi")
+    before = stored.withColumns({"old_count": F.col("count"), "was_graded": F.col("graded")})
     merged = (
         before.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_TALLY_KEY)
@@ -80,7 +79,7 @@ def stream_boro_top_violations(
     A batch reworks only the tallies of its own locations and adds the differences to the borough totals.
     """
     tally_schema = f"camis string, day date, {_COUNTS_SCHEMA}, graded boolean"
-    tallies = KeyedTable(warehouse, "live_boro_tallies", tally_schema, _TALLY_KEY)
+    tallies = KeyedTable(warehouse, "live_boro_tallies", tally_schema, _TALLY_KEY, bucket_by="camis")
     totals = warehouse.table("live_boro_totals", _COUNTS_SCHEMA)
 
     def apply_differences(compared: DataFrame, batch_id: int) -> None:
@@ -97,7 +96,7 @@ def stream_boro_top_violations(
             counted = batch.groupBy(*_TALLY_KEY).agg(F.count("*").alias("count"), F.bool_or("graded").alias("graded"))
             with (
                 staged(counted, warehouse.spark) as arrived,
-                staged(_compare_tallies(tallies.read(), arrived), warehouse.spark) as compared,
+                staged(_compare_tallies(tallies, arrived), warehouse.spark) as compared,
             ):
                 apply_differences(compared, batch_id)
         live_boro_top(warehouse).replace(top_k_with_ties(rank_within(totals.read(), "boro"), k), batch_id)

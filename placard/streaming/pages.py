@@ -50,7 +50,7 @@ def stream_page_ingest(files: DataFrame, warehouse: Warehouse, interval: str | N
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         pages = fill_cores(batch.select(*_FILE, "body"), *_FILE)
-        good, bad = write_records(pages, warehouse, [*_FILE, *INSPECTION_COLUMNS])
+        good, bad = write_records(pages, warehouse, PAGE_RECORDS, PAGE_BAD_RECORDS, [*_FILE, *INSPECTION_COLUMNS])
         additions = [
             (warehouse.table(PAGE_RECORDS), good),
             (warehouse.table(PAGE_BAD_RECORDS), bad),

@@ -4,19 +4,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from placard.ingest.compaction import SNAPSHOTS, backup_compaction
-from placard.ingest.download import page_requests, paged_download, paged_scan, source_runs
-from placard.ingest.export import in_total_order, ordered_page, paged_export
+from placard.ingest import reconcile
+from placard.ingest.compaction import SNAPSHOT_BAD_RECORDS, SNAPSHOTS, backup_compaction
+from placard.ingest.download import IncompleteSource, fetch_pages, page_requests, paged_download, paged_scan, source_runs
+from placard.ingest.export import ordered_page, paged_export
 from placard.ingest.load import BAD_RECORDS, INSPECTIONS, LoadReport, csv_load
 from placard.ingest.reconcile import feed_load_status, strict_reload
 from placard.ingest.records import is_complete, parse_records, text_records
-from placard.schema import INSPECTION_COLUMNS
-from placard.sources.feeds import NO_ANSWER, LiveFeeds, http_get
-from placard.sources.files import move_files
+from placard.schema import INSPECTION_COLUMNS, TABLE_SCHEMAS
+from placard.sources.feeds import NO_ANSWER, LiveFeeds, RecordedFeeds, http_get
+from placard.sources.files import FOLDERS_PER_VISIT, list_files, move_files
 from placard.sources.inputs import read_inspections
 from placard.sources.landing import LandingArea
 from tests.support.brute_force import split_csv
-from tests.support.compare import assert_rows, defined_rows, tuples
+from tests.support.compare import assert_rows, defined_rows, executed_plan, tuples
 from tests.support.rows import HEADER, csv_line, day, files_frame, frame, inspection, page, recorded_feeds, source_run
 
 
@@ -78,6 +79,34 @@ def test_every_row_below_the_count_is_requested_once(spark):
     assert_rows(paged_scan(feeds).select("feed_id", "camis"), expected)
 
 
+def test_a_scan_raises_on_a_gap_unless_told_to_skip_it(spark):
+    short = recorded_feeds(spark, source_run(1, "2024-10-02", locations(6), failing=[0]))
+    silent = recorded_feeds(spark, source_run(1, "2024-10-02", locations(6), count="many"))
+    for feeds in (short, silent):
+        with pytest.raises(IncompleteSource):
+            paged_scan(feeds)
+    assert_rows(paged_scan(short, skip_missing=True).select("camis", "missing_pages"), [("5", 1)])
+
+
+def test_a_count_must_be_one_whole_json_value(spark):
+    # Made-up answers, most of them corrupted on purpose.
+    usable = ['[{"count":"5"}]', ' [ {"count" : "5"} ]\n', '[{"count":"5"},{"a":1,"a":2}]', '[{"a":1,"a":2,"count":"5"},7]']
+    tails = [',"x":[1]', "} junk ]", "]", ",1", ',"x"]', " []"]
+    unusable = ['[{"count":"5"}]' + tail for tail in tails] + ['[{"count":5}]', '{"count":"5"}', "[{'count':'5'}]"]
+    unusable += ['[{"count":"5"},]', '[{"count":"5"},NaN]', '["{\\"count\\":\\"5\\"}"]', "[]", "", None]
+    answers = [(feed, day("2024-10-02"), 5, 200, body) for feed, body in enumerate(usable + unusable)]
+    runs = source_runs(RecordedFeeds(frame(spark, answers, TABLE_SCHEMAS["source_counts"]), None))
+    assert_rows(runs.select("feed_id", "source_count"), enumerate([5] * len(usable) + [None] * len(unusable)))
+
+
+def test_only_pages_with_several_answers_are_shuffled(spark):
+    feeds = recorded_feeds(spark, source_run(1, "2024-10-02", locations(40), count=35))
+    second_try = feeds.pages.where("page_offset = 5").withColumns({"attempt": F.lit(2), "body": F.lit("later")})
+    pages = fetch_pages(RecordedFeeds(feeds.counts, feeds.pages.union(second_try))).pages
+    assert_rows(pages.select("page_offset", "body"), feeds.pages.where("page_offset < 35").select("page_offset", "body"))
+    assert executed_plan(pages).count("Exchange hashpartitioning") == 1
+
+
 def test_a_huge_run_is_expanded_by_several_tasks(spark):
     feeds = recorded_feeds(spark, source_run(1, "2024-10-02", [], page_limit=3, count=999_998))
     offsets = page_requests(source_runs(feeds)).withColumn("task", F.spark_partition_id())
@@ -144,6 +173,23 @@ def test_no_path_can_leave_its_feed_folder(spark, tmp_path):
     assert_rows(landing.active_pages(), files_frame(spark, files))
 
 
+def test_files_of_any_name_are_loaded_and_archived(spark, landing, warehouse):
+    names = ["語" * 29 + ".csv", "語" * 85, "%" * 255, "a b+c%20~:\n.csv"]
+    landing.store(files_frame(spark, {f"active/{name}": page(inspection()) for name in names}))
+    assert csv_load(landing, warehouse).loaded_rows == len(names)
+    assert_rows(landing.archive(), [(1, f"backup/{name}") for name in names])
+    assert f"feed_1/backup/{names[0]}" in on_disk(landing)
+
+
+def test_one_huge_feed_is_listed_by_several_tasks(spark, landing):
+    paths = [f"backup/{number}/data_0.csv" for number in range(5 * FOLDERS_PER_VISIT)]
+    landing.store(files_frame(spark, dict.fromkeys(paths, "")))
+    listed = list_files(frame(spark, [("feed_1",)], "path string"), landing.root)
+    assert_rows(listed, [(f"feed_1/{path}",) for path in paths])
+    per_task = spark.read.parquet(*listed.inputFiles()).where("NOT is_folder").groupBy("_metadata.file_path").count()
+    assert per_task.agg(F.max("count")).first()[0] < len(paths) / 2
+
+
 def test_a_load_replaces_the_table_and_sets_bad_records_aside(spark, landing, warehouse):
     tricky = inspection(dba='A "B",\nC\\ ', zipcode="01234", score=None)
     files = {
@@ -179,6 +225,24 @@ def test_a_strict_reload_keeps_the_last_good_table_of_each_feed(spark, warehouse
     assert_rows(feed_load_status(warehouse), replaced + unchanged)
 
 
+def test_a_strict_reload_parses_its_pages_once(spark, warehouse, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(reconcile, "parse_records", lambda pages: parsed.append(pages) or parse_records(pages))
+    strict_reload(recorded_feeds(spark, source_run(1, "2024-10-07", locations(3))), warehouse)
+    assert len(parsed) == 1
+
+
+def test_a_compaction_replaces_exactly_the_dates_of_its_pages(spark, warehouse):
+    first, second = "active/2024/10/1/data_0.csv", "active/2024/10/2/data_0.csv"
+    backup_compaction(files_frame(spark, {first: page(inspection(), "a,b"), second: page(inspection())}), warehouse)
+    report = backup_compaction(files_frame(spark, {second: page("c,d")}), warehouse)
+    assert_rows(report, [(day("2024-10-02"), 1, 0, 1, 0, None)])
+    assert_rows(spark.read.parquet(warehouse.path(SNAPSHOT_BAD_RECORDS)).select("raw_record"), [("a,b",), ("c,d",)])
+
+    backup_compaction(files_frame(spark, {first: page(inspection())}), warehouse)
+    assert_rows(spark.read.parquet(warehouse.path(SNAPSHOT_BAD_RECORDS)).select("raw_record"), [("c,d",)])
+
+
 def test_compaction_of_real_folders_can_be_repeated(spark, landing, warehouse):
     files = {
         "active/2024/10/1/data_0.csv": page(*locations(2), "too,short"),
@@ -208,8 +272,16 @@ def test_exported_pages_hold_every_row_once_and_in_order(spark, odd_dir, tmp_pat
 
 @pytest.mark.parametrize(("offset", "expected"), [(0, [None, "1", "1"]), (3, ["10", "2"]), (5, [])])
 def test_a_single_page_by_offset_and_limit(spark, offset, expected):
-    ordered = in_total_order(frame(spark, [inspection(camis) for camis in ["2", "1", None, "10", "1"]]))
-    assert tuples(ordered_page(ordered, offset, limit=3).select("camis")) == [(camis,) for camis in expected]
+    rows = frame(spark, [inspection(camis) for camis in ["2", "1", None, "10", "1"]])
+    assert tuples(ordered_page(rows, offset, limit=3).select("camis")) == [(camis,) for camis in expected]
+    assert tuples(ordered_page(rows, offset, limit=1).select("camis")) == [(camis,) for camis in expected[:1]]
+
+
+def test_a_deep_page_is_a_slice_of_the_export_and_sorts_few_rows(spark, sample_dir):
+    deep = ordered_page(read_inspections(spark, sample_dir), offset=20_000, limit=500)
+    exported = sorted(defined_rows(sample_dir, "paged_export"))
+    assert tuples(deep) == [(row[0], *row[2:]) for row in exported[20_000:20_500]]
+    assert spark.read.parquet(*deep.inputFiles()).count() < len(exported) / 5
 
 
 def test_exported_pages_load_back_as_the_same_table(spark, sample_dir, landing, warehouse):

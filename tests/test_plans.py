@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from placard.grades import store
 from placard.grades.latest import latest_grade
@@ -6,11 +7,13 @@ from placard.grades.summaries import SUMMARIES
 from placard.ingest.load import INSPECTIONS
 from placard.plans import daily
 from placard.plans.daily import SKIPPED_PAGES, IngestReport, daily_ingest, daily_refresh
-from placard.plans.queries import run_refresh_restart
+from placard.plans.publish import PUBLISHED_TABLES, publish_tables
+from placard.plans.queries import run_named_table_publish, run_refresh_restart
 from placard.plans.refresh import analysis_refresh, stacked_summaries
 from placard.plans.releases import RELEASE_TABLES, Releases
 from placard.plans.steps import Retry
 from placard.schema import SNAPSHOT_SCHEMA
+from placard.sources.published import PublishedWarehouse
 from placard.sql_definitions import sql_definition
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.rows import day, files_frame, frame, inspection, page, recorded_feeds, snapshot, source_run
@@ -42,6 +45,8 @@ def feeds(spark):
         source_run(1, "2024-10-02", [*rows, "too,short"], failing=[5]),
         source_run(2, "2024-10-02", rows, count="many"),
         source_run(1, "2024-10-03", rows[:2]),
+        source_run(1, "2024-10-04", rows, count="many"),
+        source_run(1, "2024-10-05", []),
     )
 
 
@@ -56,13 +61,40 @@ def test_an_ingest_archives_loads_and_reports(spark, feeds, landing, warehouse):
     assert daily_ingest(feeds, landing, warehouse, "2024-10-02") == report
 
 
-def test_a_day_on_which_nothing_loads_empties_every_table(feeds, landing, warehouse):
+def test_an_outage_keeps_every_table_and_a_count_of_zero_empties_them(feeds, landing, warehouse):
     daily_refresh(feeds, landing, warehouse, "2024-10-03")
+    assert daily_refresh(feeds, landing, warehouse, "2024-10-02", allow_gaps=False).failed
+    assert daily_refresh(feeds, landing, warehouse, "2024-10-04").failed
+    assert landing.active_pages().isEmpty() and warehouse.read(INSPECTIONS).count() == 2
     assert_rows(warehouse.read("chain_violations"), [("ALPHA", "04L", 2, 2)])
-    daily_refresh(feeds, landing, warehouse, "2024-10-04")
+
+    assert not daily_refresh(feeds, landing, warehouse, "2024-10-05").failed
     assert warehouse.read(INSPECTIONS).isEmpty() and stacked_summaries(warehouse).isEmpty()
 
 
+def test_another_session_opens_the_published_tables_by_name(spark, feeds, landing, tmp_path):
+    warehouse, reader = PublishedWarehouse(spark, tmp_path / "it's here", "portal"), spark.newSession()
+    spark.sql("CREATE VIEW portal.latest_grade AS SELECT 'stale' AS camis")
+    publish_tables(frame(spark, [inspection("earlier")]), warehouse)
+    assert_rows(reader.sql("SELECT camis FROM portal.latest_grade"), [("earlier",)])
+
+    daily_refresh(feeds, landing, warehouse, "2024-10-03")
+    reader.catalog.refreshTable("portal.latest_grade")
+    assert [reader.table(f"portal.{name}").count() for name in PUBLISHED_TABLES] == [2, 2, 1, 1, 1, 1, 1]
+    assert_rows(reader.sql("SELECT * FROM portal.chain_violations"), [("ALPHA", "04L", 2, 2)])
+
+
+def test_the_published_columns_are_those_of_the_analyses(spark, odd_dir):
+    connection, expected = duckdb_over(odd_dir), []
+    for name in PUBLISHED_TABLES:
+        table = connection.sql(f"FROM {name}" if name == INSPECTIONS else sql_definition(name)).to_arrow_table()
+        for field, column in zip(from_arrow_schema(table.schema, prefer_timestamp_ntz=True), table.columns):
+            figures = len(column), column.null_count, len(column.drop_null().unique())
+            expected.append((name, field.name, field.dataType.simpleString(), *figures))
+    assert len(expected) == 74
+    assert_rows(run_named_table_publish(spark, odd_dir), expected)
+
+
 def test_a_step_is_retried_once_and_later_steps_wait_for_it(feeds, landing, warehouse, monkeypatch):
     monkeypatch.setattr(daily, "csv_load", failing(daily.csv_load, times=3))
     with pytest.raises(Outage):

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from placard.runtime.shared_path import SharedPath
 from placard.schema import TABLE_SCHEMAS
 from placard.sources.inputs import stream_input
+from placard.sources.warehouse import Table
 from placard.streaming import citations, followups, grades, pages
 from tests.support.compare import ask, assert_rows, defined_rows
 from tests.support.odd_tables import odd_tables
-from tests.support.rows import arrow_table, day, files_frame, inspection, page, write_tables
+from tests.support.rows import INITIAL, arrow_table, day, files_frame, inspection, page, snapshot, write_tables
 
 STREAMS = [
     (pages.stream_page_ingest, "landing_files", pages.page_log),
@@ -24,6 +25,7 @@ STREAMS = [
     (followups.stream_inspection_rounds, "inspections", followups.inspection_rounds),
     (followups.stream_reinspection_match, "inspections", followups.repeat_alerts),
 ]
+CONSULTING = [stream for stream in STREAMS if stream[2] not in (pages.page_log, citations.moving_counts)]
 
 
 class Inbox:
@@ -80,6 +82,31 @@ def test_batches_restarts_and_a_crash_change_nothing(warehouse, tmp_path, monkey
         assert_rows(warehouse.read(pages.PAGE_BAD_RECORDS), defined_rows(whole, "csv_quarantine"))
 
 
+@pytest.mark.parametrize(("start", "table", "result"), CONSULTING, ids=[start.__name__ for start, _, _ in CONSULTING])
+def test_a_batch_of_one_location_reads_a_small_part_of_what_is_stored(
+    warehouse, tmp_path, monkeypatch, start, table, result
+):
+    def visits(camis):
+        return snapshot("2024-01-01", inspection(camis, "2023-01-01", inspection_type=INITIAL), inspection(camis))
+
+    inbox = Inbox(warehouse, tmp_path, table, start)
+    inbox.deliver([row for number in range(320) for row in visits(str(number))])
+    inbox.catch_up()
+
+    read, locations_read = Table.read, []
+
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        if "camis" in rows.columns:
+            locations_read.append(rows.select("camis").distinct().count())
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    inbox.deliver(visits("7"))
+    inbox.catch_up()
+    assert 0 < sum(locations_read) < 320 / 8
+
+
 def test_a_late_visit_joins_two_inspection_rounds_in_a_running_stream(warehouse, tmp_path):
     inbox = Inbox(warehouse, tmp_path, "inspections", followups.stream_inspection_rounds)
     table = followups.inspection_rounds(warehouse)

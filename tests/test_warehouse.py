@@ -21,6 +21,21 @@ def test_replace_leaves_nothing_of_the_old_rows(spark, warehouse):
     assert opened_before.count() == 3
 
 
+def test_ten_replacements_leave_three_copies(spark, warehouse):
+    for size in range(10):
+        warehouse.table("numbers").replace(spark.range(size))
+        for name, rows in warehouse.write_split(spark.range(size), F.lit("a"), {"a": ["id"], "b": ["id"]}).items():
+            warehouse.table(name).replace(rows)
+    assert [warehouse.read(name).count() for name in ("numbers", "a", "b")] == [9, 9, 0]
+    assert len(list(Path(warehouse.root).rglob("_SUCCESS"))) == 3 + 3
+
+
+def test_a_stray_file_among_the_commits_does_no_harm(spark, warehouse):
+    table = warehouse.table("numbers").replace(spark.range(3))
+    Path(warehouse.path("numbers/commits/notes.txt")).touch()
+    assert (table.version(), table.append(spark.range(2)).read().count()) == (1, 5)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("numbers").replace(spark.range(3), progress="first")
     with pytest.raises(PySparkException):
@@ -63,6 +78,16 @@ def test_upserts_insert_update_and_delete(spark, warehouse, max_pending, folders
     assert (table.progress(), len(warehouse.table("pairs").folders())) == (3, folders)
 
 
+def test_upserts_of_one_key_rewrite_only_its_bucket(spark, warehouse):
+    table = KeyedTable(warehouse, "pairs", PAIRS, ["name"], max_pending=1, bucket_by="name")
+    table.upsert(frame(spark, [(str(number), 0) for number in range(200)], PAIRS))
+    first_files = set(table.read().inputFiles())
+    for value in (1, 2, 3):
+        table.upsert(frame(spark, [("7", value)], PAIRS))
+    assert_rows(table.read(), [(str(number), 3 * (number == 7)) for number in range(200)])
+    assert (len(first_files), len(first_files - set(table.read().inputFiles()))) == (warehouse.buckets, 1)
+
+
 def test_staged_rows_are_removed_and_materialized_ones_stay(spark):
     kept = materialize(spark.range(2))
     with staged(spark.range(3), spark) as rows:
