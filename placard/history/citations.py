@@ -7,9 +7,9 @@ The source publishes only full copies: it corrects rows in place and drops old o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placard.functions.dates import date_literal, inspection_day, was_visited
+from placard.functions.dates import inspection_day, was_visited
 from placard.history.timeline import Timeline
-from placard.sources.snapshots import newest_date, snapshots_after
+from placard.sources.snapshots import snapshot_dates
 from placard.sources.warehouse import Table, Warehouse
 
 CITATION = ("camis", "inspection_date", "inspection_type", "violation_code")
@@ -30,10 +30,12 @@ def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     different number of repeats is no change.
     """
     timeline = Timeline.of(snapshots)
+    # A digest stands in for the content, whose descriptions would be most of the shuffle.
+    content = F.unhex(F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in _CONTENT])), 256))
     versions = (
-        timeline.before_and_after(snapshots.select("snapshot_date", *CITATION, *_CONTENT))
+        timeline.before_and_after(snapshots.select("snapshot_date", *CITATION, content.alias("content")))
         .where(timeline.previous().isNotNull())
-        .groupBy("snapshot_date", *CITATION, *_CONTENT)
+        .groupBy("snapshot_date", *CITATION, "content")
         .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
     )
     citations = versions.groupBy("snapshot_date", *CITATION).agg(
@@ -55,13 +57,14 @@ def citation_history(warehouse: Warehouse) -> Table:
 def history_merge(snapshots: DataFrame, warehouse: Warehouse) -> Table:
     """Merge one or more snapshots into the history: known citations are updated and new ones inserted.
 
-    The table records the newest date that it holds, and that date and earlier ones are passed over. A
-    merge can therefore be repeated, and never needs the older snapshots.
+    The table records the dates that it holds, and only those are passed over. A merge can therefore be repeated,
+    snapshots can come in any order, and none is needed again later.
     """
     history = citation_history(warehouse)
-    new = snapshots_after(snapshots, history.progress())
-    newest = newest_date(new)
-    if newest is None:
+    merged_dates = history.progress() or []
+    new = snapshots.where(~F.col("snapshot_date").isin([F.lit(day).cast("date") for day in merged_dates]))
+    dates = sorted(merged_dates + [day.isoformat() for day in snapshot_dates(new)])
+    if dates == merged_dates:
         return history
 
     seen = [F.col("snapshot_date").alias(name) for name in ("first_seen", "last_seen", "new_date")]
@@ -81,10 +84,10 @@ def history_merge(snapshots: DataFrame, warehouse: Warehouse) -> Table:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             (F.sum("snapshot_count") + F.size(F.collect_set("new_date"))).alias("snapshot_count"),
-            (F.max("last_seen") == date_literal(newest)).alias("is_current"),
+            (F.max("last_seen") == F.lit(dates[-1]).cast("date")).alias("is_current"),
         )
     )
-    return history.replace(merged, progress=newest.isoformat())
+    return history.replace(merged, progress=dates)
 
 
 def late_arrivals(snapshots: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from placard.grades.latest import latest_grade, location_grades
 from placard.grades.summaries import TOP_K
 from placard.history.timeline import Timeline
 from placard.operators.counts import count_by, rank_within, top_k_with_ties
-from placard.runtime.scratch import materialize
+from placard.runtime.scratch import discard, materialize
 from placard.sources.snapshots import read_snapshots, snapshot_dates, snapshot_on, snapshots_after, write_snapshots
 from placard.sources.warehouse import KeyedTable, Warehouse
 from placard.visits.rollup import VISIT_KEY, visit_rows
@@ -73,6 +73,7 @@ def latest_grade_upsert(snapshots: DataFrame, warehouse: Warehouse) -> KeyedTabl
     changes = materialize(_grade_changes(results, Timeline(dates)).sortWithinPartitions("snapshot_date"))
     for day in new_dates:
         table.upsert(snapshot_on(changes, day).withColumnRenamed("snapshot_date", "updated_on"), day.isoformat())
+    discard(changes)
     return table
 
 
@@ -91,8 +92,9 @@ def yearly_count_deltas(snapshots: DataFrame) -> DataFrame:
 def boro_top_backfill(snapshots: DataFrame, warehouse: Warehouse, k: int = TOP_K) -> None:
     """Store each borough's top codes under each date in ``snapshots``. Other stored dates stay untouched."""
     counts = count_by(latest_grade(snapshots, per=["snapshot_date"]), "snapshot_date", "boro", "violation_code")
-    top = top_k_with_ties(rank_within(counts, "snapshot_date", "boro"), k)
-    write_snapshots(top, warehouse.path(BORO_TOP_BY_DATE))
+    top = materialize(top_k_with_ties(rank_within(counts, "snapshot_date", "boro"), k))
+    write_snapshots(top, warehouse.path(BORO_TOP_BY_DATE), snapshot_dates(snapshots))
+    discard(top)
 
 
 def boro_top_movements(warehouse: Warehouse, timeline: Timeline) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placard.history import citations, grades, locations
+from placard.history import citations, dimensions, grades, locations
 from placard.history.archive import describe_snapshots
 from placard.history.timeline import Timeline
 from placard.runtime.scratch import scratch_path
@@ -63,6 +63,16 @@ def run_location_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).table("location_versions").replace(versions).read()
 
 
+def run_history_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store linked tables of location versions, visits and citations, and credit each visit to its version.
+
+    A restaurant that changes its name or cuisine then leaves its past with the old one.
+    """
+    warehouse = Warehouse.temporary(spark)
+    dimensions.build_history_warehouse(_snapshots(spark, data_dir), warehouse)
+    return dimensions.credited_visits(warehouse)
+
+
 def run_location_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each location's arrivals in the source and departures from it.
 

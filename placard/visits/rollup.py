@@ -4,6 +4,8 @@ A *visit* is a location, a day and an inspection type. The table repeats a visit
 row of every violation, so anything that counts visits or averages scores starts here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +20,15 @@ def visit_rows(inspections: DataFrame) -> DataFrame:
     return inspections.where(F.isnotnull("camis") & was_visited()).withColumn("visit_day", inspection_day())
 
 
-def visits_with_codes(inspections: DataFrame) -> DataFrame:
+def visits_with_codes(inspections: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per visit, with its sorted distinct ``codes``; the code book bounds their number.
 
     It is a single aggregation, so Spark reads and computes only the fields that the caller goes on to use.
+    ``per`` names columns, such as ``snapshot_date``, whose values are to be treated as separate tables.
     """
     codes = F.collect_set("violation_code")
     critical_codes = F.collect_set(F.when(is_critical(), F.col("violation_code")))
-    visits = visit_rows(inspections).groupBy(*VISIT_KEY)
+    visits = visit_rows(inspections).groupBy(*per, *VISIT_KEY)
     return visits.agg(
         *[F.min(name).alias(name) for name in ("dba", "boro", "cuisine_description")],
         F.max("score").alias("score"),

@@ -1,8 +1,10 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from placard.history.citations import citation_history, history_merge, snapshot_diff
+from placard.history.dimensions import CITATIONS, build_history_warehouse, credited_visits
 from placard.history.grades import (
     BORO_TOP_BY_DATE,
     boro_top_backfill,
@@ -42,6 +44,7 @@ def test_only_a_change_of_content_is_a_change(spark):
     later = [kept, kept | {"dba": "RENAMED"}, corrected | {"score": 9}, inspection(violation_code="08A")]
     changes = snapshot_diff(archive(spark, [kept, corrected, dropped], later)).select("violation_code", "change")
     assert_rows(changes, [("02B", "changed"), ("10F", "removed"), ("08A", "added")])
+    assert not re.search("Exchange .*violation_description", executed_plan(changes))
 
 
 def test_a_location_that_leaves_returns_and_changes_back(spark):
@@ -83,3 +86,34 @@ def test_one_date_of_the_backfill_can_be_rebuilt_alone(spark, warehouse):
     assert sorted(second_folder.iterdir()) == files_before
     movements = boro_top_movements(warehouse, Timeline.of(snapshots))
     assert_rows(movements, [(FIRST, None, "04L", 1, 1, None), (SECOND, None, "04L", 1, 1, 1)])
+
+
+def test_a_date_that_is_rebuilt_to_nothing_keeps_no_old_rows(spark, warehouse, tmp_path):
+    snapshots = archive(spark, [inspection()], [inspection()])
+    boro_top_backfill(snapshots, warehouse)
+    boro_top_backfill(archive(spark, [inspection(grade=None)]), warehouse)
+    assert_rows(boro_top_movements(warehouse, Timeline.of(snapshots)), [(SECOND, None, "04L", 1, 1, None)])
+
+    for date, rows in [(FIRST, [inspection("kept")]), (SECOND, [inspection("stale")]), (SECOND, [])]:
+        write_snapshot(frame(spark, rows), tmp_path / "archive", date)
+    assert_rows(read_snapshots(spark, tmp_path / "archive").select("camis"), [("kept",)])
+
+
+def test_snapshots_can_be_merged_in_any_order(spark, odd_dir, warehouse):
+    snapshots = read_input(spark, odd_dir, "inspection_snapshots")
+    oldest, *others = snapshot_dates(snapshots)
+    for date in [others.pop(), oldest, *reversed(others), oldest]:
+        history_merge(snapshot_on(snapshots, date), warehouse)
+    assert_rows(citation_history(warehouse).read(), defined_rows(odd_dir, "history_merge"))
+
+
+def test_a_renaming_moves_no_old_visit_to_the_new_name(spark, warehouse):
+    dropped, corrected = inspection(when="2022-02-02", dba="OLD"), inspection(when="2023-03-03", dba="OLD")
+    renamed = [corrected | {"dba": "NEW", "score": 7, "violation_code": None}, inspection(when=DATES[1], dba="NEW")]
+    for _ in range(2):
+        build_history_warehouse(archive(spark, [dropped, corrected], renamed), warehouse)
+    assert_rows(
+        credited_visits(warehouse).select("visit_day", "dba", "score", "code_count", "last_seen"),
+        [(day("2022-02-02"), "OLD", 10, 1, FIRST), (day("2023-03-03"), "OLD", 7, 0, SECOND), (SECOND, "NEW", 10, 1, SECOND)],
+    )
+    assert warehouse.read(CITATIONS).count() == 2
