@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placard.dashboard import views
+from placard.dashboard.documents import export_location_documents
 from placard.grades import summaries
 from placard.grades.queries import read_latest_grade
 from placard.runtime.scratch import materialize
+from placard.sources.inputs import read_inspections
+from placard.sources.warehouse import Warehouse
 
 
 def run_map_markers(
@@ -66,3 +69,12 @@ def run_dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
         summaries.top_violations_per_boro(latest),
         summaries.chain_violations(latest),
     )
+
+
+def run_location_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export each location's grade, visits and violations as one line of JSON, and read the export back.
+
+    ``folder`` is the warehouse that keeps the export, in place of an earlier one.
+    """
+    warehouse = Warehouse(spark, folder) if folder else Warehouse.temporary(spark)
+    return export_location_documents(read_inspections(spark, data_dir), warehouse).read()

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placard.locations.directory import location_directory
 from placard.maps.hotspots import low_grade_hotspots
+from placard.maps.placement import missing_position_fill
 from placard.maps.places import graded_places, map_grid_cells, nearest_a_grade
 from placard.sources.inputs import read_inspections
 
@@ -26,3 +28,11 @@ def run_low_grade_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     A cluster hints at a cause beyond one kitchen, such as pests in a block.
     """
     return low_grade_hotspots(graded_places(read_inspections(spark, data_dir)))
+
+
+def run_missing_position_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each location without coordinates the middle of those at its address, in its street or in its zip code.
+
+    The map would otherwise leave it out without a trace.
+    """
+    return missing_position_fill(location_directory(read_inspections(spark, data_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placard.locations.directory import location_directory
 from placard.models.cuisine import cuisine_from_name
+from placard.models.factor_effects import score_factor_effects
 from placard.models.forecast import monthly_violation_forecast
 from placard.models.next_violations import predict_next_violations
 from placard.models.segments import violation_profile_segments
@@ -60,3 +61,11 @@ def run_monthly_violation_forecast(
 ) -> DataFrame:
     """Project each code's citations for the months from the cut-off on, beside the true counts."""
     return monthly_violation_forecast(_citations(spark, data_dir), dt.date.fromisoformat(cutoff), months)
+
+
+def run_score_factor_effects(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Split the scores of initial inspections into the effects of chain, cuisine, borough, season and year.
+
+    A plain mean would blame a cuisine for the borough that it is common in.
+    """
+    return score_factor_effects(read_visits(spark, data_dir), penalty)
