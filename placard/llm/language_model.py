@@ -131,8 +131,8 @@ def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, we
     blocks, copies = -(-len(weights) // _ROWS_PER_BLOCK), texts.rdd.getNumPartitions()
     while copies > 1:
         copies = -(-copies // _FAN_IN)
-        dealt = changes.repartition(blocks * copies, "block", F.pmod(F.xxhash64("change"), F.lit(copies)))
-        changes = dealt.mapInArrow(_average, _CHANGES_SCHEMA)
+        lanes = changes.withColumn("lane", F.spark_partition_id() % copies)
+        changes = lanes.repartition(blocks * copies, "block", "lane").drop("lane").mapInArrow(_average, _CHANGES_SCHEMA)
 
     stored, updated = materialize(changes), weights.copy()
     for first, _, change in _read_changes(_average(stored.toArrow().to_batches())):
@@ -189,8 +189,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     state = share(documents.sparkSession, (model.architecture, model.lexicon, model.weights))
     sums = per_text(partial(_partial_sums, state=state), _SUMS_SCHEMA, _CHUNK_BYTES)(whole_text())
-    others = F.struct("*").withField("text", F.lit(0))
-    parts = materialize(documents.select(others.alias("row"), sums.alias("s"), F.monotonically_increasing_id().alias("id")))
+    without_text = F.struct("*").withField("text", F.lit(0)).alias("row")
+    parts = materialize(documents.select(without_text, sums.alias("s"), F.monotonically_increasing_id().alias("id")))
 
     rare = parts.select("id", F.explode("s.rare").alias("key")).join(model.vocabulary, "key").groupBy("id")
     found = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
