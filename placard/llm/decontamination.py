@@ -41,7 +41,9 @@ class OverlapRule:
         if any(mask.strip("-") != mask or set(mask) | {"-"} != {"#", "-"} for mask in self.masks):
             raise ValueError("a mask consists of '#' and '-', and starts and ends with '#'")
         placings = [
-            {shift + step for step in _steps(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
+            {shift + step for step in _steps(mask)}
+            for mask in self.masks
+            for shift in range(self.window - len(mask) + 1)
         ]
         for swapped in combinations(range(self.window), self.substitutions):
             if not any(placing.isdisjoint(swapped) for placing in placings):

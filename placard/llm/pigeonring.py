@@ -67,7 +67,7 @@ def _links(members: DataFrame, max_distance: int) -> DataFrame:
 
 
 def hamming_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 256) -> DataFrame:
-    """The pairs ``a`` < ``b`` of the distinct values in ``fingerprint`` that differ in at most ``max_distance`` bits."""
+    """The pairs ``a`` < ``b`` of a table of distinct ``fingerprint`` values within ``max_distance`` bits."""
     if not 0 <= max_distance < 64 or max_bucket < 2**max_distance:
         raise ValueError("max_distance must be 0 to 63, and max_bucket at least 2 to the power of it")
     rings = fingerprints.select(

@@ -80,7 +80,8 @@ def train_pii_model(
     if candidates.select("calibrates", "label").distinct().count() < 4:
         raise ValueError("the examples hold too few true and false candidates to train and calibrate on")
     growing = candidates.where("NOT calibrates").select("label", array_to_vector("features").alias("features"))
-    margin = boosted_margin_sql(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=1).fit(growing), "features")
+    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=1).fit(growing)
+    margin = boosted_margin_sql(boosted, "features")
 
     held_out = materialize(candidates.where("calibrates").select("kind", "label", F.expr(margin).alias("margin")))
     scaling = LogisticRegression(regParam=0.001, maxIter=20).fit(
@@ -137,7 +138,9 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def rewrite(encoded: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), encoded.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            # The decoder drops one leading mark, which must not be one of the text's own.
+            piece = F.concat(F.lit(_BYTE_ORDER_MARK), encoded.substr(4 * start + 1, 4 * (end - start)))
+            return F.decode(piece, "UTF-32")
 
         def up_to_marker(span: Column, reached: Column) -> Column:
             marked = F.concat(between(reached, span.start), F.lit("["), F.upper(span.kind), F.lit("]"))

@@ -41,7 +41,8 @@ def _passes_luhn(value: Column) -> Column:
         return doubled - F.when(doubled > 9, 9).otherwise(0)
 
     terms = F.transform(F.split(F.reverse(_digits(value)), ""), term)
-    return F.when(F.length(_digits(value)).between(14, 19), F.aggregate(terms, F.lit(0), add) % 10 == 0).otherwise(False)
+    has_card_length = F.length(_digits(value)).between(14, 19)
+    return F.when(has_card_length, F.aggregate(terms, F.lit(0), add) % 10 == 0).otherwise(False)
 
 
 def _has_octets(value: Column) -> Column:

@@ -27,7 +27,7 @@ def odd_rows():
         (9002, ""),
         (9003, " \t\n\v\f\r "),
         (9004, "one"),
-        (9005, "ÉCOLE École x y \x1c \x00 𝒳😀 ﻿\x85 İß\r\n"),
+        (9005, "ÉCOLE École\u00a0x\u2003y \x1c \x00 𝒳😀 \ufeff\x85 İß\r\n"),
         (9006, lines),
         (9006, lines),
         (9006, prose(907, 70)),

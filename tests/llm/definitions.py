@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import xxhash
 
@@ -60,7 +61,7 @@ def best_two_fit(lengths, capacity):
                 packed.append(length)
                 unpacked.remove(length)
         gap = capacity - sum(packed[:-1])
-        pairs = [(a + b, b, a) for at, a in enumerate(unpacked) for b in unpacked[at + 1 :] if packed[-1] < a + b <= gap]
+        pairs = [(a + b, b, a) for a, b in combinations(unpacked, 2) if packed[-1] < a + b <= gap]
         if len(packed) > 1 and pairs:
             _, shorter, longer = max(pairs)
             unpacked.remove(shorter)

@@ -18,7 +18,7 @@ def matched_places(ours, theirs):
     """The tokens of ``ours`` that agree within a window of 13 with at least 11 agreements, at any alignment."""
     places = set()
     for shift in range(-len(theirs), len(ours)):
-        agreeing = [at for at, token in enumerate(ours) if 0 <= at - shift < len(theirs) and token == theirs[at - shift]]
+        agreeing = [at for at, _ in set(enumerate(ours)) & set(enumerate(theirs, shift))]
         for first in agreeing:
             window = [at for at in agreeing if first <= at < first + 13]
             places.update(window if len(window) >= 11 else [])
@@ -51,7 +51,8 @@ def test_overlaps_agree_with_trying_every_alignment(spark):
 def test_odd_rows_on_both_sides(spark):
     long, short = prose(1, 30), prose(2, 8)
     items = [(2, long), (1, long), (1, long), (None, short), (3, "one"), (4, None), (5, "")]
-    leaks = [(1, long.upper().replace(" ", ",\n")), (2, f"see {short}."), (None, long), (3, f"{prose(3, 200_000)} {long}")]
+    leaks = [(1, long.upper().replace(" ", ",\n")), (2, f"see {short}."), (None, long)]
+    leaks.append((3, f"{prose(3, 200_000)} {long}"))
     clean = [*odd_rows(), (4, short.rpartition(" ")[0])]
     corpus = with_clashing_columns(documents(spark, leaks + leaks[:1] + clean), "contaminated", "seed", "position")
     flagged = flag_contaminated(corpus, benchmark(spark, items)).where("contaminated")

@@ -61,6 +61,7 @@ def test_empty_tables(spark):
 def test_accuracy_on_held_out_documents(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, columns=("doc_id", "lang")))
     report = run_language_id(spark, sample_dir).collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in report)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
     right = [row.lang_pred == truth[row.doc_id] for row in report if row.held_out]
     assert len(report) == len(truth) and sum(right) > 0.97 * len(right)

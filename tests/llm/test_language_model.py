@@ -84,7 +84,8 @@ def test_a_step_follows_the_gradient_of_the_log_likelihood():
     for place in map(tuple, moved):
         nudge = np.zeros_like(before)
         nudge[place] = 0.01
-        up, down = (Softmax(SMALL, before + sign * nudge, mass).log_probabilities(features, cells)[0] for sign in (1, -1))
+        nudged = [Softmax(SMALL, weights, mass) for weights in (before + nudge, before - nudge)]
+        up, down = (softmax.log_probabilities(features, cells)[0] for softmax in nudged)
         step = (learner.weights[place] - before[place]) / SMALL.learning_rate
         assert step == pytest.approx((up - down) / 0.02, abs=1e-3)
 

@@ -15,7 +15,7 @@ from tests.llm import definitions
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0  　.,'\"-_1²aZé語я😀\x00\x7f", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000.,'\"-_1²aZé語я😀\x00\x7f", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def plain_tokenizer(file):
@@ -59,7 +59,7 @@ def test_the_documents_can_be_read_back_from_the_sequences(spark):
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 16
 
     places = tuples(packed.select("doc_id", "piece", "start", "sequence_id", "offset", "length"))
-    found = [(*piece, sequences[number][offset : offset + length].tolist()) for *piece, number, offset, length in places]
+    found = [(*piece, sequences[number][at : at + length].tolist()) for *piece, number, at, length in places]
     ids_of, expected = plain_tokenizer(default_tokenizer_file()), []
     for doc_id, text in rows:
         ids = [*ids_of(text), 2]
