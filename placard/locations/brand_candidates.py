@@ -63,8 +63,8 @@ def _pairs(members: DataFrame) -> DataFrame:
     neighbours = consecutive_pairs(shared.drop("next", "size"), order=["sign"], group=["field", "key"])
 
     def oriented(pairs: DataFrame) -> DataFrame:
-        one, other = (F.struct((-F.col(f"{side}location_count")).alias("rank"), f"{side}sign") for side in ("", "next."))
-        return pairs.select(F.greatest(one, other).sign.alias("variant"), F.least(one, other).sign.alias("main"), "field")
+        sides = [F.struct((-F.col(f"{side}location_count")).alias("rank"), f"{side}sign") for side in ("", "next.")]
+        return pairs.select(F.greatest(*sides).sign.alias("variant"), F.least(*sides).sign.alias("main"), "field")
 
     met = oriented(shared).union(oriented(neighbours)).where(F.col("variant") != F.col("main"))
     return met.groupBy("variant", "main").agg(F.collect_set("field").alias("fields"))

@@ -62,7 +62,8 @@ def _copy_rates(shares: DataFrame) -> Column:
     # Half a case each way keeps a field from ever being certain proof or certain disproof.
     rate = (F.greatest(copied, F.lit(0.0)) + 0.5) / (possible + 1)
     learned = dict(per_name.where(F.col("known") > 1).groupBy("field").agg(rate).collect())
-    return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit([learned.get(field, 0.5) for field in _FIELDS]))[F.col("field")]
+    rates = [learned.get(field, 0.5) for field in _FIELDS]
+    return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit(rates))[F.col("field")]
 
 
 def _with_evidence(candidates: DataFrame, shares: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def _cells(visits: DataFrame) -> DataFrame:
         "year": F.year("visit_day").cast("string"),
     }
     scored = visits.where(is_kind(INITIAL) & F.isnotnull("score")).withColumns(levels)
-    return scored.groupBy(*levels).agg(F.count("*").alias("visits"), F.sum(F.col("score").cast("double")).alias("points"))
+    points = F.sum(F.col("score").cast("double")).alias("points")
+    return scored.groupBy(*levels).agg(F.count("*").alias("visits"), points)
 
 
 def _solve(parts: DataFrame, penalty: float) -> Column:
@@ -82,5 +83,6 @@ def score_factor_effects(visits: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     explained = F.aggregate("terms", F.lit(0.0), lambda total, entry: total + entry.uses * effects[entry.term])
     figures = ["visits", (F.col("points") / F.col("visits")).alias("mean_score")]
-    small = listed.groupBy("factor", "level").agg(*_sums()).select("factor", "level", *figures, effects[term].alias("effect"))
+    levels = listed.groupBy("factor", "level").agg(*_sums())
+    small = levels.select("factor", "level", *figures, effects[term].alias("effect"))
     return small.union(chains.select(F.lit("chain"), "chain", *figures, (excess - explained) / damped_visits))

@@ -12,7 +12,8 @@ def test_effects_agree_with_solving_the_whole_regression(spark, request, tables)
     question = """
         SELECT dba, cuisine_description, boro, visit_day, score FROM inspection_visits
         WHERE score IS NOT NULL
-          AND inspection_type IN ('Cycle Inspection / Initial Inspection', 'Pre-permit (Operational) / Initial Inspection')
+          AND inspection_type IN ('Cycle Inspection / Initial Inspection',
+                                  'Pre-permit (Operational) / Initial Inspection')
     """
     seasons = {month: season for season, months in SEASON_MONTHS.items() for month in months}
     visits = ask(data_dir, question, "inspection_visits")

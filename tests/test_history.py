@@ -114,6 +114,10 @@ def test_a_renaming_moves_no_old_visit_to_the_new_name(spark, warehouse):
         build_history_warehouse(archive(spark, [dropped, corrected], renamed), warehouse)
     assert_rows(
         credited_visits(warehouse).select("visit_day", "dba", "score", "code_count", "last_seen"),
-        [(day("2022-02-02"), "OLD", 10, 1, FIRST), (day("2023-03-03"), "OLD", 7, 0, SECOND), (SECOND, "NEW", 10, 1, SECOND)],
+        [
+            (day("2022-02-02"), "OLD", 10, 1, FIRST),
+            (day("2023-03-03"), "OLD", 7, 0, SECOND),
+            (SECOND, "NEW", 10, 1, SECOND),
+        ],
     )
     assert warehouse.read(CITATIONS).count() == 2

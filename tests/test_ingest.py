@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from placard.ingest import reconcile
 from placard.ingest.compaction import SNAPSHOT_BAD_RECORDS, SNAPSHOTS, backup_compaction
-from placard.ingest.download import IncompleteSource, fetch_pages, page_requests, paged_download, paged_scan, source_runs
+from placard.ingest.download import (
+    IncompleteSource,
+    fetch_pages,
+    page_requests,
+    paged_download,
+    paged_scan,
+    source_runs,
+)
 from placard.ingest.export import ordered_page, paged_export
 from placard.ingest.load import BAD_RECORDS, INSPECTIONS, LoadReport, csv_load
 from placard.ingest.reconcile import feed_load_status, strict_reload
@@ -90,7 +97,8 @@ def test_a_scan_raises_on_a_gap_unless_told_to_skip_it(spark):
 
 def test_a_count_must_be_one_whole_json_value(spark):
     # Made-up answers, most of them corrupted on purpose.
-    usable = ['[{"count":"5"}]', ' [ {"count" : "5"} ]\n', '[{"count":"5"},{"a":1,"a":2}]', '[{"a":1,"a":2,"count":"5"},7]']
+    usable = ['[{"count":"5"}]', ' [ {"count" : "5"} ]\n', '[{"count":"5"},{"a":1,"a":2}]']
+    usable.append('[{"a":1,"a":2,"count":"5"},7]')
     tails = [',"x":[1]', "} junk ]", "]", ",1", ',"x"]', " []"]
     unusable = ['[{"count":"5"}]' + tail for tail in tails] + ['[{"count":5}]', '{"count":"5"}', "[{'count':'5'}]"]
     unusable += ['[{"count":"5"},]', '[{"count":"5"},NaN]', '["{\\"count\\":\\"5\\"}"]', "[]", "", None]
@@ -103,7 +111,8 @@ def test_only_pages_with_several_answers_are_shuffled(spark):
     feeds = recorded_feeds(spark, source_run(1, "2024-10-02", locations(40), count=35))
     second_try = feeds.pages.where("page_offset = 5").withColumns({"attempt": F.lit(2), "body": F.lit("later")})
     pages = fetch_pages(RecordedFeeds(feeds.counts, feeds.pages.union(second_try))).pages
-    assert_rows(pages.select("page_offset", "body"), feeds.pages.where("page_offset < 35").select("page_offset", "body"))
+    requested = feeds.pages.where("page_offset < 35")
+    assert_rows(pages.select("page_offset", "body"), requested.select("page_offset", "body"))
     assert executed_plan(pages).count("Exchange hashpartitioning") == 1
 
 

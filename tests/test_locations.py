@@ -139,7 +139,7 @@ def test_names_of_common_words_are_decided_by_their_other_details(spark, stop_wo
     add("a namesake", "GOLDEN GRILL", "Korean", 3)
 
     resolved = brand_resolution(location_directory(frame(spark, rows)), stop_words)
-    found = {(camis.split(":")[0], brand) for camis, brand in tuples(resolved.select("camis", "brand_id")) if ":" in camis}
+    found = {(row.camis.split(":")[0], row.brand_id) for row in resolved.collect() if ":" in row.camis}
     assert len(found) == len(dict(found)) == len({brand for _, brand in found}), sorted(found)
 
 

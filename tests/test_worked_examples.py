@@ -132,7 +132,8 @@ def test_spellings_of_one_name_make_one_chain(run):
 
 
 def test_only_a_majority_makes_a_cuisine_the_usual_one(run):
-    branches = [("ALPHA", cuisine) for cuisine in ("Tea", "Tea", "Tea", "Thai", None)] + [("BETA", "Tea"), ("BETA", "Thai")]
+    branches = [("ALPHA", cuisine) for cuisine in ("Tea", "Tea", "Tea", "Thai", None)]
+    branches += [("BETA", "Tea"), ("BETA", "Thai")]
     rows = [inspection(str(number), dba=dba, cuisine_description=kind) for number, (dba, kind) in enumerate(branches)]
     expected = [("3", "ALPHA", "Thai", "Tea", 3, 5), ("4", "ALPHA", None, "Tea", 3, 5)]
     assert_rows(run("chain_cuisine_mismatch", rows), expected)
@@ -181,7 +182,8 @@ def test_bunching_counts_two_points_on_each_side_of_a_cutoff(run):
 
 def test_the_wording_cited_last_is_current(run):
     uses = [("2021-01-01", "old"), ("2022-01-01", "old"), ("2023-01-01", "new"), ("2024-01-01", None)]
-    history = run("violation_wording_history", [inspection(when=when, violation_description=text) for when, text in uses])
+    rows = [inspection(when=when, violation_description=text) for when, text in uses]
+    history = run("violation_wording_history", rows)
     first, second, third = (day(when) for when, _ in uses[:3])
     assert_rows(history, [("04L", "old", first, second, 2, False), ("04L", "new", third, third, 1, True)])
 
@@ -198,7 +200,8 @@ def test_a_position_is_borrowed_from_the_narrowest_area_that_has_one(run):
     def place(camis, building, street, zipcode, degrees=None):
         return inspection(camis, building=building, street=street, zipcode=zipcode, latitude=degrees, longitude=degrees)
 
-    donors = [place("a", "1", "ELM ST", "01", "1"), place("b", "2", "ELM ST", "01", "2"), place("c", "1", "", "01", "9")]
+    donors = [place("a", "1", "ELM ST", "01", "1"), place("b", "2", "ELM ST", "01", "2")]
+    donors.append(place("c", "1", "", "01", "9"))
     lost = [place("1", "1", "elmst", "0 1"), place("2", None, "Elm St", "01"), place("3", "1", " ", "01")]
     filled = run("missing_position_fill", [*donors, *lost, place("4", "1", "ELM ST", "1")])
     expected = [("1", "address", 1, 1.0), ("2", "street", 2, 1.5), ("3", "zipcode", 3, 2.0), ("4", "none", 0, None)]
@@ -214,5 +217,5 @@ def test_a_new_export_of_documents_replaces_the_old_one(spark, tmp_path):
 
     violations = [{"violation_code": code, "description": None, "critical": False} for code in "xy"]
     visit = {"visit_day": "2023-01-15", "inspection_type": REINSPECTION, "score": 10, "grade": "A", "closed": False}
-    assert (visited["dba"], visited["phone"], visited["visits"]) == ('É "A"\n', "", [visit | {"violations": violations}])
-    assert unvisited["visits"] == []
+    assert (visited["dba"], visited["phone"]) == ('É "A"\n', "")
+    assert (visited["visits"], unvisited["visits"]) == ([visit | {"violations": violations}], [])
