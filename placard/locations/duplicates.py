@@ -10,7 +10,7 @@ from placard.operators.edit_distance import two_edit_pairs
 from placard.operators.joins import join_on
 from placard.runtime.scratch import materialize
 
-_SALTS = 32
+_IDS_PER_SALT = 64
 
 
 def duplicate_locations(directory: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -28,9 +28,11 @@ def duplicate_locations(directory: DataFrame, stop_words: DataFrame) -> DataFram
     matches = two_edit_pairs(names.drop("count")).union(equal_names)
 
     # Many ids under one name give a square number of pairs from few rows; the salt spreads that over tasks.
-    one_side = join_on(tenants.toDF("block", "a", "one"), matches, ["block", "a"])
-    one_side = one_side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    other_side = tenants.toDF("block", "b", "other").withColumn("salt", F.pmod(F.hash("other"), F.lit(_SALTS)))
+    sizes = names.select("block", F.col("text").alias("b"), F.ceil(F.col("count") / _IDS_PER_SALT).alias("salts"))
+    one_side = join_on(tenants.toDF("block", "a", "one"), join_on(matches, sizes, ["block", "b"]), ["block", "a"])
+    one_side = one_side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    other_side = join_on(tenants.toDF("block", "b", "other"), sizes, ["block", "b"])
+    other_side = other_side.withColumn("salt", F.pmod(F.hash("other"), "salts"))
     pairs = join_on(other_side, one_side.hint("merge"), ["block", "b", "salt"])
 
     in_order = F.col("one") < F.col("other")
