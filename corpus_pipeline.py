@@ -5,6 +5,8 @@ the last return the columns that they were given. The operators in ``placard.llm
 and repeated rows; a stage that is given no documents returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from placard.llm.quality import drop_low_quality
 from placard.llm.queries import packing_report
 from placard.llm.simhash import drop_near_duplicates
 from placard.runtime.scratch import discard, materialize
+from placard.runtime.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
