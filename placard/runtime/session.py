@@ -1,6 +1,6 @@
 """The Spark settings that the jobs are tuned for.
 
-No job needs these settings to be correct, and none changes those of the session that it is given.
+No job needs these settings to be correct, and none leaves those of the session that it is given changed.
 """
 
 from collections.abc import Mapping
