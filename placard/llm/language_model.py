@@ -105,7 +105,8 @@ def _read_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
 def _learn(batches: Iterator[pa.RecordBatch], state: Broadcast) -> Iterator[pa.RecordBatch]:
     """How one task's texts change each block of the weights, and how often they used each row."""
     architecture, lexicon, weights = state.value
-    softmax = Softmax(architecture, weights.copy(), lexicon.mass)
+    # A plain copy would keep the unpickled type object, with which np.add.at is ten times slower or worse.
+    softmax = Softmax(architecture, weights.astype(np.float32), lexicon.mass)
     for tokens in _token_chunks(batches, architecture):
         cells, _ = lexicon.look_up(tokens)
         softmax.learn(history_features(cells, tokens.counts, architecture), cells)
