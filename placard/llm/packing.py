@@ -64,7 +64,11 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """Where each range of ranks of each length goes. Its size depends on ``capacity``, not on the counts."""
+    """Where each range of ranks of each length goes.
+
+    Each way of filling is repeated until some length has less than a sequence's worth left, and from then on takes
+    from that remainder. So there are of the order of ``capacity * log(capacity)`` ways at most, whatever the counts.
+    """
     slots, placed, sequences = [], Counter(), 0
     for lengths, repeats in best_two_fit(histogram, capacity):
         offset = 0
