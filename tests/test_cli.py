@@ -36,6 +36,15 @@ def test_a_refresh_with_gaps_says_so_and_still_fills_the_tables(placard, odd_dir
     assert "corvathe" in capsys.readouterr().out
 
 
+def test_a_refresh_can_be_told_to_keep_the_published_tables_if_there_are_gaps(spark, placard, odd_dir, tmp_path):
+    stored = ["--warehouse", tmp_path / "warehouse", "--publish", "city"]
+    placard("analyse", "--inspections", f"{odd_dir}/inspections.parquet", *stored)
+    source = ["--date", "2024-10-04", "--recorded", odd_dir, "--landing", tmp_path / "landing"]
+    with pytest.raises(SystemExit, match="keep their old content"):
+        placard("refresh", "--no-gaps", *source, *stored)
+    assert_rows(spark.table("city.chain_violations"), defined_rows(odd_dir, "chain_violations"))
+
+
 def test_each_analysis_can_run_alone(placard, odd_dir, warehouse):
     source = ["--inspections", f"{odd_dir}/inspections.parquet"]
     placard("analyse", "--warehouse", warehouse.root, "--only", "latest_grade", *source)

@@ -161,3 +161,11 @@ def test_very_long_names_are_compared_in_full(spark, stop_words):
     clusters = trade_name_clusters(rows, stop_words).select(F.right("clean_name", F.lit(2)), "cluster_size")
     assert_rows(clusters, [("LL", 2), ("LS", 2), ("CK", 1)])
     assert_rows(duplicate_locations(location_directory(rows), stop_words).drop("name_a", "name_b"), [("1", "2", 1)])
+
+
+def test_many_ids_under_one_name_give_each_pair_once(spark, stop_words):
+    place = {"building": "1", "street": "MAIN ST", "zipcode": "00101"}
+    ids = [f"{number:03}" for number in range(150)]
+    rows = frame(spark, [inspection(camis, dba="ALPHA" if camis < "140" else "ALPHAS", **place) for camis in ids])
+    pairs = duplicate_locations(location_directory(rows), stop_words).select("camis_a", "camis_b")
+    assert_rows(pairs, combinations(ids, 2))
