@@ -54,15 +54,19 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return widened.drop(*widened.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def attach(documents: DataFrame, results: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
+def attach(documents: DataFrame, results: DataFrame, how: str = "left", sparse: bool = False) -> tuple[DataFrame, str]:
     """Join a stored table with one row per document key to the documents, as a single struct column.
 
-    Returns the rows and the name of that column. Spark knows the size of a stored table, so it broadcasts a
-    small one and leaves the texts where they are, and otherwise can split a hot key.
+    Returns the rows and the name of that column. Results for a good part of the corpus grow with it, so they are
+    joined by a shuffle at every size, in which Spark can split a hot key. Only ``sparse`` ones are broadcast if
+    their files measure small, which leaves the texts where they are.
     """
-    name = unused_name(documents, "attached")
-    matches = [own == F.col(name)[part] for own, part in zip(document_key(), KEY)]
-    return documents.join(results.select(F.struct("*").alias(name)), matches, how), name
+    name, key = unused_name(documents, "attached"), unused_name(documents, "own_key")
+    packed = results.select(F.struct("*").alias(name))
+    # With the key as a column, a caller that goes on without the texts doesn't shuffle them.
+    keyed = documents.select("*", F.struct(*document_key()).alias(key))
+    matches = [F.col(key)[part] == F.col(name)[part] for part in KEY]
+    return keyed.join(packed if sparse else packed.hint("merge"), matches, how).drop(key), name
 
 
 def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:

@@ -144,7 +144,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
         F.max("matched_tokens").alias("matched_tokens"),
         F.min(F.struct(-F.col("matched_tokens"), "item_id")).item_id.alias("item_id"),
     )
-    rows, name = attach(documents, materialize(summary))
+    rows, name = attach(documents, materialize(summary), sparse=True)
     discard(overlaps)
     found = F.col(name)
     flags = F.struct(
@@ -158,4 +158,4 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with their columns unchanged."""
     leaking = materialize(benchmark_overlaps(documents, benchmark, rule).select(*KEY).distinct())
-    return attach(documents, leaking, "left_anti")[0]
+    return attach(documents, leaking, "left_anti", sparse=True)[0]

@@ -40,7 +40,7 @@ def odd_rows():
 
 def with_clashing_columns(rows, *names):
     """Add columns with the given names, those that the operators use inside, and an awkward one."""
-    inner = ["row", "attached", "measures", "new_fields", "candidates", "doc_rank", "count", "id", "s", "a.b"]
+    inner = ["row", "attached", "measures", "new_fields", "candidates", "own_key", "count", "id", "s", "a.b"]
     return rows.selectExpr("*", *[f"'mine' AS `{name}`" for name in (*inner, *names)])
 
 

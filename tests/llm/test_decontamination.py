@@ -8,6 +8,7 @@ from placard.llm.decontamination import OverlapRule, benchmark_overlaps, drop_co
 from placard.llm.queries import run_benchmark_decontamination
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
+from tests.support.rows import session_settings
 
 
 def benchmark(spark, rows):
@@ -84,3 +85,11 @@ def test_sample_corpus_has_just_the_quoting_documents_flagged(spark, sample_dir)
     expected = [(doc_id, any(map(plain(text).__contains__, items))) for doc_id, text in sample_rows(sample_dir)]
     assert any(leaks for _, leaks in expected)
     assert_rows(run_benchmark_decontamination(spark, sample_dir).select("doc_id", "contaminated"), expected)
+
+
+def test_a_report_without_texts_shuffles_none_however_many_documents_leak(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = run_benchmark_decontamination(spark, sample_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput.*", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
