@@ -2,8 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,8 @@ from placard.llm.corpus import whole_text
 ID_TYPE = np.dtype("<u4")
 _CACHED_FRAGMENTS = 400_000
 _CACHED_FRAGMENT_BYTES = 48
-_FRAGMENTS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
+_SPACED_WORD = re.compile(r" \w")
 _PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -63,34 +66,51 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token. A byte-level vocabulary writes every byte as one character."""
+        return np.array([len(self._tokenizer.id_to_token(id_)) for id_ in range(self._tokenizer.get_vocab_size())])
+
     def _fragment_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
         if self._cuts_at_words and len(data) > 1:
             printable, alphanumeric, space = _PRINTABLE.take(data), _ALPHANUMERIC.take(data), data == ord(" ")
             cuts[:-2] = space[:-1] & _STARTS_NON_SPACE.take(data[1:])
+            # A space that ends a text stands before no word, whatever the next text starts with.
+            cuts[text_offsets - 1] = False
             cuts[1:-1] |= printable[:-1] & (space | (data == ord("\n")))[1:]
             cuts[1:-1] |= alphanumeric[:-1] & (printable & ~alphanumeric)[1:]
         cuts[text_offsets] = True
         return np.flatnonzero(cuts)
 
-    def _tokenize(self, fragments: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            words = [fragment.decode(errors="replace") for fragment in fragments[first : first + _FRAGMENTS_PER_CALL]]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * ID_TYPE.itemsize
-            yield from _binary_array(np.array(encoding.ids, ID_TYPE), offsets_of(sizes)).to_numpy(False)
+    def _tokenize(self, fragments: list[bytes]) -> Iterable[bytes]:
+        words = [fragment.decode(errors="replace") for fragment in fragments]
+        if not self._cuts_at_words:
+            return [self._ids([word]).tobytes() for word in words]
+        # A call costs as much as a word. So words are strung together, and told apart again by their lengths.
+        breaks = [at for at, word in enumerate(words) if not (at % _WORDS_PER_CALL and _SPACED_WORD.match(word))]
+        ids = self._ids(["".join(words[first:end]) for first, end in pairwise([*breaks, len(words)])])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(word.encode()) for word in words]))
+        return _binary_array(ids, ends * ID_TYPE.itemsize).to_numpy(False)
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
     def _look_up(self, fragments: np.ndarray) -> list[bytes]:
         found = list(map(self._cache.get, fragments))
         missing = [place for place, ids in enumerate(found) if ids is None]
         if len(self._cache) >= _CACHED_FRAGMENTS:
-            self._cache.clear()
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._cache = dict(islice(self._cache.items(), _CACHED_FRAGMENTS // 2))
         for place, ids in zip(missing, self._tokenize(fragments[missing].tolist())):
             found[place] = ids
             if len(fragments[place]) <= _CACHED_FRAGMENT_BYTES:

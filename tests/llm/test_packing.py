@@ -15,7 +15,8 @@ from tests.llm import definitions
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000.,'\"-_1²aZé語я😀\x00\x7f", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000.,'\"-_1²aZé語я😀\x00\x7f"]
+AWKWARD += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def plain_tokenizer(file):
