@@ -1,10 +1,11 @@
 """Removing every long passage that occurred earlier in the corpus, wherever it starts and ends.
 
 Comparing all windows would shuffle a row for every word. Recompression gives equal windows the same anchor, and
-about eight consecutive windows share theirs. Such a *stretch* is one row, and the search narrows in three steps:
+six or seven consecutive windows share theirs. Such a *stretch* is one row, and the search narrows in three steps:
 
 1. A stretch whose anchor occurs nowhere else holds no repeated window.
 2. A stretch with the same words as an earlier one is repeated as a whole. This settles the inside of long repeats.
+   Within a document it is done before the shuffle, so a text that loops costs only its first turn.
 3. Where stretches with different words share an anchor, as at the ends of repeats, their windows are compared.
 
 Each step joins rows to one aggregate per key, so copies are never paired with each other. Words are compared
@@ -26,23 +27,35 @@ from placard.operators.joins import join_on
 from placard.runtime.scratch import discard, materialize
 
 # A stretch is ``windows`` consecutive windows from the word ``start``. A single window is a stretch too.
+# One without an anchor is already known to repeat its own document.
 _STRETCH = pa.schema([(name, pa.int64()) for name in (*KEY, "anchor", "content", "start", "windows")])
 _STRETCH_SCHEMA = ", ".join(f"{name} long" for name in _STRETCH.names)
+_PLACE = (*KEY, "start", "windows")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _OUTCOME = pa.struct([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", _SPANS)])
 _OUTCOME_SCHEMA = "text binary, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-def _stretch_rows(keys: pa.RecordBatch, *columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([*keys.columns, *[column.view(np.int64) for column in columns]], schema=_STRETCH)
+def _edges(marked: np.ndarray) -> np.ndarray:
+    """The start and the end of each run of marked places, as the rows of a matrix."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _stretch_rows(
+    keys: pa.RecordBatch, offsets: np.ndarray, first: np.ndarray, windows: np.ndarray, *hashes: np.ndarray
+) -> pa.RecordBatch:
+    """Rows for stretches from the words ``first`` of a chunk, whose documents have the ``keys`` and ``offsets``."""
+    owner = np.searchsorted(offsets, first, side="right") - 1
+    signed = [column.view(np.int64) for column in hashes] or [pa.nulls(len(first), pa.int64())] * 2
+    return pa.record_batch([*keys.take(owner).columns, *signed, first - offsets[owner], windows], schema=_STRETCH)
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_chunks(batch["text"]):
             words, counts = hash_words(texts)
-            offsets = offsets_of(counts)
+            keys, offsets = batch.select(KEY)[row:], offsets_of(counts)
             anchors, anchor_starts = window_anchors(words, window)
             inside = expand_ranges(offsets[:-1], np.maximum(counts - window + 1, 0))
             opens = np.flatnonzero(run_starts(anchor_starts[inside]) | run_starts(anchors[inside]))
@@ -51,9 +64,13 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             # All windows of a stretch contain its anchor, so the first and the last together cover its words.
             hashes = window_hashes(words, window)
             content = mix(mix(hashes[first], hashes[first + windows - 1]), windows.view(np.uint64))
-            owner = np.searchsorted(offsets, first, side="right") - 1
-            keys = batch.select(KEY).take(row + owner)
-            yield _stretch_rows(keys, anchors[first], content, first - offsets[owner], windows)
+            document = np.searchsorted(offsets, first, side="right").view(np.uint64)
+            _, new = np.unique(mix(content, document), return_index=True)
+            new.sort()
+            yield _stretch_rows(keys, offsets, first[new], windows[new], anchors[first[new]], content[new])
+
+            begins, ends = _edges(covered(np.delete(first, new), np.delete(first + windows, new), len(words))).T
+            yield _stretch_rows(keys, offsets, begins, ends - begins)
 
 
 def _split_into_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -62,11 +79,10 @@ def _split_into_windows(batches: Iterator[pa.RecordBatch], window: int) -> Itera
             words, counts = hash_words(texts)
             stretches = batch["stretches"].slice(row, len(texts))
             anchor, start, windows = (field.to_numpy() for field in stretches.flatten().flatten())
-            owner = np.repeat(np.repeat(np.arange(len(texts)), stretches.value_lengths()), windows)
-            starts = expand_ranges(start, windows)
-            content = window_hashes(words, window)[offsets_of(counts)[owner] + starts]
-            keys = batch.select(KEY).take(row + owner)
-            yield _stretch_rows(keys, np.repeat(anchor, windows), content, starts, np.ones_like(starts))
+            keys, offsets = batch.select(KEY)[row:], offsets_of(counts)
+            first = expand_ranges(np.repeat(offsets[:-1], stretches.value_lengths()) + start, windows)
+            content = window_hashes(words, window)[first]
+            yield _stretch_rows(keys, offsets, first, np.ones_like(first), np.repeat(anchor, windows), content)
 
 
 def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
@@ -75,12 +91,13 @@ def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
 
 
 def _earliest(stretches: DataFrame) -> DataFrame:
-    return stretches.groupBy("anchor", "content").agg(F.min(F.struct(*KEY, "start", "windows")).alias("earliest"))
+    earliest = F.min(F.struct(*_PLACE)).alias("earliest")
+    return stretches.groupBy("anchor", "content").agg(earliest, (F.count("*") > 1).alias("has_copies"))
 
 
 def _later(stretches: DataFrame, earliest: DataFrame) -> DataFrame:
-    is_later = F.struct(*KEY, "start", "windows") > F.col("earliest")
-    return join_on(stretches, earliest, ["anchor", "content"]).where(is_later).select(*KEY, "start", "windows")
+    copied = join_on(stretches, earliest.where("has_copies"), ["anchor", "content"])
+    return copied.where(F.struct(*_PLACE) > F.col("earliest")).select(*_PLACE)
 
 
 def _contested_windows(documents: DataFrame, earliest: DataFrame, window: int) -> DataFrame:
@@ -97,22 +114,18 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     """For each document key, the ``stretches`` of windows whose words also start earlier."""
     texts = documents.select(*document_key(), "text")
     stretches = materialize(texts.mapInArrow(partial(_find_stretches, window=window), _STRETCH_SCHEMA))
-    shared = materialize(_sharing_an_anchor(stretches))
+    own_repeats = materialize(stretches.where(F.isnull("anchor")).select(*_PLACE))
+    shared = materialize(_sharing_an_anchor(stretches.where(F.isnotnull("anchor"))))
     discard(stretches)
 
     earliest = materialize(_earliest(shared))
     windows = _contested_windows(documents, earliest, window)
-    later = _later(shared, earliest).union(_later(windows, _earliest(windows))).distinct()
-    repeated = materialize(later.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("stretches")))
-    discard(shared, earliest, windows)
+    later = own_repeats.union(_later(shared, earliest)).union(_later(windows, _earliest(windows)))
+    repeated = materialize(later.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows")).alias("stretches")))
+    discard(own_repeats, shared, earliest, windows)
     return repeated
 
 
-def _edges(marked: np.ndarray) -> np.ndarray:
-    """The start and the end of each run of marked places, as the rows of a matrix."""
-    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _cut(text: bytes, stretches: pa.StructArray | None, window: int) -> tuple:
     words = _edges(~_IS_SPACE.take(np.frombuffer(text, np.uint8)))
     if stretches is None:
