@@ -6,11 +6,17 @@ Equal seeds of a document and an item are joined, and the tokens around each hit
 
 Everything is a column expression. A bit filter of fixed size, built from the benchmark's seeds, rejects nearly all
 seeds of the corpus as they are computed, so only the surroundings of likely hits are shuffled.
+
+A stock phrase such as "which of the following is the" gives many items the same seed, and many clean documents too.
+Such a crowded seed is lengthened in each of the ways that would prove an overlap, and joined on those. So a place in
+a document meets a bounded number of items, or else only those that it does overlap with.
 """
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +46,47 @@ class OverlapRule:
             raise ValueError("window must be at most 32 tokens, and more than substitutions")
         if any(mask.strip("-") != mask or set(mask) | {"-"} != {"#", "-"} for mask in self.masks):
             raise ValueError("a mask consists of '#' and '-', and starts and ends with '#'")
-        placings = [
-            {shift + step for step in _steps(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
         for swapped in combinations(range(self.window), self.substitutions):
-            if not any(placing.isdisjoint(swapped) for placing in placings):
+            if self._seed_start(swapped) is None:
                 raise ValueError(f"the masks miss an overlap with substitutions at {swapped}")
 
+    def _seed_start(self, swapped: tuple[int, ...]) -> int | None:
+        """A place in the window from which some mask fits between the ``swapped`` places."""
+        for mask in self.masks:
+            for start in range(self.window - len(mask) + 1):
+                if not any(start + step in swapped for step in _steps(mask)):
+                    return start
+        return None
+
+    @property
+    def agreements(self) -> int:
+        """How many tokens of a window must agree."""
+        return self.window - self.substitutions
+
     @property
     def reach(self) -> range:
         """The places, relative to a seed's first token, of all windows that hold the seed."""
         return range(min(map(len, self.masks)) - self.window, self.window)
 
+    @property
+    def proofs(self) -> list[tuple[int, ...]]:
+        """Sets of places, relative to a seed's first token, such that every overlap agrees in all those of one.
+
+        There is one for each choice of substitutions in a window, and one for each length of a short item.
+        """
+        found = {tuple(range(length)) for length in range(min(map(len, self.masks)), self.agreements)}
+        for swapped in combinations(range(self.window), self.substitutions):
+            start = self._seed_start(swapped)
+            found.add(tuple(place - start for place in range(self.window) if place not in swapped))
+        return sorted(found)
+
+
+class BenchmarkIndex(NamedTuple):
+    """Stored tables of the items' ``seeds`` with their join keys, and of the seeds that are ``crowded``."""
+
+    seeds: DataFrame
+    crowded: DataFrame
+
 
 def _steps(mask: str) -> list[int]:
     return [step for step, sign in enumerate(mask) if sign == "#"]
@@ -92,6 +125,40 @@ def _likely_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(blocks), passes, "left_semi")
 
 
+def _with_join_keys(seeds: DataFrame, around: str, crowded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add the ``key`` to join on. A crowded seed gets a row for each ``proof``, whose tokens go into its key."""
+    places = [[place - rule.reach.start for place in proof] for proof in rule.proofs]
+    proofs = F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
+    tokens = [F.get(around, F.get("proof", at)) for at in range(rule.agreements)]
+    return (
+        seeds.join(crowded, "seed", "left")
+        .withColumn("proof", F.explode_outer(F.when(F.isnotnull("count"), proofs)))
+        .withColumn("key", F.xxhash64("seed", "proof", *tokens))
+    )
+
+
+def index_benchmark(benchmark: DataFrame, rule: OverlapRule, max_bucket: int) -> BenchmarkIndex:
+    """Index every item. A seed is crowded if the items hold it in more than ``max_bucket`` places."""
+    needed = F.least(F.size("tokens"), F.lit(rule.agreements)).alias("needed")
+    items = _seeds(benchmark.select("item_id", "text"), rule)
+    seeds = materialize(items.select("seed", "item_id", needed, _surroundings(rule).alias("theirs")).distinct())
+    crowded = materialize(seeds.groupBy("seed").count().where(F.col("count") > max_bucket))
+
+    within_item = (F.size("proof") == F.col("needed")) & F.forall("proof", lambda at: F.col("theirs")[at].isNotNull())
+    keyed = _with_join_keys(seeds, "theirs", crowded, rule).where(F.isnull("proof") | within_item)
+    index = BenchmarkIndex(materialize(keyed.select("seed", "key", "item_id", "needed", "theirs")), crowded)
+    discard(seeds)
+    return index
+
+
+def seed_hits(documents: DataFrame, index: BenchmarkIndex, rule: OverlapRule) -> DataFrame:
+    """The candidates for an overlap: a document's ``position`` and an item, with ``ours`` and ``theirs`` around it."""
+    likely = _likely_hits(_seeds(documents.select(*document_key(), "text"), rule), index.seeds)
+    places = likely.select(*KEY, "position", "seed", _surroundings(rule).alias("ours"))
+    keyed = _with_join_keys(places, "ours", index.crowded, rule).select(*KEY, "position", "key", "ours")
+    return keyed.join(index.seeds.drop("seed"), "key")
+
+
 def _verified_tokens(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """For each hit, the ``position`` of every agreeing token in the windows around it that meet the rule."""
     places = range(len(rule.reach))
@@ -107,19 +174,17 @@ def _verified_tokens(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+def benchmark_overlaps(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), max_bucket: int = 128
+) -> DataFrame:
     """One row per document key and ``item_id`` that overlap: ``matched_tokens``, ``first_token`` and ``last_token``.
 
-    Tokens are runs of letters and digits in lower case, so case, spacing and punctuation hide no leak.
+    Tokens are runs of letters and digits in lower case, so case, spacing and punctuation hide no leak. ``max_bucket``
+    bounds the items that a seed is compared with in vain, and changes no result.
     """
-    needed = F.least(F.size("tokens"), F.lit(rule.window - rule.substitutions)).alias("needed")
-    items = _seeds(benchmark.select("item_id", "text"), rule)
-    item_seeds = materialize(items.select("seed", "item_id", needed, _surroundings(rule).alias("theirs")).distinct())
-
-    likely = _likely_hits(_seeds(documents.select(*document_key(), "text"), rule), item_seeds)
-    hits = likely.select(*KEY, "position", "seed", _surroundings(rule).alias("ours")).join(item_seeds, "seed")
+    index = index_benchmark(benchmark, rule, max_bucket)
     overlaps = materialize(
-        _verified_tokens(hits, rule)
+        _verified_tokens(seed_hits(documents, index, rule), rule)
         .groupBy(*KEY, "item_id")
         .agg(
             F.count_distinct("position").alias("matched_tokens"),
@@ -127,7 +192,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
             F.max("position").alias("last_token"),
         )
     )
-    discard(item_seeds)
+    discard(*index)
     return overlaps
 
 

@@ -4,7 +4,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from placard.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
+from placard.llm.decontamination import (
+    OverlapRule,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contaminated,
+    index_benchmark,
+    seed_hits,
+)
 from placard.llm.queries import run_benchmark_decontamination
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
@@ -16,13 +23,13 @@ def benchmark(spark, rows):
 
 
 def matched_places(ours, theirs):
-    """The tokens of ``ours`` that agree within a window of 13 with at least 11 agreements, at any alignment."""
+    """The tokens of ``ours`` that agree within a window of 13 with 11 agreements or a whole item, at any alignment."""
     places = set()
     for shift in range(-len(theirs), len(ours)):
         agreeing = [at for at, _ in set(enumerate(ours)) & set(enumerate(theirs, shift))]
         for first in agreeing:
             window = [at for at in agreeing if first <= at < first + 13]
-            places.update(window if len(window) >= 11 else [])
+            places.update(window if len(window) >= min(11, len(theirs)) else [])
     return places
 
 
@@ -36,9 +43,11 @@ def test_two_substitutions_are_tolerated_anywhere_and_three_nowhere(spark):
     assert_rows(flags, [(number, *outcomes[len(swapped)]) for number, swapped in enumerate(swaps)])
 
 
-def test_overlaps_agree_with_trying_every_alignment(spark):
+@pytest.mark.parametrize("max_bucket", [0, 1, 128])
+def test_overlaps_agree_with_trying_every_alignment(spark, max_bucket):
     rows = [(seed, prose(seed, 5 + seed, vocabulary=2)) for seed in range(30)]
     items = [(seed, prose(seed, 20, vocabulary=2)) for seed in range(100, 105)]
+    items += [(length, prose(29, length, vocabulary=2)) for length in (7, 10, 11, 12)]
     expected = [
         (doc_id, item_id, len(places), min(places), max(places))
         for doc_id, text in rows
@@ -46,7 +55,16 @@ def test_overlaps_agree_with_trying_every_alignment(spark):
         if (places := matched_places(text.split(), item.split()))
     ]
     assert 10 < len(expected) < 140
-    assert_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark, items)).drop("doc_digest"), expected)
+    overlaps = benchmark_overlaps(documents(spark, rows), benchmark(spark, items), max_bucket=max_bucket)
+    assert_rows(overlaps.drop("doc_digest"), expected)
+
+
+def test_a_stock_phrase_pairs_no_clean_document_with_an_item(spark):
+    phrase, rule = "which of the following is the most likely", OverlapRule()
+    items = [(seed, f"{phrase} {prose(seed, 20).replace('w', 'q')}") for seed in range(300)]
+    rows = [(seed, f"{prose(seed, 9)} {phrase} {prose(seed + 500, 9)}") for seed in range(1000, 1200)] + [items[7]]
+    hits = seed_hits(documents(spark, rows), index_benchmark(benchmark(spark, items), rule, max_bucket=128), rule)
+    assert_rows(hits.select("doc_rank", "item_id").distinct(), [(7, 7)])
 
 
 def test_odd_rows_on_both_sides(spark):
