@@ -16,7 +16,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placard.llm.batches import expand_ranges, per_text, share, text_chunks
@@ -28,6 +28,7 @@ MAX_LANGUAGES = 2000
 _LONGEST_GRAM = 4
 _SPACE = ord(" ")
 _CHARS_PER_COUNT = 1 << 18
+_LANES_PER_RANK = 2
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -107,17 +108,39 @@ def _count_by_language(batches: Iterator[pa.RecordBatch], alphabet: np.ndarray)
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
+def _standing() -> Column:
+    """Sorts the most frequent n-gram first, and equally frequent ones as unsigned numbers."""
+    return F.struct((-F.col("n")).alias("rarity"), (F.col("gram") < 0).alias("high"), "gram")
+
+
+def profile_contenders(counts: DataFrame, size: int) -> DataFrame:
+    """A stored table of little more than ``size`` rows for each ``lang``, with its ``size`` most frequent n-grams.
+
+    A language's n-grams are dealt into lanes by a hash, and a partial aggregate finds each lane's leader. An n-gram
+    that ``size`` leaders beat cannot be in the profile. So no task ranks all the n-grams of a language.
+    """
+    lane = F.pmod(F.xxhash64("gram"), F.lit(_LANES_PER_RANK * size))
+    leaders = counts.groupBy("lang", lane).agg(F.min(_standing()).alias("leader"))
+    cutoff = F.get(F.sort_array(F.collect_list("leader")), size - 1).alias("cutoff")
+    cutoffs = materialize(leaders.groupBy("lang").agg(cutoff))
+    if cutoffs.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a language label")
+    unbeaten = F.isnull("cutoff") | (_standing() <= F.col("cutoff"))
+    contenders = materialize(counts.join(F.broadcast(cutoffs), "lang").where(unbeaten).drop("cutoff"))
+    discard(cutoffs)
+    return contenders
+
+
 def learn_profiles(labelled: DataFrame, size: int = 400) -> LanguageProfiles:
     """The profile of each ``lang``, from the ``text`` of all its rows. Rows that lack either are ignored."""
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     count = partial(_count_by_language, alphabet=character_codes())
-    counts = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").sum("n")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), F.col("gram") < 0, "gram"))
-    ranked = materialize(counts.select("lang", "gram", rank.alias("rank")).where(F.col("rank") <= size))
-    if ranked.count() > MAX_LANGUAGES * size:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a language label")
-    entries = ranked.toArrow()
-    discard(ranked)
+    partial_counts = texts.mapInArrow(count, "lang string, gram long, n long")
+    counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    contenders = profile_contenders(counts, size)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(_standing()))
+    entries = contenders.select("lang", "gram", rank.alias("rank")).where(F.col("rank") <= size).toArrow()
+    discard(counts, contenders)
 
     languages, owners = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     grams, ranks = entries["gram"].to_numpy().view(np.uint64), entries["rank"].to_numpy() - 1

@@ -3,7 +3,7 @@ from collections import Counter
 
 import regex
 
-from placard.llm.language_id import identify_language, learn_profiles
+from placard.llm.language_id import identify_language, learn_profiles, profile_contenders
 from placard.llm.queries import run_language_id
 from tests.llm.corpora import documents, sample_rows, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
@@ -47,6 +47,14 @@ def test_predictions_agree_with_the_out_of_place_measure(spark):
     assert [nearest(text, 50)[0] for text in texts[:5] + texts[-1:]] == ["en", "de", "ru", "ko", "de", "de"]
 
 
+def test_few_grams_of_a_large_language_are_ranked_even_where_nearly_all_tie(spark):
+    large = [("en", gram, 1 + (gram % 1000 == 0)) for gram in range(20_000)]
+    small = [("de", gram, 7) for gram in range(5)]
+    contenders = set(tuples(profile_contenders(documents(spark, large + small, "lang string, gram long, n long"), 50)))
+    assert contenders >= {*sorted(large, key=lambda row: (-row[2], row[1]))[:50], *small}
+    assert len(contenders) < 120
+
+
 def test_letters_beyond_the_basic_plane_count(spark):
     profiles = learn_profiles(documents(spark, [("got", "𐌲𐌿𐍄𐌹𐍃𐌺"), ("en", "gothic")], LABELLED))
     assert identify_language(documents(spark, [(1, "𐌲𐌿𐍄𐌹𐍃𐌺")]), profiles).first()[2:] == ("got", 1.0)
