@@ -8,7 +8,7 @@ The weights have a fixed size, and only a bounded number of frequent words is br
 all other words stay in a table and are joined, so no word is ever treated as unknown to save memory.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import log10
@@ -26,7 +26,9 @@ from placard.llm.maxent import Architecture, Softmax, Tokens, history_features,
 from placard.runtime.scratch import discard, materialize
 
 _CHUNK_BYTES = 1 << 21
-_ROWS_PER_BLOCK = 1 << 12
+# Blocks are hashed to the tasks that average them. It takes many for each task to get an even share.
+_ROWS_PER_BLOCK = 1 << 7
+_BLOCKS_PER_TASK = 32
 _FAN_IN = 256
 _CHANGES_SCHEMA = "block long, uses binary, change binary"
 _SUMS_SCHEMA = "n_tokens long, n_known long, log_counts double, log_cells double, rare array<long>"
@@ -90,9 +92,14 @@ def _build_lexicon(frequent: pa.Table, totals: pa.Table, architecture: Architect
     return Lexicon(keys, counts, cells, mass)
 
 
-def _change_row(block: int, uses: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    row = {"block": block, "uses": uses.tobytes(), "change": change.astype(np.float16).tobytes()}
-    return pa.RecordBatch.from_pylist([row])
+def _write_changes(changes: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    rows = [
+        {"block": block, "uses": uses.tobytes(), "change": change.astype(np.float16).tobytes()}
+        for block, uses, change in changes
+        if uses.any()
+    ]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _read_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -110,10 +117,8 @@ def _learn(batches: Iterator[pa.RecordBatch], state: Broadcast) -> Iterator[pa.R
     for tokens in _token_chunks(batches, architecture):
         cells, _ = lexicon.look_up(tokens)
         softmax.learn(history_features(cells, tokens.counts, architecture), cells)
-    for first in range(0, len(weights), _ROWS_PER_BLOCK):
-        block = slice(first, first + _ROWS_PER_BLOCK)
-        if softmax.uses[block].any():
-            yield _change_row(first, softmax.uses[block], softmax.weights[block] - weights[block])
+    blocks = (slice(first, first + _ROWS_PER_BLOCK) for first in range(0, len(weights), _ROWS_PER_BLOCK))
+    yield from _write_changes((at.start, softmax.uses[at], softmax.weights[at] - weights[at]) for at in blocks)
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,18 +127,17 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, uses, change in _read_changes(batches):
         all_uses, weighted = sums.get(block, (0, 0))
         sums[block] = all_uses + uses, weighted + uses * change
-    for block, (uses, weighted) in sums.items():
-        yield _change_row(block, uses, weighted / np.maximum(uses, 1))
+    yield from _write_changes((block, uses, total / np.maximum(uses, 1)) for block, (uses, total) in sums.items())
 
 
 def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
     state = share(texts.sparkSession, (architecture, lexicon, weights))
     changes = texts.mapInArrow(partial(_learn, state=state), _CHANGES_SCHEMA)
-    blocks, copies = -(-len(weights) // _ROWS_PER_BLOCK), texts.rdd.getNumPartitions()
+    tasks, copies = -(-len(weights) // (_ROWS_PER_BLOCK * _BLOCKS_PER_TASK)), texts.rdd.getNumPartitions()
     while copies > 1:
         copies = -(-copies // _FAN_IN)
         lanes = changes.withColumn("lane", F.spark_partition_id() % copies)
-        changes = lanes.repartition(blocks * copies, "block", "lane").drop("lane").mapInArrow(_average, _CHANGES_SCHEMA)
+        changes = lanes.repartition(tasks * copies, "block", "lane").drop("lane").mapInArrow(_average, _CHANGES_SCHEMA)
 
     stored, updated = materialize(changes), weights.copy()
     for first, _, change in _read_changes(_average(stored.toArrow().to_batches())):
