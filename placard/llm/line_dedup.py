@@ -1,9 +1,12 @@
-"""Deleting runs of lines that occurred earlier in the corpus, such as boilerplate and quoted passages.
+"""Deleting lines that occurred earlier in the corpus, such as boilerplate and quoted passages.
 
 Candidates come from winnowing (Schleimer, Wilkerson and Aiken, 2003). Every ``gram`` consecutive lines are hashed,
 and the smallest of every ``window`` consecutive hashes is a fingerprint. Two equal runs of ``gram + window - 1``
 lines are therefore certain to share a fingerprint at the same place. Only positions with a shared fingerprint are
 extended to both sides, and each extension is compared with the earliest like it, never with all its copies.
+
+A line can be a whole paragraph, so by default ``gram`` and ``window`` are 1: every line is a fingerprint, and no
+repeat is too short to be found.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -87,18 +90,24 @@ def _surviving_lines(lines: Column, starts: Column, run: int) -> Column:
     every = indices(F.size(lines))
 
     def spanned(worded: Column) -> Column:
-        return F.flatten(F.transform(starts, lambda first: F.sequence(worded[first], worded[first + run - 1])))
+        runs = F.transform(starts, lambda first: F.sequence(worded[first], worded[first + run - 1]))
+        # Runs that follow each other are one passage, and the blank lines between them go with it.
+        adjoining = F.array_intersect(starts, F.transform(starts, lambda first: first + run))
+        gaps = F.transform(adjoining, lambda first: F.sequence(worded[first - 1], worded[first]))
+        return F.flatten(F.concat(runs, gaps))
 
     deleted = let(F.filter(every, lambda at: _has_word(lines[at])), spanned)
     return F.transform(F.array_except(every, deleted), lambda at: lines[at])
 
 
-def dedup_lines(documents: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
+def dedup_lines(documents: DataFrame, gram: int = 1, window: int = 1) -> DataFrame:
     """Delete from ``text`` every run of at least ``gram + window - 1`` lines that also starts earlier.
 
+    By default that is every later copy of a line, however few or many words it has.
+
     Earlier means in an earlier document or higher up in the same one, judged on the input. Lines end at line
-    feeds and must match exactly. Lines without a word are passed over in matching, and go only if they lie inside
-    a deleted run. Adds ``n_lines`` and ``n_removed_lines``, which both count lines with a word.
+    feeds and must match exactly. Lines without a word are passed over in matching, and go only if they lie between
+    two deleted lines. Adds ``n_lines`` and ``n_removed_lines``, which both count lines with a word.
 
     A null text stays null, and a text that loses all its lines becomes empty. A null id counts as the last. Rows
     that repeat both id and text are one document, so they don't delete each other's lines.

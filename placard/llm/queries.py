@@ -68,7 +68,7 @@ def secret_report(documents: DataFrame, labelled_findings: DataFrame) -> DataFra
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without its runs of three or more lines that occurred earlier."""
+    """Every text without its lines that occurred earlier."""
     return dedup_lines(_texts(spark, data_dir))
 
 

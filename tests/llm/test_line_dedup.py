@@ -4,7 +4,7 @@ import pytest
 
 from placard.llm.line_dedup import dedup_lines, drop_repeated_lines, winnow_lines
 from placard.llm.queries import run_line_dedup
-from tests.llm.corpora import documents, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.llm.definitions import in_repeated_windows, words_of
 from tests.support.compare import assert_rows, tuples
 
@@ -29,13 +29,23 @@ def test_every_later_run_goes_and_nothing_else(spark, gram, window):
     assert_rows(with_worded_lines(result), expected_result(rows, gram + window - 1))
 
 
-def test_blank_lines_nulls_and_short_runs(spark):
+@pytest.mark.parametrize("words_per_line", [[60], [30, 30], [1]])
+def test_a_repeat_of_one_or_two_lines_goes_whatever_its_length(spark, words_per_line):
+    passage = "\n\n".join(prose(seed, words) for seed, words in enumerate(words_per_line))
+    rows = [(1, f"a\n{passage}\nb\n{passage}"), (2, f"c\n{passage}\nd"), (3, passage)]
+    lines = len(words_per_line)
+    expected = [(1, f"a\n{passage}\nb", 2 + 2 * lines, lines), (2, "c\nd", 2 + lines, lines), (3, "", lines, lines)]
+    assert_rows(dedup_lines(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("settings, third", [((1, 1), "z"), ((2, 2), "a\nb\nz")])
+def test_blank_lines_nulls_and_short_runs(spark, settings, third):
     rows = [(1, "a\nb\nc"), (2, "x\n\na\n\nb\nc\n \ny\n"), (3, "a\nb\nz"), (4, "a\nb\nc"), (5, None), (6, "")]
-    expected = [(1, "a\nb\nc"), (2, "x\n\n \ny\n"), (3, "a\nb\nz"), (4, ""), (5, None), (6, "")]
-    assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+    expected = [(1, "a\nb\nc"), (2, "x\n\n \ny\n"), (3, third), (4, ""), (5, None), (6, "")]
+    assert_rows(dedup_lines(documents(spark, rows), *settings).select("doc_id", "text"), expected)
 
     clashing = with_clashing_columns(documents(spark, rows), "n_lines", "starts")
-    kept = drop_repeated_lines(clashing)
+    kept = drop_repeated_lines(clashing, *settings)
     assert kept.columns == clashing.columns
     assert_rows(kept.select("doc_id", "text", "n_lines"), [(*row, "mine") for row in expected if row[0] != 4])
 
@@ -53,4 +63,4 @@ def test_a_very_long_text_and_an_empty_table(spark):
 
 
 def test_sample_corpus(spark, sample_dir):
-    assert_rows(with_worded_lines(run_line_dedup(spark, sample_dir)), expected_result(sample_rows(sample_dir), 3))
+    assert_rows(with_worded_lines(run_line_dedup(spark, sample_dir)), expected_result(sample_rows(sample_dir), 1))
