@@ -134,7 +134,7 @@ def dedup_lines(documents: DataFrame, gram: int = 1, window: int = 1) -> DataFra
     return rows.withColumns({name: result[name] for name in ("text", "n_lines", "n_removed_lines")}).drop(found)
 
 
-def drop_repeated_lines(documents: DataFrame, gram: int = 2, window: int = 2) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, gram: int = 1, window: int = 1) -> DataFrame:
     """The rows with the texts that ``dedup_lines`` leaves, and no added columns. Rows that lose every line go."""
     packed = documents.select("doc_id", "text", F.struct("*").alias("row"))
     emptied = (F.col("n_removed_lines") > 0) & (F.col("n_removed_lines") == F.col("n_lines"))

@@ -49,6 +49,18 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert set(ids("best_fit_packing")) == {0, 1, 2, 9}
 
 
+def test_a_paragraph_that_different_documents_share_stays_only_in_the_first(spark, tmp_path):
+    paragraph, pair = prose(20, 60), f"{prose(21, 30)}\n{prose(22, 30)}"
+    first = f"{paragraph}\n{prose(23, 60)}\n{pair}"
+    texts = [first, f"{prose(24, 60)}\n{paragraph}", f"{pair}\n{prose(25, 60)}", paragraph]
+
+    def rows(texts):
+        return [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+
+    kept = corpus_pipeline.line_dedup(spark, documents(spark, rows(texts), DOCUMENTS_SCHEMA), str(tmp_path))
+    assert_rows(kept, rows([first, prose(24, 60), prose(25, 60)]))
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, TEXTS[2:5]))
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]

@@ -38,7 +38,7 @@ def test_a_repeat_of_one_or_two_lines_goes_whatever_its_length(spark, words_per_
     assert_rows(dedup_lines(documents(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("settings, third", [((1, 1), "z"), ((2, 2), "a\nb\nz")])
+@pytest.mark.parametrize("settings, third", [((), "z"), ((2, 2), "a\nb\nz")])
 def test_blank_lines_nulls_and_short_runs(spark, settings, third):
     rows = [(1, "a\nb\nc"), (2, "x\n\na\n\nb\nc\n \ny\n"), (3, "a\nb\nz"), (4, "a\nb\nc"), (5, None), (6, "")]
     expected = [(1, "a\nb\nc"), (2, "x\n\n \ny\n"), (3, third), (4, ""), (5, None), (6, "")]
