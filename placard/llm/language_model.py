@@ -116,7 +116,7 @@ def _learn(batches: Iterator[pa.RecordBatch], state: Broadcast) -> Iterator[pa.R
     softmax = Softmax(architecture, weights.astype(np.float32), lexicon.mass)
     for tokens in _token_chunks(batches, architecture):
         cells, _ = lexicon.look_up(tokens)
-        softmax.learn(history_features(cells, tokens.counts, architecture), cells)
+        softmax.learn(history_features(tokens.keys[tokens.numbers], tokens.counts, architecture), cells)
     blocks = (slice(first, first + _ROWS_PER_BLOCK) for first in range(0, len(weights), _ROWS_PER_BLOCK))
     yield from _write_changes((at.start, softmax.uses[at], softmax.weights[at] - weights[at]) for at in blocks)
 
@@ -173,7 +173,7 @@ def _partial_sums(texts: list[bytes], state: Broadcast) -> pa.StructArray:
     architecture, lexicon, weights = state.value
     tokens = tokenize(texts, architecture)
     cells, counts = lexicon.look_up(tokens)
-    features = history_features(cells, tokens.counts, architecture)
+    features = history_features(tokens.keys[tokens.numbers], tokens.counts, architecture)
     log_cells = Softmax(architecture, weights, lexicon.mass).log_probabilities(features, cells) / np.log(10)
     n_known = segment_sums(counts > 0, tokens.counts).astype(np.int64)
     return struct_array(

@@ -7,7 +7,8 @@ skip-gram, is hashed to a row of weights for the classes, and together with the
 Classes and members form a square of *cells*. The most frequent words fill the first half, one to a cell. Any other
 word is in the class that its ending hashes to, and shares the weights of the member that its beginning hashes to.
 Unigram counts are the base distribution and tell the words of a cell apart. So the softmax is exact over a
-vocabulary of any size, and still costs only two short rows per feature.
+vocabulary of any size, and still costs only two short rows per feature. Only the predicted word is folded into a
+cell: histories are hashed from the 64-bit keys of the words themselves.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ class Architecture:
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     width: int = 32
-    hash_bits: int = 15
+    hash_bits: int = 17
     learning_rate: float = 0.2
 
     @property
@@ -65,13 +66,13 @@ def tokenize(texts: list[bytes], architecture: Architecture) -> Tokens:
     return Tokens(hash_values(distinct).view(np.int64), cells, numbers, counts + 1)
 
 
-def history_features(cells: np.ndarray, counts: np.ndarray, architecture: Architecture) -> np.ndarray:
-    """The hash of each template's feature at each token. No history reaches into the text before."""
+def history_features(words: np.ndarray, counts: np.ndarray, architecture: Architecture) -> np.ndarray:
+    """Each template's hash at each token, from the keys of ``words``. No history reaches into the text before."""
     place = expand_ranges(np.zeros_like(counts), counts)
-    features = np.zeros((len(architecture.templates), len(cells)), np.uint64)
+    features = np.zeros((len(architecture.templates), len(words)), np.uint64)
     for hashes, template in zip(features, architecture.templates):
         for back in template:
-            hashes[:] = mix(hashes, np.where(place >= back, np.roll(cells, back), -1).view(np.uint64))
+            hashes[:] = mix(hashes, np.where(place >= back, np.roll(words, back), -1).view(np.uint64))
     return features
 
 

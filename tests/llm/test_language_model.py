@@ -72,6 +72,17 @@ def test_skip_features_are_learned_and_a_score_depends_on_its_text_alone(spark,
     assert right.perplexity == pytest.approx(10 ** (-right.score / 301))
 
 
+def test_words_that_share_a_cell_are_told_apart_in_histories(spark):
+    training = list(enumerate(["ab1yz left", "ab2yz right"] * 200))
+    model = train_language_model(documents(spark, training), SMALL, broadcast_words=1)
+    cells, _ = model.lexicon.look_up(tokenize([b"ab1yz ab2yz left right"], SMALL))
+    assert cells[0] == cells[1] and cells[2] != cells[3]
+    scored = score_documents(documents(spark, [(1, "ab1yz left"), (2, "ab2yz left")]), model)
+    seen, unseen = scored.orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 0.5
+
+
 def test_a_step_follows_the_gradient_of_the_log_likelihood():
     rng = np.random.default_rng(1)
     before, mass = rng.normal(size=(SMALL.rows, 8)).astype(np.float32) / 4, rng.uniform(1, 9, 64)
