@@ -6,6 +6,7 @@ Texts are handled as UTF-8 bytes, where ``split`` cuts at exactly the ASCII whit
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ CHUNK_BYTES = 1 << 19
 
 
 class _WithItsCode:
+    """Arrays are kept out of the inner pickle, so that neither the sender nor a worker holds them twice."""
+
     def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+        self._arrays: list[pickle.PickleBuffer] = []
+        self._pickled = cloudpickle.dumps(value, buffer_callback=self._arrays.append)
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)
+        return partial(pickle.loads, buffers=self._arrays), (self._pickled,)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

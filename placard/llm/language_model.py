@@ -30,6 +30,8 @@ _CHUNK_BYTES = 1 << 21
 _ROWS_PER_BLOCK = 1 << 7
 _BLOCKS_PER_TASK = 32
 _FAN_IN = 256
+# A task sends a change for every row that it used, so it should see several tokens for each row of the weights.
+_TOKENS_PER_ROW = 4
 _CHANGES_SCHEMA = "block long, uses binary, change binary"
 _SUMS_SCHEMA = "n_tokens long, n_known long, log_counts double, log_cells double, rare array<long>"
 
@@ -130,7 +132,8 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _write_changes((block, uses, total / np.maximum(uses, 1)) for block, (uses, total) in sums.items())
 
 
-def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
+def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, weights: np.ndarray) -> None:
+    """Add to ``weights``, in place, the mean of the changes that the partitions of ``texts`` ask for."""
     state = share(texts.sparkSession, (architecture, lexicon, weights))
     changes = texts.mapInArrow(partial(_learn, state=state), _CHANGES_SCHEMA)
     tasks, copies = -(-len(weights) // (_ROWS_PER_BLOCK * _BLOCKS_PER_TASK)), texts.rdd.getNumPartitions()
@@ -139,12 +142,11 @@ def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, we
         lanes = changes.withColumn("lane", F.spark_partition_id() % copies)
         changes = lanes.repartition(tasks * copies, "block", "lane").drop("lane").mapInArrow(_average, _CHANGES_SCHEMA)
 
-    stored, updated = materialize(changes), weights.copy()
-    for first, _, change in _read_changes(_average(stored.toArrow().to_batches())):
-        updated[first : first + len(change)] += change
-    discard(stored)
+    stored = materialize(changes)
     state.destroy()
-    return updated
+    for first, _, change in _read_changes(stored.toArrow().to_batches()):
+        weights[first : first + len(change)] += change
+    discard(stored)
 
 
 def train_language_model(
@@ -162,9 +164,11 @@ def train_language_model(
     lexicon = _build_lexicon(most_frequent(vocabulary, broadcast_words).toArrow(), totals, architecture)
 
     weights = np.zeros((architecture.rows, architecture.width), np.float32)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     for part in range(syncs):
+        learners = max(cores, tokens // (syncs * _TOKENS_PER_ROW * architecture.rows))
         in_part = F.pmod(F.xxhash64("text"), F.lit(syncs)) == part
-        weights = _train_on(texts.where(in_part), architecture, lexicon, weights)
+        _train_on(texts.where(in_part).coalesce(learners), architecture, lexicon, weights)
     return LanguageModel(architecture, lexicon, weights, vocabulary, tokens, words)
 
 

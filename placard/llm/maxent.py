@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from placard.llm.batches import expand_ranges, hash_values, mix, split_words
 
 _TOKENS_PER_STEP = 2048
+# From here on, a count of uses in 32-bit floats no longer shows whether a row came twice.
+_MOST_EXACT_USES = 2**24 - 1
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,7 @@ class Softmax:
             gradient = np.exp(logits)
             gradient /= -gradient.sum(axis=0)
             gradient[answers, np.arange(len(answers))] += 1
+            gradient = np.ascontiguousarray(gradient.T)
             for template_rows in rows:
                 self._update(template_rows, gradient)
 
@@ -128,5 +131,12 @@ class Softmax:
         np.add.at(self.uses, rows, np.float32(1))
         in_batch = np.maximum(self.uses[rows] - before, 1)
         rates = np.minimum(self.architecture.learning_rate / np.sqrt(1 + before / width), 1 / in_batch)
-        places = rows * width + np.arange(width)[:, None]
-        np.add.at(self.weights.reshape(-1), places.ravel(), (gradient * rates).ravel())
+        steps = gradient * rates[:, None]
+        # Most rows come once in a batch and are replaced whole. Only the others need adding up weight by weight.
+        repeated = np.flatnonzero((in_batch > 1) | (before >= _MOST_EXACT_USES))
+        places = rows[repeated, None] * width + np.arange(width)
+        np.add.at(self.weights.reshape(-1), places.ravel(), steps.take(repeated, axis=0).ravel())
+        steps[repeated] = 0
+        steps += self.weights.take(rows, axis=0)
+        whole_row = f"V{self.weights.strides[0]}"
+        self.weights.view(whole_row).put(rows, steps.view(whole_row))

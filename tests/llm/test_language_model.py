@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import isfinite, log10
@@ -107,6 +108,42 @@ def test_a_deeper_tree_of_averages_gives_the_same_weights(spark, model, monkeypa
     assert np.allclose(deeper.weights, model.weights, atol=0.02)
 
 
+def test_training_and_sharing_a_model_keep_one_copy_of_its_weights(spark):
+    texts = documents(spark, TRAINING[:30])
+    tracemalloc.start()
+    try:
+        model = train_language_model(texts, syncs=1)
+        score_documents(texts, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * model.weights.nbytes
+
+
+def test_small_partitions_are_learned_from_together(spark, monkeypatch):
+    learners, train_on = [], language_model._train_on
+
+    def counting(texts, *model):
+        learners.append(texts.rdd.getNumPartitions())
+        return train_on(texts, *model)
+
+    monkeypatch.setattr(language_model, "_train_on", counting)
+    model = train_language_model(documents(spark, TRAINING[:40]).repartition(20), SMALL, syncs=1)
+    assert learners == [spark.sparkContext.defaultParallelism]
+    assert model.train_tokens == 40 * 301
+
+
+@pytest.mark.parametrize("uses", [1000, 2**24])
+def test_a_token_that_comes_twice_in_a_batch_takes_two_steps(uses):
+    cells = np.array([21, 21])
+    features = history_features(cells, np.array([1, 1]), SMALL)
+    once, twice = (Softmax(SMALL, np.zeros((SMALL.rows, 8), np.float32), np.ones(64)) for _ in range(2))
+    once.uses[:] = twice.uses[:] = uses
+    once.learn(features[:, :1], cells[:1])
+    twice.learn(features, cells)
+    assert once.weights.any() and np.allclose(twice.weights, 2 * once.weights)
+
+
 def test_empty_tables(spark, model):
     assert tuples(score_documents(documents(spark, []), model)) == []
     (scored,) = score_documents(documents(spark, [(1, "a b")]), train_language_model(documents(spark, []))).collect()
