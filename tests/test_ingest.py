@@ -25,7 +25,19 @@ from placard.sources.inputs import read_inspections
 from placard.sources.landing import LandingArea
 from tests.support.brute_force import split_csv
 from tests.support.compare import assert_rows, defined_rows, executed_plan, tuples
-from tests.support.rows import HEADER, csv_line, day, files_frame, frame, inspection, page, recorded_feeds, source_run
+from tests.support.rows import (
+    HEADER,
+    csv_line,
+    day,
+    files_frame,
+    frame,
+    inspection,
+    page,
+    recorded_feeds,
+    session_settings,
+    source_run,
+)
+from tests.support.shuffles import watch_writes
 
 
 def locations(count):
@@ -279,6 +291,18 @@ def test_exported_pages_hold_every_row_once_and_in_order(spark, odd_dir, tmp_pat
         paged_export(frame(spark, []), tmp_path)
 
 
+def test_an_export_shuffles_again_only_the_pages_between_two_ranges(spark, tmp_path, monkeypatch):
+    rows = [inspection(f"{number:04}") for number in range(2000)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2k"}
+    writes = watch_writes(monkeypatch, "csv")
+    with session_settings(spark, settings | {"parquet.block.size": "1024"}):
+        paged_export(frame(spark, rows[::-1]), tmp_path, page_size=70)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "2k"
+    assert len(writes) == 1 and writes[0]["rows"] <= 3 * 70
+    for offset in range(0, 2000, 70):
+        assert split_csv((tmp_path / f"data_{offset}.csv").read_text()) == split_csv(page(*rows[offset : offset + 70]))
+
+
 @pytest.mark.parametrize(("offset", "expected"), [(0, [None, "1", "1"]), (3, ["10", "2"]), (5, [])])
 def test_a_single_page_by_offset_and_limit(spark, offset, expected):
     rows = frame(spark, [inspection(camis) for camis in ["2", "1", None, "10", "1"]])
