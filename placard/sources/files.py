@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from placard.operators.partitioning import one_row, spread
 from placard.runtime.scratch import materialize
+from placard.runtime.session import temporary_settings
 from placard.runtime.shared_path import SharedPath
 
 # The helpers below travel with their tasks, so executors need no copy of this package.
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DRAFTS = "_drafts"
 _ROWS_PER_BATCH = 10_000
+# A Python worker holds several copies of a batch, and a row can be a whole file. A larger file still arrives whole.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A task that lists a tree opens this many of its folders, and leaves the others to be dealt out anew.
 FOLDERS_PER_VISIT = 32
 
@@ -136,7 +139,8 @@ def write_files(files: DataFrame, root: str) -> int:
         folder.write(path, content)
         yield {"path": path}
 
-    return _per_row(files.select("path", F.col("content").cast("binary")), root, "path string", write).count()
+    with temporary_settings(files.sparkSession, _SMALL_BATCHES):
+        return _per_row(files.select("path", F.col("content").cast("binary")), root, "path string", write).count()
 
 
 def move_files(moves: DataFrame, root: str) -> int:

@@ -144,3 +144,22 @@ def test_the_restart_rehearsal_describes_the_last_two_snapshots(spark, odd_dir):
             figures = f"SELECT count(*), sum({counted.get(name, 'count')}) FROM ({sql_definition(name)})"
             expected.append((phase, name, day(date), *connection.sql(figures).fetchall()[0]))
     assert_rows(run_refresh_restart(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("job", [daily_ingest])
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, landing, warehouse, monkeypatch, job):
+    rows = [inspection(str(number), violation_description="x" * 200_000) for number in range(150)]
+    feeds = recorded_feeds(spark, source_run(1, "2024-10-02", rows, page_limit=1))
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(feeds.pages).mapInArrow
+
+    def weighing(frame, work, schema):
+        def weighed(batch):
+            (large if batch.nbytes > 3_000_000 else small).add(batch.nbytes)
+            return batch
+
+        return map_in_arrow(frame, lambda batches: work(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(type(feeds.pages), "mapInArrow", weighing)
+    assert job(feeds, landing, warehouse, "2024-10-02").loaded_rows == 150
+    assert large.value == 0 and small.value > 150 * 200_000
