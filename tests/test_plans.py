@@ -146,7 +146,7 @@ def test_the_restart_rehearsal_describes_the_last_two_snapshots(spark, odd_dir):
     assert_rows(run_refresh_restart(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("job", [daily_ingest])
+@pytest.mark.parametrize("job", [daily_ingest, daily_refresh])
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, landing, warehouse, monkeypatch, job):
     rows = [inspection(str(number), violation_description="x" * 200_000) for number in range(150)]
     feeds = recorded_feeds(spark, source_run(1, "2024-10-02", rows, page_limit=1))
