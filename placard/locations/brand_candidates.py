@@ -3,7 +3,7 @@
 Signs meet in blocks: by name, by spelling less one letter, by each word that several names have, by phone, by
 address, and by a phone or address together with such a word. In each block a sign is paired with the most used one
 and with its neighbours in alphabetical order, so a block of any size costs two pairs per member. Every pair goes on
-to the model.
+to the model. Signs go by their number in alphabetical order, which is much less to shuffle than their text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,32 +13,37 @@ from placard.locations.names import most_used
 from placard.operators.counts import count_by
 from placard.operators.edit_distance import with_deletions
 from placard.operators.joins import join_on
-from placard.operators.numbering import consecutive_pairs
+from placard.operators.numbering import consecutive_pairs, number_rows
 from placard.runtime.scratch import materialize
 
 SAME_NAME = "same name"
 CONTACTS = ("phone", "address")
+FIELDS = ("cuisine", *CONTACTS)
 _MAX_EDITS = 3
 _LETTERS_PER_EDIT = 4
 
 
 def list_signs(locations: DataFrame) -> DataFrame:
-    """Each ``sign`` with its size, and its ``words``: a map to the number of names that have each.
+    """Each ``label`` with its number as ``sign``, its size, and how many values of each of ``FIELDS`` are ``known``.
 
+    Its ``words`` are a map to the number of names that have each.
     A word like PIZZA gives the cuisine away, so agreeing on both is hardly more than agreeing on one.
     ``cuisine_chance`` is the share of third parties with the sign's most telling word that have its cuisine too.
     """
-    named = locations.where(F.isnotnull("sign")).groupBy("sign", "clean_name", "cuisine")
-    signs = named.agg(F.count("*").alias("location_count"), F.min("camis").alias("first_camis"))
+    named = locations.where(F.isnotnull("label")).groupBy("label", "clean_name", "cuisine")
+    known = F.array(*map(F.count, FIELDS)).alias("known")
+    sizes = named.agg(F.count("*").alias("location_count"), F.min("camis").alias("first_camis"), known)
+    signs = number_rows(sizes, "sign", order=["label"])
+
     words = signs.withColumn("word", F.explode(F.array_distinct(F.split("clean_name", " "))))
     names = words.groupBy("word").agg(F.count_distinct("clean_name").alias("names"))
-    counted = join_on(join_on(words, names, ["word"]), count_by(words, "word", "cuisine"), ["word", "cuisine"])
-    return materialize(
-        counted.groupBy(*signs.drop("cuisine").columns).agg(
-            F.map_from_entries(F.collect_list(F.struct("word", "names"))).alias("words"),
-            F.max(F.try_divide(F.col("count") - 2, F.col("names") - 1)).alias("cuisine_chance"),
-        )
+    uses = join_on(count_by(words, "word", "cuisine"), names, ["word"])
+    counted = join_on(words, uses, ["word", "cuisine"])
+    wording = counted.groupBy("sign").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "names"))).alias("words"),
+        F.max(F.try_divide(F.col("count") - 2, F.col("names") - 1)).alias("cuisine_chance"),
     )
+    return materialize(signs.drop("cuisine").join(wording, "sign"))
 
 
 def _block_members(signs: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -82,11 +87,13 @@ def candidate_pairs(signs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Pairs of a ``variant`` and a ``main`` sign, with the kind of their ``resemblance`` and its ``strength``.
 
     The strength is from 0 to 1. For words in common, it is the share of the main name that they make up, divided
-    among all the other names that have the rarest of them.
+    among all the other names that have the rarest of them. ``comparable`` says which of ``FIELDS`` both signs have.
     """
     pairs = _pairs(_block_members(signs, contacts))
-    for role in ("variant", "main"):
-        pairs = join_on(pairs, signs.select(F.col("sign").alias(role), F.struct("*").alias(f"of_{role}")), [role])
+    has = F.transform("known", lambda known: known > 0).alias("has")
+    for role, detail in (("main", "location_count"), ("variant", "cuisine_chance")):
+        details = F.struct("clean_name", "words", has, detail).alias(f"of_{role}")
+        pairs = join_on(pairs, signs.select(F.col("sign").alias(role), details), [role])
     variant, main = F.col("of_variant"), F.col("of_main")
 
     in_common = F.map_filter(main.words, lambda word, names: F.map_contains_key(variant.words, word))
@@ -105,4 +112,6 @@ def candidate_pairs(signs: DataFrame, contacts: DataFrame) -> DataFrame:
         .when(rivals > 0, kind(F.lit("word"), letters_in_common / letters / rivals))
         .otherwise(kind(F.array_join(F.sort_array("fields"), " and "), F.lit(1)))
     )
-    return materialize(pairs.select("variant", "main", "of_variant.cuisine_chance", F.inline(F.array(likeness))))
+    comparable = F.zip_with(variant.has, main.has, lambda one, other: one & other).alias("comparable")
+    described = pairs.select("variant", "main", "of_variant.cuisine_chance", comparable, F.inline(F.array(likeness)))
+    return materialize(described)

@@ -15,12 +15,14 @@ An equal name is a resemblance like any other: a branch of a large chain stays w
 while two lone restaurants with a commonplace name and nothing else in common are told apart.
 """
 
+from math import log1p
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.text import address_key, phone_number
-from placard.locations.brand_candidates import CONTACTS, SAME_NAME, candidate_pairs, list_signs
+from placard.locations.brand_candidates import CONTACTS, FIELDS, SAME_NAME, candidate_pairs, list_signs
 from placard.locations.names import most_used, with_clean_name
 from placard.operators.components import with_component
 from placard.operators.counts import count_by
@@ -28,7 +30,6 @@ from placard.operators.edit_distance import short_form
 from placard.operators.joins import join_on
 from placard.runtime.scratch import discard, materialize
 
-_FIELDS = ("cuisine", *CONTACTS)
 _SHARES = 1 / (1 + np.exp(-np.linspace(-12, 12, 241)))
 # Before any data, a resemblance counts as real in one of two cases, and a mere shared contact in one of this many.
 _CASES_PER_REAL_CONTACT = 200
@@ -38,21 +39,34 @@ def _total(counts: DataFrame, name: str, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("count").alias(name))
 
 
-def _value_shares(locations: DataFrame) -> DataFrame:
-    """Each sign's values of each field, with their ``count`` among its ``known`` ones and share ``overall``."""
-    values = locations.unpivot(["sign", "clean_name"], list(_FIELDS), "field", "value").dropna()
-    counts = count_by(values, "sign", "clean_name", "field", "value")
+def _of_field(values: Column) -> Column:
+    """Of an array with one value for each of ``FIELDS``, that of a row's ``field``."""
+    return F.map_from_arrays(F.lit(list(FIELDS)), values)[F.col("field")]
+
+
+def _value_shares(locations: DataFrame, signs: DataFrame) -> DataFrame:
+    """Each sign's values of each field, with their ``count`` among its ``known`` ones and share ``overall``.
+
+    A value ``is_shared`` if another sign has it too.
+    """
+    numbered = join_on(locations, signs.select("label", "sign", "known"), ["label"])
+    values = numbered.unpivot(["sign", "clean_name", "known"], list(FIELDS), "field", "value").dropna()
+    known = _of_field(F.col("known")).alias("known")
+    counts = materialize(count_by(values, "sign", "clean_name", "field", "value", known))
     uses = _total(counts, "uses", "field", "value")
     fields = uses.groupBy("field").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("values"))
+    # Most phones and addresses are used once, which goes without saying.
+    used = join_on(counts, uses.where(F.col("uses") > 1), ["field", "value"], "left").fillna(1, ["uses"])
     # Each share is averaged with an even one, so that two users of a rare label are not taken for certain kin.
-    share = (F.col("uses") / F.col("all_uses") + 1 / F.col("values")) / 2
-    overall = join_on(uses, fields, ["field"]).select("field", "value", share.alias("overall"))
-    per_sign = join_on(counts, _total(counts, "known", "sign", "field"), ["sign", "field"])
-    return materialize(join_on(per_sign, overall, ["field", "value"]))
+    overall = ((F.col("uses") / F.col("all_uses") + 1 / F.col("values")) / 2).alias("overall")
+    is_shared = (F.col("uses") > F.col("count")).alias("is_shared")
+    shares = materialize(join_on(used, F.broadcast(fields), ["field"]).select(*counts.columns, overall, is_shared))
+    discard(counts)
+    return shares
 
 
-def _copy_rates(shares: DataFrame) -> Column:
-    """For a row's ``field``, how often a branch has a sibling's value beyond what chance would give."""
+def _copy_rates(shares: DataFrame) -> list[float]:
+    """For each of ``FIELDS``, how often a branch has a sibling's value beyond what chance would give."""
     counts = _total(shares, "count", "clean_name", "field", "value", "overall")
     per_name = join_on(counts, _total(shares, "known", "clean_name", "field"), ["clean_name", "field"])
     among_siblings = (F.col("count") - 1) / (F.col("known") - 1)
@@ -62,32 +76,37 @@ def _copy_rates(shares: DataFrame) -> Column:
     # Half a case each way keeps a field from ever being certain proof or certain disproof.
     rate = (F.greatest(copied, F.lit(0.0)) + 0.5) / (possible + 1)
     learned = dict(per_name.where(F.col("known") > 1).groupBy("field").agg(rate).collect())
-    rates = [learned.get(field, 0.5) for field in _FIELDS]
-    return F.map_from_arrays(F.lit(list(_FIELDS)), F.lit(rates))[F.col("field")]
+    return [learned.get(field, 0.5) for field in FIELDS]
 
 
 def _with_evidence(candidates: DataFrame, shares: DataFrame) -> DataFrame:
     """Add the log-likelihood ratio of the variant's details, averaged over its locations.
 
+    Every field that both signs have first counts as a disagreement, and each value in common then adds its gain
+    over that. So values that no other sign has are never joined, and a pair with nothing to compare gets zero.
     Where a shared phone or address is the whole resemblance, it is not counted again as evidence.
     """
-    of_variant = shares.withColumnRenamed("sign", "variant")
-    of_main = shares.select(F.col("sign").alias("main"), "field", "value", F.col("count").alias("main_count"))
-    known_of_main = shares.select(F.col("sign").alias("main"), "field", F.col("known").alias("main_known"))
-    compared = (
+    rates, resemblance = _copy_rates(shares), F.col("resemblance")
+    shared, share = shares.where("is_shared"), F.col("count") / F.col("known")
+    of_variant = shared.select(F.col("sign").alias("variant"), "field", "value", share.alias("share_in_variant"))
+    of_main = shared.select(F.col("sign").alias("main"), "field", "value", share.alias("share_in_main"), "overall")
+    in_common = (
         join_on(of_variant, candidates, ["variant"])
-        .where(~F.col("resemblance").contains(F.col("field")))
-        .transform(join_on, known_of_main.distinct(), ["main", "field"])
-        .transform(join_on, of_main, ["main", "field", "value"], "left")
+        .where(~resemblance.contains(F.col("field")))
+        .transform(join_on, of_main, ["main", "field", "value"])
     )
-    copy_rate = _copy_rates(shares)
-    share_in_main = F.coalesce("main_count", F.lit(0)) / F.col("main_known")
+    copy_rate = _of_field(F.lit(rates))
     by_chance = F.greatest("overall", F.when(F.col("field") == "cuisine", F.col("cuisine_chance")))
-    ratio = copy_rate * share_in_main / by_chance + (1 - copy_rate)
-    terms = compared.select(*candidates.columns, (F.col("count") / F.col("known") * F.log(ratio)).alias("term"))
-    # A pair with nothing to compare stays a candidate, with no evidence either way.
-    terms = terms.unionByName(candidates.withColumn("term", F.lit(0.0)))
-    return terms.groupBy(*candidates.columns).agg(F.sum("term").alias("evidence"))
+    gain = F.col("share_in_variant") * F.log1p(copy_rate * F.col("share_in_main") / by_chance / (1 - copy_rate))
+    gains = in_common.groupBy("variant", "main").agg(F.sum(gain).alias("gain"))
+
+    disagreement = sum(
+        F.when(F.col("comparable")[place] & ~resemblance.contains(field), log1p(-rate)).otherwise(0.0)
+        for place, (field, rate) in enumerate(zip(FIELDS, rates))
+    )
+    evidence = (disagreement + F.coalesce("gain", F.lit(0.0))).alias("evidence")
+    weighed = candidates.join(gains, ["variant", "main"], "left")
+    return weighed.select("variant", "main", "resemblance", "strength", evidence)
 
 
 def _match_probability(candidates: DataFrame) -> Column:
@@ -118,14 +137,16 @@ def brand_resolution(directory: DataFrame, stop_words: DataFrame, min_probabilit
             "camis",
             "dba",
             "clean_name",
-            short_form(F.concat("clean_name", F.lit(" /"), F.coalesce(cuisine, F.lit("")))).alias("sign"),
+            short_form(F.concat("clean_name", F.lit(" /"), F.coalesce(cuisine, F.lit("")))).alias("label"),
             cuisine.alias("cuisine"),
             phone_number(F.col("phone")).alias("phone"),
             address_key(F.col("building"), F.col("street"), F.col("zipcode")).alias("address"),
         )
     )
-    signs, shares = list_signs(locations), _value_shares(locations)
-    pairs = candidate_pairs(signs, shares.where(F.col("field").isin(*CONTACTS)).select("sign", "field", "value"))
+    signs = list_signs(locations)
+    shares = _value_shares(locations, signs)
+    contacts = shares.where(F.col("is_shared") & F.col("field").isin(*CONTACTS))
+    pairs = candidate_pairs(signs, contacts.select("sign", "field", "value"))
     candidates = materialize(_with_evidence(pairs, shares))
 
     likeliest = F.max(F.struct(_match_probability(candidates).alias("match_probability"), F.col("main").alias("b")))
@@ -133,14 +154,14 @@ def brand_resolution(directory: DataFrame, stop_words: DataFrame, min_probabilit
     links = materialize(links.where(F.col("match_probability") > min_probability))
     discard(shares, pairs, candidates)
 
-    linked = with_component(signs.drop("words"), "sign", links)
+    linked = with_component(signs.drop("words", "known"), "sign", links)
     brands = linked.groupBy("component").agg(
         F.min("first_camis").alias("brand_id"),
         most_used("clean_name").alias("brand_name"),
         F.sum("location_count").alias("brand_locations"),
     )
     branded = join_on(linked, brands, ["component"]).join(links, F.col("sign") == F.col("a"), "left")
-    return join_on(locations, branded, ["sign"], "left").select(
+    return join_on(locations, branded, ["label"], "left").select(
         "camis",
         "dba",
         F.coalesce("brand_id", "camis").alias("brand_id"),

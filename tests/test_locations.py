@@ -14,7 +14,8 @@ from placard.locations.queries import run_brand_resolution, run_operator_groups,
 from tests.support import brute_force
 from tests.support.compare import ask, assert_rows, defined_rows, tuples
 from tests.support.odd_tables import NAMES
-from tests.support.rows import day, frame, inspection
+from tests.support.rows import day, frame, inspection, session_settings
+from tests.support.shuffles import watch_writes
 
 
 @pytest.fixture
@@ -143,6 +144,14 @@ def test_names_of_common_words_are_decided_by_their_other_details(spark, stop_wo
     assert len(found) == len(dict(found)) == len({brand for _, brand in found}), sorted(found)
 
 
+def test_brand_resolution_shuffles_little_for_each_location(spark, stop_words, monkeypatch):
+    rows, _ = made_up_brands(random.Random(0))
+    writes = watch_writes(monkeypatch, "parquet")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        brand_resolution(location_directory(frame(spark, rows)), stop_words)
+    assert 0 < sum(write["bytes"] for write in writes) / len(rows) < 8000
+
+
 def test_every_location_gets_exactly_one_consistent_brand(spark, odd_dir):
     resolved = run_brand_resolution(spark, odd_dir).collect()
     assert_rows([row[:1] for row in resolved], [row[:1] for row in defined_rows(odd_dir, "location_directory")])
