@@ -7,18 +7,20 @@ each of the two is the location's own share blended with the share over all loca
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placard.functions.dates import date_literal
 from placard.functions.grading import code_family
 from placard.operators.counts import as_map, count_by, total_within
-from placard.operators.joins import join_on
 from placard.runtime.scratch import materialize
+from placard.runtime.session import temporary_settings
 
 # How many citations of its own a location needs before they weigh as much as the overall shares.
 _FAMILY_PRIOR = 10
 _CODE_PRIOR = 15
+# Spark sizes tasks by compressed bytes. A citation has some 20 of those, but takes 300 while it is counted.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def _overall_shares(records: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def _overall_shares(records: DataFrame) -> DataFrame:
 
 
 def _with_candidates(records: DataFrame, shares: DataFrame, length: int) -> DataFrame:
-    """One row per location and ``violation_code`` that could be on its list.
+    """Add each location's ``candidates``: the codes that could be on its list.
 
     Among codes that a location never had, the model keeps the overall order, both within a family and across
     all families that are new to it. So besides its own codes, only the leading ones of its own families and
@@ -48,7 +50,33 @@ def _with_candidates(records: DataFrame, shares: DataFrame, length: int) -> Data
     own = F.map_keys("past")
     related = F.flatten(F.transform(own, lambda code: F.col("leading_in")[code_family(code)]))
     candidates = F.array_distinct(F.concat(own, related, "leading_overall"))
-    return informed.select(*records.columns, F.explode(candidates).alias("violation_code"))
+    return informed.select(*records.columns, candidates.alias("candidates"))
+
+
+def _shares_by_code(shares: DataFrame) -> Column:
+    """A map from each code to its two shares. Maps are searched from the front, so frequent codes come first."""
+    entry = F.struct("violation_code", F.struct("family_share", "share_in_family")).alias("entry")
+    entries = F.sort_array(F.collect_list(F.struct(-F.col("total"), entry)))["entry"]
+    return shares.agg(F.map_from_entries(entries)).scalar()
+
+
+def _with_counts(code: Column) -> Column:
+    """A code with its ``overall`` shares, and the location's citations of it and of its family."""
+    kin = F.map_filter("past", lambda other, _: code_family(other) == code_family(code))
+    return F.struct(
+        code.alias("code"),
+        F.col("shares")[code].alias("overall"),
+        F.coalesce(F.try_element_at("past", code), F.lit(0)).alias("cited"),
+        F.aggregate(F.map_values(kin), F.lit(0).cast("bigint"), lambda total, count: total + count).alias("in_family"),
+    )
+
+
+def _likeliest_first(counted: Column) -> Column:
+    """The sort key of a result of ``_with_counts``."""
+    chance_of_family = counted.in_family + _FAMILY_PRIOR * counted.overall.family_share
+    blended = counted.cited + _CODE_PRIOR * counted.overall.share_in_family
+    chance_in_family = blended / (counted.in_family + _CODE_PRIOR)
+    return F.struct(-(chance_of_family * chance_in_family), counted.code.alias("code"))
 
 
 def predict_next_violations(citations: DataFrame, cutoff: dt.date, length: int = 5) -> DataFrame:
@@ -59,24 +87,13 @@ def predict_next_violations(citations: DataFrame, cutoff: dt.date, length: int =
         F.map_from_entries(F.collect_list(F.when(is_past, F.struct(code, "count")))).alias("past"),
         F.collect_list(F.when(~is_past, code)).alias("later"),
     )
-    records = materialize(records.where(F.size("past") > 0))
+    with temporary_settings(citations.sparkSession, _SMALL_TASKS):
+        records = materialize(records.where(F.size("past") > 0))
     shares = _overall_shares(records)
-    candidates = _with_candidates(records, shares, length).select(
-        "camis",
-        code,
-        F.coalesce(F.try_element_at("past", code), F.lit(0)).alias("cited"),
-        F.array_contains("later", code).alias("hit"),
-    )
+    informed = _with_candidates(records, shares, length).withColumn("shares", _shares_by_code(shares))
 
-    in_family = total_within("cited", "camis", "family")
-    chance_of_family = in_family + _FAMILY_PRIOR * F.col("family_share")
-    chance_in_family = (F.col("cited") + _CODE_PRIOR * F.col("share_in_family")) / (in_family + _CODE_PRIOR)
-    likeliest_first = Window.partitionBy("camis").orderBy(F.desc("chance"), code)
-    return (
-        join_on(candidates, shares, ["violation_code"])
-        # One shuffle serves both windows, and a location has no more rows than there are codes.
-        .repartition("camis")
-        .withColumn("chance", chance_of_family * chance_in_family)
-        .select("camis", F.row_number().over(likeliest_first).alias("position"), code, "hit")
-        .where(F.col("position") <= length)
-    )
+    # A location has no more candidates than there are codes, so they are ranked within its row, without a shuffle.
+    ranked = F.sort_array(F.transform(F.transform("candidates", _with_counts), _likeliest_first))["code"]
+    listed = informed.select("camis", "later", F.posexplode(F.slice(ranked, 1, length)).alias("at", "violation_code"))
+    hit = F.array_contains("later", code)
+    return listed.select("camis", (F.col("at") + 1).alias("position"), code, hit.alias("hit"))

@@ -18,6 +18,7 @@ from placard.sources.inputs import read_inspections
 from placard.visits.rollup import visit_citations, visits_with_codes
 from tests.support.compare import ask, assert_rows, tuples
 from tests.support.rows import INITIAL, day, frame, inspection
+from tests.support.shuffles import shuffled
 
 CUTOFF = day("2024-01-01")
 
@@ -164,3 +165,12 @@ def test_segments_are_tight_and_distances_exact(spark, request, tables):
 def test_equal_profiles_share_a_segment(spark):
     rows = [inspection("1"), inspection("2"), inspection("2", violation_code="04A")]
     assert_rows(violation_profile_segments(visit_citations(frame(spark, rows))), [("1", 1, 0, 0.0), ("2", 2, 0, 0.0)])
+
+
+def test_checklists_are_ranked_without_shuffling_their_candidates(spark):
+    codes = ["02A", "02B", "04A", "04B", "06A", "06B"]
+    rows = [inspection(str(number), violation_code=codes[number % 6]) for number in range(300)]
+    checklists = predict_next_violations(visit_citations(frame(spark, rows)), CUTOFF)
+    assert shuffled(checklists)["rows"] < 300
+    listed = checklists.where("camis = '3'").select("position", "violation_code")
+    assert_rows(listed, enumerate(["04B", "04A", "02A", "02B", "06A"], 1))
