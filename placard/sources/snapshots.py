@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placard.functions.dates import date_literal
+from placard.runtime.session import temporary_settings
 from placard.schema import SNAPSHOT_SCHEMA
 
 ACTIVE = "active"
 BACKUP = "backup"
 
+# A task keeps a file open for each of this many dates. Spark would otherwise sort all of its rows by date first.
+_OPEN_DATES = 16
+
 
 def write_snapshots(rows: DataFrame, root: str, days: Collection[dt.date] = ()) -> None:
     """Store rows under their ``snapshot_date``, in place of what those dates held. No other date is touched.
 
     Name the ``days`` that are being written if some may have no rows now, so that they are emptied too.
+    Rows stream straight into their files; only if there are many dates are they first shuffled by date.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("snapshot_date").parquet(str(root))
-    for day in set(days).difference(snapshot_dates(rows)) if days else ():
+    present = {day for (day,) in rows.select("snapshot_date").distinct().collect()}
+    dealt = rows.hint("rebalance", "snapshot_date") if len(present) > _OPEN_DATES else rows
+    writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Spark turns to sorting as soon as it reaches the limit, so that lies one above what may be used.
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_DATES + 1)}):
+        writer.partitionBy("snapshot_date").parquet(str(root))
+    for day in set(days) - present:
         rows.drop("snapshot_date").limit(0).write.parquet(f"{root}/snapshot_date={day.isoformat()}", "overwrite")
 
 

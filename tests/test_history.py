@@ -2,6 +2,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from placard.history.citations import citation_history, history_merge, snapshot_diff
 from placard.history.dimensions import CITATIONS, build_history_warehouse, credited_visits
@@ -16,9 +17,17 @@ from placard.history.locations import location_churn, location_versions
 from placard.history.timeline import Timeline
 from placard.schema import SNAPSHOT_SCHEMA
 from placard.sources.inputs import read_input
-from placard.sources.snapshots import read_snapshots, snapshot_dates, snapshot_on, snapshot_scan, write_snapshot
+from placard.sources.snapshots import (
+    read_snapshots,
+    snapshot_dates,
+    snapshot_on,
+    snapshot_scan,
+    write_snapshot,
+    write_snapshots,
+)
 from tests.support.compare import assert_rows, defined_rows, executed_plan
-from tests.support.rows import day, frame, inspection, snapshot
+from tests.support.rows import day, frame, inspection, session_settings, snapshot
+from tests.support.shuffles import watch_writes
 
 DATES = ["2024-01-01", "2024-01-02", "2024-03-01", "2024-07-07"]
 FIRST, SECOND, THIRD, FOURTH = map(day, DATES)
@@ -121,3 +130,21 @@ def test_a_renaming_moves_no_old_visit_to_the_new_name(spark, warehouse):
         ],
     )
     assert warehouse.read(CITATIONS).count() == 2
+
+
+@pytest.mark.parametrize("dates", [8, 30])
+def test_a_task_has_a_file_open_for_each_of_its_dates_and_so_sorts_nothing(spark, tmp_path, monkeypatch, dates):
+    copy = [inspection(str(number)) for number in range(5)]
+    rows = [row for number in range(dates) for row in snapshot(f"2024-01-{number + 1:02}", *copy)]
+    snapshots, limit = frame(spark, rows, SNAPSHOT_SCHEMA).coalesce(1), "spark.sql.maxConcurrentOutputFileWriters"
+
+    def spare_files(written):
+        pairs = written.select("snapshot_date", F.spark_partition_id().alias("task")).distinct()
+        return int(spark.conf.get(limit)) - pairs.groupBy("task").count().agg(F.max("count")).first()[0]
+
+    writes = watch_writes(monkeypatch, "parquet", spare_files)
+    with session_settings(spark, {limit: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_snapshots(snapshots, tmp_path)
+        assert spark.conf.get(limit) == "0"
+    assert len(writes) == 1 and writes[0] > 0
+    assert_rows(read_snapshots(spark, tmp_path), snapshots)
