@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from placard.grades.latest import latest_grade
+from placard.grades.latest import filter_maybe_latest, latest_grade
 from placard.grades.summaries import SUMMARIES
 from placard.sources.warehouse import Table, Warehouse
 
@@ -11,7 +11,7 @@ LATEST_GRADE = "latest_grade"
 
 def store_latest_grade(inspections: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the warehouse's latest-grade table with that of ``inspections``."""
-    return warehouse.table(LATEST_GRADE).replace(latest_grade(inspections))
+    return warehouse.table(LATEST_GRADE).replace(latest_grade(filter_maybe_latest(inspections)))
 
 
 def store_summary(name: str, warehouse: Warehouse) -> Table:

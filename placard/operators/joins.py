@@ -1,10 +1,14 @@
-"""An equi-join that survives hot keys."""
+"""An equi-join that survives hot keys, and a filter that spares it most rows without a match."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter of at most 2^20 words of 64 bits. Each key sets three bits of one word.
+_SLOT_BITS = 20
+_BITS_PER_KEY = 3
+
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` on ``keys``, where null equals null. The columns of ``rows`` come first.
@@ -17,3 +21,19 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def maybe_matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose ``keys`` are in ``lookup``, and some others, without shuffling ``rows``.
+
+    The keys must have the same types on both sides. Only a Bloom filter of bounded size is broadcast. The more keys
+    it holds, the more other rows pass: about one in ten at 13 million keys.
+    """
+    digest, mask = F.xxhash64(*keys), F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    slot = F.shiftrightunsigned(digest, 64 - _SLOT_BITS)
+    words = lookup.groupBy(slot.alias("lookup_slot")).agg(F.bit_or(mask).alias("lookup_bits"))
+    is_listed = [slot == F.col("lookup_slot"), F.col("lookup_bits").bitwiseAND(mask) == mask]
+    return rows.join(F.broadcast(words), is_listed, "left_semi")

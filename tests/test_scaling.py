@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from placard.grades.latest import latest_grade
 from placard.grades.queries import read_latest_grade
+from placard.grades.store import store_latest_grade
 from placard.grades.summaries import SUMMARIES, violations_per_year
 from placard.ingest.records import is_good, parse_records
 from placard.locations.directory import location_directory
+from placard.operators import joins
 from placard.operators.joins import join_on
 from placard.operators.numbering import number_rows
 from placard.sources.inputs import read_input, read_inspections
-from tests.support.compare import executed_plan
-from tests.support.rows import REINSPECTION, session_settings
+from tests.support.compare import assert_rows, executed_plan
+from tests.support.rows import REINSPECTION, frame, inspection, session_settings
+from tests.support.shuffles import watch_writes
 
 # Shrinks Spark's idea of "large", so that a few megabytes behave as terabytes would.
 AS_IF_HUGE = {
@@ -48,6 +51,22 @@ def test_the_latest_grade_join_splits_a_hot_location(spark, one_location_has_a_t
         assert "skew=true" in executed_plan(latest_grade(one_location_has_a_third))
 
 
+def test_storing_latest_grades_shuffles_no_whole_rows_of_earlier_days(spark, warehouse, monkeypatch):
+    visits = [(str(camis), f"2023-{month:02}-01") for camis in range(100) for month in range(1, 11)]
+    rows = frame(spark, [inspection(*visit, violation_description="x" * 1000) for visit in visits])
+    writes = watch_writes(monkeypatch, "save")
+    with session_settings(spark, AS_IF_HUGE):
+        stored = store_latest_grade(rows, warehouse).read()
+    assert 100 * 1000 < writes[0]["bytes"] < 300 * 1000
+    assert_rows(stored, latest_grade(rows))
+
+
+def test_an_overfull_filter_changes_no_stored_grade(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "_SLOT_BITS", 1)
+    rows = read_inspections(spark, odd_dir)
+    assert_rows(store_latest_grade(rows, warehouse).read(), latest_grade(rows))
+
+
 def test_a_join_to_per_key_totals_is_split_where_a_plain_one_is_not(spark, one_location_has_a_third):
     rows, totals = one_location_has_a_third, one_location_has_a_third.groupBy("camis").count()
     with session_settings(spark, AS_IF_HUGE):
