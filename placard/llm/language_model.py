@@ -144,7 +144,8 @@ def _train_on(texts: DataFrame, architecture: Architecture, lexicon: Lexicon, we
 
     stored = materialize(changes)
     state.destroy()
-    for first, _, change in _read_changes(stored.toArrow().to_batches()):
+    for first, _, packed in stored.toLocalIterator():
+        change = np.frombuffer(packed, np.float16).reshape(-1, architecture.width)
         weights[first : first + len(change)] += change
     discard(stored)
 
